@@ -60,34 +60,48 @@ def resolve_menu(requests: DataFrame, menus: DataFrame) -> DataFrame:
 def ancestor_closure(seeds: DataFrame, menus: DataFrame, max_level: int = MAX_ANCESTOR_LEVEL) -> DataFrame:
     """Each active seed with its active ancestors and their minimum distance.
 
-    A recursive query walks one parent per step and stops at a missing or
-    inactive parent or at ``max_level``; a cycle therefore ends at the cap and
-    the minimum removes the repeats. Each distinct seed is walked once.
-    """
-    spark = seeds.sparkSession
-    query = f"""
-    WITH RECURSIVE walk(seed_id, menu_id, level) AS (
-      SELECT s.seed_id, n.menu_id, 0
-      FROM (SELECT DISTINCT seed_id FROM {{seeds}} WHERE seed_id IS NOT NULL) s
-      JOIN {{nodes}} n ON n.menu_id = s.seed_id
-      WHERE n.status = 1
-      UNION ALL
-      SELECT w.seed_id, p.menu_id, w.level + 1
-      FROM walk w
-      JOIN {{nodes}} c ON c.menu_id = w.menu_id
-      JOIN {{nodes}} p ON p.menu_id = c.parent_id
-      WHERE p.status = 1 AND w.level < {int(max_level)}
-    )
-    SELECT seed_id, menu_id, CAST(min(level) AS INT) AS level FROM walk GROUP BY seed_id, menu_id
+    Every seed carries its walk as an array and takes one step per level
+    through a broadcast of the active parent links (a dimension), so the whole
+    walk is one stage of ``max_level`` narrow joins with no shuffle. The walk
+    stops at a NULL, missing or inactive parent; a cycle runs to the cap and
+    the minimum level removes the repeats.
     """
     nodes = menus.select("menu_id", "parent_id", "status")
-    return spark.sql(query, seeds=seeds.select("seed_id"), nodes=nodes)
+    active = nodes.where(F.col("status") == 1)
+    links = broadcast_dimension(
+        nodes.select(F.col("menu_id").alias("_child"), F.col("parent_id").alias("_parent"))
+        .join(active.select(F.col("menu_id").alias("_parent")), "_parent")
+    )
+    state = (
+        seeds.select("seed_id").where(F.col("seed_id").isNotNull()).distinct()
+        .join(broadcast_dimension(active.select(F.col("menu_id").alias("seed_id"))), "seed_id")
+        .select("seed_id", F.col("seed_id").alias("_cur"),
+                F.array(F.struct(F.col("seed_id").alias("menu_id"), F.lit(0).alias("level"))).alias("_path"))
+    )
+    for level in range(1, max_level + 1):
+        step = state.join(links, F.col("_cur") == F.col("_child"), "left")
+        state = step.select(
+            "seed_id", F.col("_parent").alias("_cur"),
+            F.when(F.col("_parent").isNotNull(),
+                   F.array_append("_path", F.struct(F.col("_parent").alias("menu_id"), F.lit(level).alias("level"))))
+            .otherwise(F.col("_path")).alias("_path"),
+        )
+    visits = state.select("seed_id", F.explode("_path").alias("v"))
+    return visits.groupBy("seed_id", F.col("v.menu_id").alias("menu_id")).agg(
+        F.min("v.level").cast("int").alias("level")
+    )
 
 
-def check_grant_requests(requests: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:
-    """The first failing check of each grant request; passing requests give no row."""
+def resolve_and_walk(requests: DataFrame, menus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolved request menus and their ancestor closure, computed once for all consumers."""
     resolved = resolve_menu(requests, menus)
-    closure = ancestor_closure(resolved.select(F.col("menu_id").alias("seed_id")), menus)
+    return resolved, ancestor_closure(resolved.select(F.col("menu_id").alias("seed_id")), menus)
+
+
+def check_grant_requests(requests: DataFrame, roles: DataFrame, menus: DataFrame,
+                         walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The first failing check of each grant request; passing requests give no row."""
+    resolved, closure = walked or resolve_and_walk(requests, menus)
     seeds_with_nodes = closure.select(F.col("seed_id").alias("menu_id")).distinct().withColumn("_closed", F.lit(True))
     rows = (
         grant_requests(requests)
@@ -105,16 +119,21 @@ def check_grant_requests(requests: DataFrame, roles: DataFrame, menus: DataFrame
     return rows.select("seq", "role_id", check.alias("check")).where(F.col("check").isNotNull())
 
 
-def passing_requests(requests: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:
+def passing_requests(requests: DataFrame, roles: DataFrame, menus: DataFrame,
+                     walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Grant requests that pass every check."""
-    failing = check_grant_requests(requests, roles, menus).select("seq")
+    failing = check_grant_requests(requests, roles, menus, walked).select("seq")
     return requests.where(F.col("kind") == "grant").join(failing, "seq", "left_anti")
 
 
-def required_pairs(requests: DataFrame, menus: DataFrame) -> DataFrame:
-    """(role, node, tenant) pairs every grant request needs, with the node's minimum distance."""
-    resolved = resolve_menu(requests, menus)
-    closure = ancestor_closure(resolved.select(F.col("menu_id").alias("seed_id")), menus)
+def required_pairs(requests: DataFrame, menus: DataFrame,
+                   walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """(role, node, tenant) pairs every grant request needs, with the node's minimum distance.
+
+    ``walked`` may hold a resolution and closure computed over a superset of
+    ``requests``; only the requests given here are used.
+    """
+    resolved, closure = walked or resolve_and_walk(requests, menus)
     reqs = grant_requests(requests).select("seq", "tenant_id").join(resolved.select("seq", "role_id", "menu_id"),
                                                                     "seq")
     return (
@@ -139,7 +158,8 @@ def _donors(grants: DataFrame, roles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_tenant, per_menu
 
 
-def plan_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame, grants: DataFrame) -> DataFrame:
+def plan_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame, grants: DataFrame,
+                walked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Preview of every required (role, node, tenant): action, row counts and the donor's banner and image.
 
     The donor prefers a grant held by a role of the request's tenant, then an
@@ -147,7 +167,7 @@ def plan_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame, grants:
     (menu, tenant) and once per menu and chosen by falling back between the
     two, so no request is paired with every grant.
     """
-    pairs = required_pairs(requests, menus)
+    pairs = required_pairs(requests, menus, walked)
     counts = grants.groupBy("role_id", "menu_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status") == 1).alias("active_rows")
     )

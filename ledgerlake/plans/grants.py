@@ -58,31 +58,37 @@ def check_grant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame, grants: DataFrame, user: int,
-                as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Valid requests, their preview and the next grants table (reactivated rows plus inserted rows)."""
-    valid = ops.passing_requests(requests, roles, menus)
-    plan = ops.plan_grants(valid, roles, menus, grants)
+                as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame, tuple[DataFrame, DataFrame]]:
+    """Valid requests, their preview, the next grants table and the shared menu walk.
+
+    The menu resolution and ancestor walk are checkpointed once (to the shared
+    checkpoint folder) and reused by the checks, the plan and the coverage.
+    """
+    resolved, closure = ops.resolve_and_walk(requests, menus)
+    walked = (resolved.checkpoint(), closure.checkpoint())
+    valid = ops.passing_requests(requests, roles, menus, walked)
+    plan = ops.plan_grants(valid, roles, menus, grants, walked)
     updated = ops.reactivate_grants(grants, plan, roles, user, as_of)
     inserted = ops.insert_missing_grants(grants, plan, roles, user, as_of)
-    return valid, plan, updated.unionByName(inserted)
+    return valid, plan, updated.unionByName(inserted), walked
 
 
 def write_applied_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame, grants: DataFrame, user: int,
                          as_of: dt.datetime, out_dir: str) -> dict[str, str]:
     """Preview, write the next grants table once, then verify coverage on what was written."""
     spark = grants.sparkSession
-    valid, plan, nxt = next_grants(requests, roles, menus, grants, user, as_of)
+    valid, plan, nxt, walked = next_grants(requests, roles, menus, grants, user, as_of)
     paths = {
         "rejected": f"{out_dir}/rejected",
         "preview": f"{out_dir}/preview",
         "grants": f"{out_dir}/grants",
         "uncovered": f"{out_dir}/uncovered",
     }
-    ops.check_grant_requests(requests, roles, menus).write.mode("errorifexists").parquet(paths["rejected"])
+    ops.check_grant_requests(requests, roles, menus, walked).write.mode("errorifexists").parquet(paths["rejected"])
     plan.write.mode("errorifexists").parquet(paths["preview"])
     nxt.write.mode("errorifexists").parquet(paths["grants"])
     written = spark.read.parquet(paths["grants"])
-    uncovered = ops.check_grant_coverage(ops.required_pairs(valid, menus), written)
+    uncovered = ops.check_grant_coverage(ops.required_pairs(valid, menus, walked), written)
     uncovered.write.mode("errorifexists").parquet(paths["uncovered"])
     if spark.read.parquet(paths["uncovered"]).limit(1).count() > 0:
         raise RuntimeError(f"grant coverage check failed; see {paths['uncovered']}")
@@ -101,8 +107,8 @@ def check_grant_coverage(spark: SparkSession, data_dir: str, user: int = ACTING_
                          as_of: dt.datetime = AS_OF) -> DataFrame:
     """Required pairs of valid requests still lacking an active grant once the requests are applied."""
     t = Tables(spark, data_dir)
-    valid, _, nxt = next_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants, user, as_of)
-    return ops.check_grant_coverage(ops.required_pairs(valid, t.menu_nodes), nxt)
+    valid, _, nxt, walked = next_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants, user, as_of)
+    return ops.check_grant_coverage(ops.required_pairs(valid, t.menu_nodes, walked), nxt)
 
 
 def effective_grants(spark: SparkSession, data_dir: str) -> DataFrame:
