@@ -57,18 +57,22 @@ def test_materialized_loads_cover_targets_and_count_results(spark, request, whic
         assert r.detail_rows == detail.get((r.tenant_id, r.period_id), 0)
 
 
+FORCED_TARGETS_SQL = f"""
+WITH {billing.LOAD_WINDOWS_CTE}, {billing.ENABLED_TENANTS_CTE}
+SELECT lw.tenant_id, lw.period_id FROM lw JOIN enabled USING (tenant_id)
+WHERE NOT EXISTS (SELECT 1 FROM load_headers x WHERE x.state = 'LOADING' AND x.tenant_id = lw.tenant_id
+                  AND x.period_id = lw.period_id)
+"""
+
+
 def test_rerun_without_force_writes_nothing(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     first = loads.materialize_loads(spark, t, loads.AS_OF, False, str(tmp_path / "first"))
     merged = t.load_headers.unionByName(spark.read.parquet(first["load_headers"]))
-
-    class Merged(Tables):
-        @property
-        def load_headers(self):
-            return merged
-
     again = loads.loads_to_run(t.tenants, t.coverage_periods, t.tenant_profiles, merged, loads.AS_OF, False)
     assert again.count() == 0
+    # A forced run reloads every target that is not loading, including those
+    # that were already complete before the first run.
     forced = loads.loads_to_run(t.tenants, t.coverage_periods, t.tenant_profiles, merged, loads.AS_OF, True)
-    assert forced.count() == spark.read.parquet(first["load_headers"]).count()
-    del Merged
+    _, expected = rows_of_sql(small_dir, FORCED_TARGETS_SQL)
+    assert sorted((r.tenant_id, r.period_id) for r in forced.collect()) == sorted(expected)
