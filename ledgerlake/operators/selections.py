@@ -272,7 +272,15 @@ SELECTION_REASONS = ("unknown_tenant", "period_not_in_config", "null_amount", "l
 
 def classify_selections(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per selection id with the first failing quarantine reason (NULL when valid)."""
-    rows = distinct_selections(selections)
+    return classify_distinct(distinct_selections(selections), tenants, periods)
+
+
+def classify_distinct(rows: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
+    """Attach the first failing quarantine reason to rows already unique by selection id.
+
+    Only broadcast joins against the dimensions, so it works on a stream as
+    well as on a table.
+    """
     known = broadcast_dimension(tenants.select("tenant_id", F.col("config_id").alias("_cfg"),
                                                F.lit(True).alias("_known")))
     cfg_periods = broadcast_dimension(periods.select("period_id", F.col("config_id").alias("_cfg"),
@@ -284,4 +292,4 @@ def classify_selections(selections: DataFrame, tenants: DataFrame, periods: Data
         .when(F.col("amount").isNull(), "null_amount")
         .when(F.col("_end").isNotNull() & (F.col("selected_at") >= F.col("_end")), "late")
     )
-    return joined.select(*selections.columns, reason.alias("reason"))
+    return joined.select(*rows.columns, reason.alias("reason"))
