@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fill_blank, normalize_path
 from ledgerlake.functions.timecols import ntz
-from ledgerlake.operators.relational import broadcast_dimension, preference
+from ledgerlake.operators.relational import broadcast_dimension, number_rows, preference
 
 MAX_ANCESTOR_LEVEL = 20
 
@@ -227,14 +227,14 @@ def insert_missing_grants(grants: DataFrame, plan: DataFrame, roles: DataFrame,
                           as_of: dt.datetime) -> DataFrame:
     """New active rows for planned pairs without any grant row, numbered above the current maximum id.
 
-    The pairs to insert are bounded by requests x 21 nodes, so they are
-    numbered in one ordered window over that small set.
+    New ids follow the current maximum in (role, menu) order, numbered by
+    range partitions with per-partition offsets (no single-task window).
     """
     pairs = _pair_donor(plan, roles).where(F.col("action") == "INSERT")
     top = grants.agg(F.coalesce(F.max("grant_id"), F.lit(0)).alias("top")).first().top
-    numbered = pairs.withColumn("_n", F.row_number().over(Window.orderBy("role_id", "menu_id")))
+    numbered = number_rows(pairs, [F.col("role_id"), F.col("menu_id")], "_n", int(top) + 1)
     return numbered.select(
-        (F.lit(top) + F.col("_n")).cast("long").alias("grant_id"),
+        F.col("_n").alias("grant_id"),
         "role_id", "menu_id", F.lit(1).cast("int").alias("status"),
         F.col("donor_banner").alias("banner"), F.col("donor_image").alias("image"),
         F.lit(user).cast("long").alias("created_by"), ntz(as_of).alias("created_at"),

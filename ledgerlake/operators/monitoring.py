@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import pair_values
 from ledgerlake.functions.timecols import boundary_diff, ntz
-from ledgerlake.operators.relational import top_n_per_key
+from ledgerlake.operators.relational import number_rows, top_n_per_key
 
 ATTEMPT_MARKER = "ATTEMPT_START"
 
@@ -285,15 +285,18 @@ def load_seconds(headers: DataFrame) -> Column:
 def load_history(headers: DataFrame) -> DataFrame:
     """Universe load headers, newest first, with their duration in seconds.
 
-    The position is one ordering over all universe headers (one row per load
-    run), numbered in a single sorted window.
+    The position is one ordering over all universe headers, numbered by
+    range partitions with per-partition offsets, so no single task sorts
+    the whole history.
     """
-    newest = Window.orderBy(F.col("started_at").desc(), F.col("load_id").desc())
-    return headers.where(F.col("is_universe") == F.lit(True)).select(
-        F.row_number().over(newest).cast("long").alias("pos"),
+    newest = [F.col("started_at").desc(), F.col("load_id").desc()]
+    rows = headers.where(F.col("is_universe") == F.lit(True)).select(
         "load_id", "tenant_id", "period_id", "state", "started_at", "ended_at",
         load_seconds(headers).alias("seconds"), "summary_rows", "detail_rows", "message",
     )
+    return number_rows(rows, newest, "pos").select(
+        "pos", "load_id", "tenant_id", "period_id", "state", "started_at", "ended_at", "seconds",
+        "summary_rows", "detail_rows", "message")
 
 
 def load_sla_monthly(headers: DataFrame) -> DataFrame:

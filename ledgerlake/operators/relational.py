@@ -55,3 +55,31 @@ def lateral_count(left: DataFrame, right: DataFrame, keys: Sequence[str], **aggs
 def preference(*conditions: Column) -> list[Column]:
     """Sort keys that put rows meeting earlier conditions first."""
     return [F.when(c, 0).otherwise(1) for c in conditions]
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos", start: int = 1) -> DataFrame:
+    """Number all rows ``start, start+1, ...`` in ``order`` without a single-task window.
+
+    Rows are range-partitioned on ``order`` and numbered within their
+    partition; each partition's offset is the row count of the partitions
+    before it, taken from a table with one row per partition. The ranged
+    rows are checkpointed first so that the partition each row lands in is
+    fixed for both uses. ``order`` must be a total order (end it with a
+    unique key) for the numbering to be deterministic.
+    """
+    ranged = (
+        df.repartitionByRange(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per partition, so this ordering is tiny.
+    offsets = counts.select(
+        "_part",
+        F.coalesce(F.sum("_c").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    numbered = local.join(broadcast_dimension(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start - 1)).cast("long")).drop(
+        "_part", "_local", "_off")
