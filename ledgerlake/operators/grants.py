@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fill_blank, normalize_path
 from ledgerlake.functions.timecols import ntz
-from ledgerlake.operators.relational import broadcast_dimension, number_rows, preference
+from ledgerlake.operators.relational import broadcast_dimension, number_rows, preference, within_rows
 
 MAX_ANCESTOR_LEVEL = 20
 
@@ -35,18 +35,23 @@ def grant_requests(requests: DataFrame) -> DataFrame:
 def resolve_menu(requests: DataFrame, menus: DataFrame) -> DataFrame:
     """The active node each grant request names: a path fragment match wins over a name match, then the lowest id.
 
-    Requests are compared with every active node (a broadcast nested-loop
-    join over the node dimension), because a path fragment has no equality key.
+    Requests are compared with every active node in a broadcast nested-loop
+    join, because a path fragment has no equality key. The node dimension is
+    broadcast when it is within the dimension bound; otherwise the request
+    queue is, when it is within the bound.
     """
     reqs = grant_requests(requests)
-    nodes = broadcast_dimension(
-        menus.where(F.col("status") == 1).select(
-            "menu_id", normalize_path("path").alias("_path"), F.lower(F.trim("menu_name")).alias("_name")
-        )
+    nodes = menus.where(F.col("status") == 1).select(
+        "menu_id", normalize_path("path").alias("_path"), F.lower(F.trim("menu_name")).alias("_name")
     )
+    searches = reqs.select("seq", "menu_search")
+    if within_rows(nodes):
+        nodes = F.broadcast(nodes)
+    elif within_rows(searches):
+        searches = F.broadcast(searches)
     by_path = F.col("_path").contains(F.lower(F.col("menu_search")))
     by_name = F.col("_name") == F.lower(F.trim(F.col("menu_search")))
-    matches = reqs.select("seq", "menu_search").join(nodes, by_path | by_name).select(
+    matches = searches.join(nodes, by_path | by_name).select(
         "seq", "menu_id", F.when(by_path, "path").otherwise("name").alias("matched_by"),
     )
     best = matches.groupBy("seq").agg(
@@ -317,3 +322,17 @@ def menu_tree_paths(menus: DataFrame) -> DataFrame:
         F.when(root, F.col("depth")).cast("int").alias("depth"),
         F.when(root, F.col("inactive_on_path")).cast("int").alias("inactive_on_path"),
     )
+
+
+def active_admin_roles(roles: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Active administrator roles of active tenants: the roles a grant request may name.
+
+    Role and tenant must both be active (status 1) and the role must be an
+    administrator role; names are trimmed for display.
+    """
+    live = broadcast_dimension(tenants.where(F.col("status") == 1).select("tenant_id", "tenant_name"))
+    admins = roles.where((F.col("status") == 1) & (F.col("is_admin") == F.lit(True)))
+    return admins.join(live, "tenant_id").select(
+        "tenant_id", F.trim("tenant_name").alias("tenant_name"), "role_id",
+        F.trim("short_name").alias("short_name"), F.trim("long_name").alias("long_name"),
+    )

@@ -9,8 +9,8 @@ holdout). Every row is scored; the holdout rows measure accuracy.
 Tenant and period effects enter as shrunk mean encodings. The encodings are
 computed from training rows only, out of fold for the training rows
 themselves, so the model cannot learn a row's label from its own encoding.
-The encodings are aggregates per tenant or per (tenant, period):
-dimension-sized tables joined back by key.
+The encodings are aggregates per tenant or per (tenant, period), joined back
+by key; adaptive execution broadcasts them when their measured size is small.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.timecols import boundary_diff, epoch_micros, floor_div, ntz
-from ledgerlake.operators.relational import broadcast_dimension
 
 HOLDOUT_BUCKETS = 2  # of 10
 EARLY_MINUTES = 10
@@ -57,8 +56,7 @@ def shrunk_encoding(df: DataFrame, keys: list[str], label: str, name: str, prior
     by_fold = rows.where(train & F.col(label).isNotNull()).groupBy(*keys, "_fold").agg(
         F.sum(label).alias("_fs"), F.count(F.lit(1)).alias("_fn"))
     totals = by_fold.groupBy(*keys).agg(F.sum("_fs").alias("_s"), F.sum("_fn").alias("_n"))
-    joined = rows.join(broadcast_dimension(totals), keys, "left").join(
-        broadcast_dimension(by_fold), [*keys, "_fold"], "left")
+    joined = rows.join(totals, keys, "left").join(by_fold, [*keys, "_fold"], "left")
     s = F.coalesce(F.col("_s"), F.lit(0.0)) - F.coalesce(F.col("_fs"), F.lit(0.0))
     n = F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("_fn"), F.lit(0))
     return joined.withColumn(name, (s + F.lit(prior * weight)) / (n + F.lit(weight))).drop(

@@ -5,12 +5,15 @@ Most relational work is a single built-in call (``join``, ``groupBy``,
 first n rows per key, a lateral aggregate, and a preferred row by ranked
 conditions.
 
-Broadcast policy: ``broadcast_dimension`` hints a broadcast only for tables
-whose size is bounded by the number of tenants, periods, profiles, roles or
-menu nodes (slowly growing dimensions, thousands of rows). Tables that grow
-with the data (selections, loads, log rows, grants) are never hinted; for them
-Spark's size threshold and adaptive execution choose between a broadcast and a
-sort-merge join from measured sizes at run time.
+Broadcast policy: ``broadcast_dimension`` is used on tables whose size is
+bounded by the number of tenants, periods, profiles, roles or menu nodes
+(slowly growing dimensions, thousands of rows), and it checks that bound
+before hinting: it counts at most ``DIMENSION_ROW_LIMIT + 1`` rows and hints a
+broadcast only when the table is within the limit. Beyond it the join is left
+to Spark, which picks a sort-merge join, or a broadcast when adaptive
+execution measures a small side at run time. Tables that grow with the data
+(selections, loads, log rows, grants) and aggregates computed from them are
+never hinted; adaptive execution sees their real size after the shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +24,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def broadcast_dimension(df: DataFrame) -> DataFrame:
-    """Hint a broadcast of a dimension-sized table (see the module policy)."""
-    return F.broadcast(df)
+# Largest dimension, in rows, that is hinted for broadcast (narrow rows, so
+# well under the memory a broadcast may take on every executor).
+DIMENSION_ROW_LIMIT = 1_000_000
+
+
+def within_rows(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` if its size is within the dimension bound (see the module policy)."""
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -80,6 +93,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos", start
         F.coalesce(F.sum("_c").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"),
     )
-    numbered = local.join(broadcast_dimension(offsets), "_part")
+    numbered = local.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start - 1)).cast("long")).drop(
         "_part", "_local", "_off")

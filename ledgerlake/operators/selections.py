@@ -229,9 +229,12 @@ def premium_outliers(selections: DataFrame, min_rows: int = 20, spread: int = 5)
         selections.where((F.col("status") == 1) & F.col("amount").isNotNull() & F.col("plan_code").isNotNull())
     ).select("selection_id", "tenant_id", plan_of().alias("plan"), "amount")
     sizes = rows.groupBy("tenant_id", "plan").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    eligible = rows.join(sizes.drop("_n"), ["tenant_id", "plan"])
+    # Both medians read the eligible rows several times (sketch, band, counts); a checkpoint of
+    # the narrow projection replaces repeated deduplication shuffles with one written copy.
+    eligible = rows.join(sizes.drop("_n"), ["tenant_id", "plan"]).checkpoint()
     med = exact_lower_median(eligible, ["tenant_id", "plan"], "amount").withColumnRenamed("median", "med")
-    dev = eligible.join(med, ["tenant_id", "plan"]).withColumn("_dev", F.abs(F.col("amount") - F.col("med")))
+    dev = eligible.join(med, ["tenant_id", "plan"]).withColumn(
+        "_dev", F.abs(F.col("amount") - F.col("med"))).checkpoint()
     mad = exact_lower_median(dev, ["tenant_id", "plan"], "_dev").withColumnRenamed("median", "mad")
     scored = dev.join(mad, ["tenant_id", "plan"])
     flagged = scored.where((F.col("amount") < 0) | ((F.col("mad") > 0) & (F.col("_dev") > spread * F.col("mad"))))

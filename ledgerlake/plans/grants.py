@@ -23,6 +23,11 @@ def _seeds(t: Tables) -> DataFrame:
     return ops.resolve_menu(t.change_requests, t.menu_nodes).select(F.col("menu_id").alias("seed_id"))
 
 
+def active_admin_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.active_admin_roles(t.tenant_roles, t.tenants)
+
+
 def resolve_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.resolve_menu(t.change_requests, t.menu_nodes)
@@ -181,6 +186,13 @@ plan AS (
 )
 """
 
+ACTIVE_ADMIN_ROLES_SQL = """
+SELECT r.tenant_id, trim(t.tenant_name) AS tenant_name, r.role_id, trim(r.short_name) AS short_name,
+       trim(r.long_name) AS long_name
+FROM tenant_roles r JOIN tenants t ON t.tenant_id = r.tenant_id
+WHERE r.status = 1 AND r.is_admin AND t.status = 1
+"""
+
 RESOLVE_MENU_SQL = f"WITH {RESOLVE_CTE} SELECT seq, role_id, menu_id, matched_by FROM resolved"
 
 ANCESTOR_CLOSURE_SQL = f"WITH RECURSIVE {RESOLVE_CTE}, {CLOSURE_CTE} SELECT * FROM closure"

@@ -74,7 +74,8 @@ def write_harmonized_layout(layout: DataFrame, requests: DataFrame, out_dir: str
     violations are written next to it for review (an action, so they cannot be
     optimized away), and the layout is written in one write.
     """
-    nxt = ops.harmonize_layout(layout, requests)
+    # Computed once and shared by both checks and the write.
+    nxt = ops.harmonize_layout(layout, requests).checkpoint()
     paths = {
         "lost_accents": f"{out_dir}/checks/lost_accents",
         "patch_conflicts": f"{out_dir}/checks/patch_conflicts",

@@ -9,6 +9,7 @@ from ledgerlake.plans import grants as jobs
 from tests.conftest import assert_same_as_sql, rows_of_sql, rows_of_spark
 
 CASES = [
+    ("active_admin_roles", jobs.ACTIVE_ADMIN_ROLES_SQL),
     ("resolve_menu", jobs.RESOLVE_MENU_SQL),
     ("ancestor_closure", jobs.ANCESTOR_CLOSURE_SQL),
     ("plan_grants", jobs.PLAN_GRANTS_SQL),
