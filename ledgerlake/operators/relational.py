@@ -29,9 +29,18 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 1_000_000
 
 
+# Outcomes of size checks already run in this process, keyed by the plan's
+# semantic hash, its columns and the files it reads: the same dimension is
+# checked by many joins, and a new file set leads to a new check.
+_checked: dict[tuple, bool] = {}
+
+
 def within_rows(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(df.columns), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def broadcast_dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
