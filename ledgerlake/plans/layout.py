@@ -115,13 +115,17 @@ def render_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
                   report_id: int = BILLING_REPORT_ID) -> DataFrame:
     """The billing report of each enabled tenant's latest load windows, in its own columns."""
     t = Tables(spark, data_dir)
+    resolved = ops.resolve_report_layout(t.report_columns, t.tenants)
+    return ops.render_report(report_lines(t, as_of), resolved, report_id)
+
+
+def report_lines(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """The counted selections of the latest load windows with their option names."""
     targets = billing_ops.billing_targets(t.tenants, t.coverage_periods, as_of, PERIODS_PER_LOAD)
     counted = billing_ops.counted_selections(t.selections, targets).select("tenant_id", "period_id", "member_id",
                                                                            "selection_id", "amount")
     options = t.selections.select("selection_id", "option_name").dropDuplicates(["selection_id"])
-    lines = counted.join(options, "selection_id")
-    resolved = ops.resolve_report_layout(t.report_columns, t.tenants)
-    return ops.render_report(lines, resolved, report_id)
+    return counted.join(options, "selection_id")
 
 
 def layout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
