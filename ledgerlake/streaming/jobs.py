@@ -18,6 +18,8 @@ State kept per job, which bounds its memory:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,14 +135,22 @@ def ingest_rows(raw: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataF
     return classified.select(*INGEST_COLUMNS, *extra)
 
 
-def check_source_schemas(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Fail the batch if any file it read has a schema other than the declared one."""
+def check_source_schemas(spark: SparkSession, batch: DataFrame, table: str, threads: int = 8) -> None:
+    """Fail the batch if any file it read has a schema other than the declared one.
+
+    The batch's files (bounded by the files-per-batch limit) are listed once;
+    their footers are read a few at a time in parallel.
+    """
     want = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
-    for row in batch.select("_source_file").distinct().collect():
-        found = spark.read.parquet(row._source_file).schema
-        got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-        if got != want:
-            raise ValueError(f"{row._source_file}: schema {got} does not match the declared {table} schema")
+    files = [row._source_file for row in batch.select("_source_file").distinct().collect()]
+
+    def found(path: str) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for path, got in zip(files, pool.map(found, files)):
+            if got != want:
+                raise ValueError(f"{path}: schema {got} does not match the declared {table} schema")
 
 
 def run_load_status(source: DataFrame, out_dir: str, available_now: bool = True):

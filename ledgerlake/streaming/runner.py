@@ -39,7 +39,12 @@ def file_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None,
+# Files per micro-batch unless the caller says otherwise: a catch-up run over
+# a large landing folder becomes a series of bounded batches, not one huge one.
+FILES_PER_BATCH = 500
+
+
+def read_stream(spark: SparkSession, path: str, table: str, max_files: int = FILES_PER_BATCH,
                 with_source_file: bool = False) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``table`` at ``path``.
 
@@ -47,9 +52,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     per micro-batch (rate control); ``with_source_file`` adds the file each
     row came from as ``_source_file``.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
     df = reader.parquet(file_pattern(path))
     if with_source_file:
         df = df.withColumn("_source_file", F.col("_metadata.file_path"))

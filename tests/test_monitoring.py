@@ -89,3 +89,29 @@ def test_stage_timeline_shares_time_rows_and_matches_exact_tenant(spark):
     got = sorted((r.load_id, r.debug_id, r.label) for r in ops.stage_timeline(debug, tries, as_of).collect())
     assert got == [(1, 1, "entry"), (1, 3, "syncing"), (1, 4, "synced"),
                    (2, 2, "entry"), (2, 3, "syncing")]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_monitor_view_equals_its_parts(spark, request, which):
+    from ledgerlake.plans.params import AS_OF, PERIODS_PER_LOAD, TIMELINE_ROWS
+    from ledgerlake.sources.tables import Tables
+
+    data_dir = request.getfixturevalue(which)
+    t = Tables(spark, data_dir)
+    view = jobs.monitor_loads(spark, data_dir).collect()
+    watch = ops.current_load(t.load_events, t.load_headers, AS_OF).collect()
+    assert sorted((r.tenant_id, r.load_id) for r in view) == sorted((r.tenant_id, r.load_id) for r in watch)
+    tries = ops.attempts(t.load_headers, t.load_events)
+    periods = {}
+    for r in ops.period_status(t.load_headers, AS_OF, PERIODS_PER_LOAD).collect():
+        periods.setdefault(r.tenant_id, []).append((r.pos, r.period_id, r.load_id, r.state, r.seconds))
+    events = {}
+    for r in ops.event_timeline(t.load_events, tries, TIMELINE_ROWS).collect():
+        events.setdefault(r.load_id, []).append((r.seq, r.log_id, r.stage, r.gap_ms))
+    stages = {}
+    for r in ops.stage_timeline(t.debug_events, tries, AS_OF, TIMELINE_ROWS).collect():
+        stages.setdefault(r.load_id, []).append((r.seq, r.debug_id, r.stage, r.label, r.gap_ms))
+    for row in view:
+        assert [tuple(p) for p in (row.periods or [])] == sorted(periods.get(row.tenant_id, []))
+        assert [tuple(e) for e in (row.event_timeline or [])] == sorted(events.get(row.load_id, []))
+        assert [tuple(s) for s in (row.stage_timeline or [])] == sorted(stages.get(row.load_id, []))
