@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import capacity
 from ledgerlake.operators import monitoring as ops
 from ledgerlake.plans.params import AS_OF, PERIODS_PER_LOAD, RECENT_EVENT_ROWS, TIMELINE_ROWS
 from ledgerlake.sources.tables import Tables
@@ -252,3 +253,36 @@ p AS (SELECT load_id, seconds, CAST(trunc(seconds / 3600) AS BIGINT) AS hours,
              CAST(trunc((seconds % 3600) / 60) AS BIGINT) AS minutes, seconds % 60 AS secs FROM s)
 SELECT *, printf('%02d:%02d:%02d', hours, minutes, secs) AS label FROM p
 """
+
+
+def load_concurrency(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return capacity.load_concurrency(Tables(spark, data_dir).load_headers, as_of)
+
+
+def lock_wait_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return capacity.lock_wait_pressure(t.load_headers, t.load_events)
+
+
+LOCK_WAIT_PRESSURE_SQL = """
+WITH waits AS (
+  SELECT tenant_id, CAST(logged_at AS DATE) AS day, count(*) AS lock_waits
+  FROM load_events WHERE stage = 'LOCK_WAIT' GROUP BY ALL
+),
+pressed AS (
+  SELECT h.load_id, count(*) AS n FROM load_headers h JOIN load_events e
+    ON e.stage = 'LOCK_WAIT' AND e.tenant_id = h.tenant_id
+   AND e.logged_at BETWEEN h.started_at - INTERVAL 60 MINUTE AND h.started_at + INTERVAL 10 MINUTE
+  GROUP BY h.load_id
+),
+loads AS (
+  SELECT h.tenant_id, CAST(h.started_at AS DATE) AS day, count(*) AS loads_started,
+         count(*) FILTER (WHERE h.state = 'FAILED') AS loads_failed,
+         count(*) FILTER (WHERE p.n > 0) AS loads_under_pressure
+  FROM load_headers h LEFT JOIN pressed p USING (load_id) GROUP BY ALL
+)
+SELECT coalesce(w.tenant_id, l.tenant_id) AS tenant_id, coalesce(w.day, l.day) AS day,
+       coalesce(w.lock_waits, 0) AS lock_waits, coalesce(l.loads_started, 0) AS loads_started,
+       coalesce(l.loads_failed, 0) AS loads_failed, coalesce(l.loads_under_pressure, 0) AS loads_under_pressure
+FROM waits w FULL JOIN loads l ON w.tenant_id = l.tenant_id AND w.day = l.day
+"""
