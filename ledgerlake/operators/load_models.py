@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.timecols import boundary_diff, epoch_micros, floor_div, ntz
+from ledgerlake.session import cut_lineage
 
 HOLDOUT_BUCKETS = 2  # of 10
 EARLY_MINUTES = 10
@@ -112,7 +113,7 @@ def load_duration_model(headers: DataFrame, slow_quantile: float = 0.9) -> DataF
     prior, slow = float(summary.g or 0.0), float(summary.slow or 0.0)
     feats = shrunk_encoding(feats, ["tenant_id"], "label", "tenant_mean", prior, 10.0, train)
     feats = shrunk_encoding(feats, ["tenant_id", "period_id"], "label", "period_mean", prior, 5.0, train)
-    feats = feats.checkpoint()
+    feats = cut_lineage(feats)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=DURATION_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -228,8 +229,8 @@ def stall_risk_model(headers: DataFrame, events: DataFrame, as_of: dt.datetime,
     feats = stall_features(headers, events, as_of)
     train = (F.col("split") == "train") & F.col("label").isNotNull()
     prior = feats.where(train).agg(F.avg("label")).first()[0] or 0.0
-    feats = shrunk_encoding(feats, ["tenant_id"], "label", "tenant_stall_rate", float(prior), 10.0,
-                            F.col("split") == "train").checkpoint()
+    feats = cut_lineage(shrunk_encoding(feats, ["tenant_id"], "label", "tenant_stall_rate", float(prior), 10.0,
+                                        F.col("split") == "train"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=STALL_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import cut_lineage
+
 
 # Largest dimension, in rows, that is hinted for broadcast (narrow rows, so
 # well under the memory a broadcast may take on every executor).
@@ -89,11 +91,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos", start
     fixed for both uses. ``order`` must be a total order (end it with a
     unique key) for the numbering to be deterministic.
     """
-    ranged = (
-        df.repartitionByRange(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
     # One row per partition, so this ordering is tiny.

@@ -19,6 +19,7 @@ from ledgerlake.functions.text import upper_trim
 from ledgerlake.functions.timecols import boundary_diff, ntz
 from ledgerlake.operators import billing
 from ledgerlake.operators.relational import broadcast_dimension
+from ledgerlake.session import cut_lineage
 
 # The plan codes of the wide plan report, in report order.
 REPORT_PLAN_CODES = ("MED-BASICO", "MED-PLUS", "DENTAL", "VISION", "VIDA-2X", "VIDA-4X", "GMM-ALTO", "FUNERARIO")
@@ -231,10 +232,10 @@ def premium_outliers(selections: DataFrame, min_rows: int = 20, spread: int = 5)
     sizes = rows.groupBy("tenant_id", "plan").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     # Both medians read the eligible rows several times (sketch, band, counts); a checkpoint of
     # the narrow projection replaces repeated deduplication shuffles with one written copy.
-    eligible = rows.join(sizes.drop("_n"), ["tenant_id", "plan"]).checkpoint()
+    eligible = cut_lineage(rows.join(sizes.drop("_n"), ["tenant_id", "plan"]))
     med = exact_lower_median(eligible, ["tenant_id", "plan"], "amount").withColumnRenamed("median", "med")
-    dev = eligible.join(med, ["tenant_id", "plan"]).withColumn(
-        "_dev", F.abs(F.col("amount") - F.col("med"))).checkpoint()
+    dev = cut_lineage(eligible.join(med, ["tenant_id", "plan"]).withColumn(
+        "_dev", F.abs(F.col("amount") - F.col("med"))))
     mad = exact_lower_median(dev, ["tenant_id", "plan"], "_dev").withColumnRenamed("median", "mad")
     scored = dev.join(mad, ["tenant_id", "plan"])
     flagged = scored.where((F.col("amount") < 0) | ((F.col("mad") > 0) & (F.col("_dev") > spread * F.col("mad"))))

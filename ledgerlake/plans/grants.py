@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import grants as ops
 from ledgerlake.plans.params import ACTING_USER, AS_OF
-from ledgerlake.session import work_dir
+from ledgerlake.session import cut_lineage, work_dir
 from ledgerlake.sources.tables import Tables
 
 
@@ -70,7 +70,7 @@ def next_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame, grants:
     checkpoint folder) and reused by the checks, the plan and the coverage.
     """
     resolved, closure = ops.resolve_and_walk(requests, menus)
-    walked = (resolved.checkpoint(), closure.checkpoint())
+    walked = (cut_lineage(resolved), cut_lineage(closure))
     valid = ops.passing_requests(requests, roles, menus, walked)
     plan = ops.plan_grants(valid, roles, menus, grants, walked)
     updated = ops.reactivate_grants(grants, plan, roles, user, as_of)

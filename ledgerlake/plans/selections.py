@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import selections as ops
 from ledgerlake.plans.params import AS_OF
-from ledgerlake.session import work_dir
+from ledgerlake.session import cut_lineage, work_dir
 from ledgerlake.sources.tables import Tables, read_strict, table_path
 
 
@@ -71,7 +71,7 @@ def write_ingested(spark: SparkSession, source_path: str, tenants: DataFrame, pe
     writes the same rows.
     """
     raw = read_strict(spark, source_path, "selections")
-    classified = ops.classify_selections(raw, tenants, periods).checkpoint()
+    classified = cut_lineage(ops.classify_selections(raw, tenants, periods))
     paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
     classified.where(F.col("reason").isNull()).write.mode("overwrite").parquet(paths["clean"])
     classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(paths["quarantine"])

@@ -8,9 +8,10 @@ overwrite earlier outputs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: timestamps are zone-less and compared
 # in UTC, adaptive execution re-plans joins and coalesces small shuffles, and
@@ -49,12 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir``, or from the context's checkpoint
-    folder when one was set programmatically. Raises when neither exists:
-    outputs must live on shared storage, never on one machine's local disk.
+    folder when one was set programmatically. On a cluster, raises when
+    neither exists: outputs must live on shared storage, never on one
+    machine's local disk. A ``local`` master runs entirely on this machine,
+    so there a fresh folder of this run is used instead.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    ctx = spark.sparkContext
+    root = ctx.getConf().get("spark.checkpoint.dir", None) or ctx.getCheckpointDir()
+    if not root and ctx.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="ledgerlake-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -65,3 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/ledgerlake/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several consumers or a long plan: a lost
+    executor then costs recomputing from the copy, not from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
