@@ -365,3 +365,28 @@ def monitor_loads(headers: DataFrame, events: DataFrame, debug: DataFrame, as_of
         .select("tenant_id", "load_id", "source", "state", "attempt_start", "from_marker", "session_id",
                 "elapsed_minutes", "periods", "event_timeline", "stage_timeline")
     )
+
+
+def reload_drift(headers: DataFrame) -> DataFrame:
+    """Each complete universe load next to the previous one of its tenant and period.
+
+    Loads of one (tenant, period) are ordered by start time, then id. Row
+    count changes and a changed profile key show that the source data or
+    the profiles moved between the two loads. The first load of a pair has
+    no previous load and is not reported.
+    """
+    done = headers.where((F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE"))
+    w = Window.partitionBy("tenant_id", "period_id").orderBy("started_at", "load_id")
+    paired = done.select(
+        "tenant_id", "period_id", "load_id", "started_at", "summary_rows", "detail_rows", "profile_key",
+        F.lag("load_id").over(w).alias("prev_load_id"),
+        F.lag("summary_rows").over(w).alias("_prev_summary"),
+        F.lag("detail_rows").over(w).alias("_prev_detail"),
+        F.lag("profile_key").over(w).alias("_prev_key"),
+    )
+    return paired.where(F.col("prev_load_id").isNotNull()).select(
+        "tenant_id", "period_id", "load_id", "prev_load_id", "started_at",
+        (F.col("summary_rows") - F.col("_prev_summary")).alias("summary_change"),
+        (F.col("detail_rows") - F.col("_prev_detail")).alias("detail_change"),
+        (~F.col("profile_key").eqNullSafe(F.col("_prev_key"))).alias("profiles_changed"),
+    )

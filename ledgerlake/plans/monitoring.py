@@ -286,3 +286,20 @@ SELECT coalesce(w.tenant_id, l.tenant_id) AS tenant_id, coalesce(w.day, l.day) A
        coalesce(l.loads_failed, 0) AS loads_failed, coalesce(l.loads_under_pressure, 0) AS loads_under_pressure
 FROM waits w FULL JOIN loads l ON w.tenant_id = l.tenant_id AND w.day = l.day
 """
+
+
+def reload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.reload_drift(Tables(spark, data_dir).load_headers)
+
+
+RELOAD_DRIFT_SQL = """
+WITH done AS (
+  SELECT *, lag(load_id) OVER w AS prev_load_id, lag(summary_rows) OVER w AS ps,
+         lag(detail_rows) OVER w AS pd, lag(profile_key) OVER w AS pk
+  FROM load_headers WHERE is_universe AND state = 'COMPLETE'
+  WINDOW w AS (PARTITION BY tenant_id, period_id ORDER BY started_at, load_id)
+)
+SELECT tenant_id, period_id, load_id, prev_load_id, started_at, summary_rows - ps AS summary_change,
+       detail_rows - pd AS detail_change, profile_key IS DISTINCT FROM pk AS profiles_changed
+FROM done WHERE prev_load_id IS NOT NULL
+"""

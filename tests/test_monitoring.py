@@ -10,6 +10,7 @@ from ledgerlake.plans import monitoring as jobs
 from tests.conftest import assert_same_as_sql, duck
 
 CASES = [
+    ("reload_drift", jobs.RELOAD_DRIFT_SQL),
     ("lock_wait_pressure", jobs.LOCK_WAIT_PRESSURE_SQL),
     ("current_load", jobs.CURRENT_LOAD_SQL),
     ("attempt_status", jobs.ATTEMPT_STATUS_SQL),
