@@ -4,7 +4,8 @@ Both models are Spark ML pipelines trained on features built with DataFrame
 operations, so feature building, training and scoring all run distributed.
 
 Rows are split deterministically by a hash of ``load_id`` (80% train, 20%
-holdout). Every row is scored; the holdout rows measure accuracy.
+holdout). Every row is scored; the holdout rows measure accuracy. A missing
+feature value (an unknown request type, say) counts as 0.
 
 Tenant and period effects enter as shrunk mean encodings. The encodings are
 computed from training rows only, out of fold for the training rows
@@ -113,7 +114,7 @@ def load_duration_model(headers: DataFrame, slow_quantile: float = 0.9) -> DataF
     prior, slow = float(summary.g or 0.0), float(summary.slow or 0.0)
     feats = shrunk_encoding(feats, ["tenant_id"], "label", "tenant_mean", prior, 10.0, train)
     feats = shrunk_encoding(feats, ["tenant_id", "period_id"], "label", "period_mean", prior, 5.0, train)
-    feats = cut_lineage(feats)
+    feats = cut_lineage(feats.fillna(0.0, subset=DURATION_FEATURES))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=DURATION_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -230,7 +231,7 @@ def stall_risk_model(headers: DataFrame, events: DataFrame, as_of: dt.datetime,
     train = (F.col("split") == "train") & F.col("label").isNotNull()
     prior = feats.where(train).agg(F.avg("label")).first()[0] or 0.0
     feats = cut_lineage(shrunk_encoding(feats, ["tenant_id"], "label", "tenant_stall_rate", float(prior), 10.0,
-                                        F.col("split") == "train"))
+                                        F.col("split") == "train").fillna(0.0, subset=STALL_FEATURES))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=STALL_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -112,3 +112,12 @@ def test_lock_pressure_equals_brute_force(spark, mid_dir, odd_dir):
             if n:
                 want[h.load_id] = float(n)
         assert got == want
+
+
+def test_models_score_every_load_with_missing_inputs(spark, odd_dir):
+    headers = read_table(spark, odd_dir, "load_headers")
+    events = read_table(spark, odd_dir, "load_events")
+    assert ops.load_duration_model(headers).count() == headers.count()
+    history = ops.stall_risk_model(headers, events, AS_OF, include_history=True)
+    assert history.count() == headers.count()
+    assert history.where(F.col("risk").isNull()).count() == 0
