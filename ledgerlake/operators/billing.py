@@ -25,7 +25,7 @@ from ledgerlake.functions.timecols import (
     ntz,
     trunc_minute,
 )
-from ledgerlake.operators.relational import broadcast_dimension
+from ledgerlake.operators.relational import broadcast_dimension, latest_per_key
 
 BILLING_FLAG = "BILLING_CACHE"
 BILLING_BUSINESS_TYPE = 1
@@ -296,6 +296,19 @@ def check_load_done(lookups: DataFrame, headers: DataFrame, debug: DataFrame,
     return checked.select("tenant_id", "period_id", "load_id", check.alias("check")).where(F.col("check").isNotNull())
 
 
+def current_results(results: DataFrame, headers: DataFrame) -> DataFrame:
+    """The result rows of the newest complete universe load of each tenant and period.
+
+    Results are tagged with their load id and a header is appended only after
+    its results are written, so reading through the newest complete header
+    never shows a partial load, and a reload that found nothing hides the
+    older rows of its period.
+    """
+    done = headers.where((F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE"))
+    newest = latest_per_key(done, ["tenant_id", "period_id"], [F.col("started_at").desc(), F.col("load_id").desc()])
+    return results.join(newest.select("load_id"), "load_id", "left_semi")
+
+
 def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
     """Recorded versus actual summary and detail rows of every complete load."""
     complete = headers.where(F.col("state") == "COMPLETE").select(

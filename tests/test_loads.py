@@ -76,3 +76,27 @@ def test_rerun_without_force_writes_nothing(spark, small_dir, tmp_path):
     forced = loads.loads_to_run(t.tenants, t.coverage_periods, t.tenant_profiles, merged, loads.AS_OF, True)
     _, expected = rows_of_sql(small_dir, FORCED_TARGETS_SQL)
     assert sorted((r.tenant_id, r.period_id) for r in forced.collect()) == sorted(expected)
+
+
+def test_reload_hides_older_results(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.billing import current_results
+
+    t = Tables(spark, small_dir)
+    first = loads.materialize_loads(spark, t, loads.AS_OF, False, str(tmp_path / "first"))
+    merged = t.load_headers.unionByName(spark.read.parquet(first["load_headers"]))
+
+    class AfterFirst(Tables):
+        def __getattr__(self, name):
+            return merged if name == "load_headers" else super().__getattr__(name)
+
+    second = loads.materialize_loads(spark, AfterFirst(spark, small_dir), loads.AS_OF, True, str(tmp_path / "second"))
+    headers = merged.unionByName(spark.read.parquet(second["load_headers"]))
+    summaries = spark.read.parquet(first["summary"]).unionByName(spark.read.parquet(second["summary"]))
+    current = current_results(summaries, headers)
+    second_ids = {r.load_id for r in spark.read.parquet(second["load_headers"]).collect()}
+    assert {r.load_id for r in current.select("load_id").distinct().collect()} <= second_ids
+    assert current.count() == spark.read.parquet(second["summary"]).count()
+    assert current.where(F.col("load_id").isin(*[r.load_id for r in spark.read.parquet(
+        first["load_headers"]).collect()])).count() == 0
