@@ -30,7 +30,7 @@ from ledgerlake.plans.layout_sql import (  # reference SQL of these jobs, used b
     TEXT_LENGTHS_SQL,
 )
 from ledgerlake.plans.params import AS_OF, PERIODS_PER_LOAD
-from ledgerlake.session import cut_lineage, work_dir
+from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import Tables
 
 __all__ = [
@@ -74,8 +74,8 @@ def write_harmonized_layout(layout: DataFrame, requests: DataFrame, out_dir: str
     violations are written next to it for review (an action, so they cannot be
     optimized away), and the layout is written in one write.
     """
-    # Computed once and shared by both checks and the write.
-    nxt = cut_lineage(ops.harmonize_layout(layout, requests))
+    # Checkpointed phase by phase, so both checks and the write read the computed layout.
+    nxt = ops.harmonize_layout(layout, requests)
     paths = {
         "lost_accents": f"{out_dir}/checks/lost_accents",
         "patch_conflicts": f"{out_dir}/checks/patch_conflicts",
