@@ -1,7 +1,8 @@
 """Capacity and contention reports over the load history.
 
 Loads are intervals ``[started_at, end)``, where ``end`` is the recorded end,
-or the run clock for a load still loading or without an end. Interval work
+or the run clock for a load still loading or without an end; nothing runs
+past the run clock. Interval work
 is keyed by hour: each load is copied into the hours it overlaps, and the
 peak inside an hour is a running sum over that hour's starts and ends only,
 so no step orders the whole history in one task.
@@ -30,9 +31,13 @@ def hour_start(hour: Column) -> Column:
 
 
 def load_intervals(headers: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """``load_id``, ``start`` and ``end`` of every load; an end before the start is taken as the start."""
+    """``load_id``, ``start`` and ``end`` of every load started by ``as_of``.
+
+    The picture is as of the run clock: an end after ``as_of`` is cut to it,
+    and an end before the start is taken as the start.
+    """
     open_end = (F.col("state") == "LOADING") | F.col("ended_at").isNull()
-    end = F.when(open_end, ntz(as_of)).otherwise(F.col("ended_at"))
+    end = F.when(open_end, ntz(as_of)).otherwise(F.least(F.col("ended_at"), ntz(as_of)))
     return headers.where(F.col("started_at") <= ntz(as_of)).select(
         "load_id", F.col("started_at").alias("start"), F.greatest(end, F.col("started_at")).alias("end"))
 

@@ -16,7 +16,7 @@ def brute_force(headers, as_of):
     for h in headers:
         if h.started_at > as_of:
             continue
-        end = as_of if (h.state == "LOADING" or h.ended_at is None) else h.ended_at
+        end = as_of if (h.state == "LOADING" or h.ended_at is None) else min(h.ended_at, as_of)
         intervals.append((h.started_at, max(end, h.started_at)))
     out = {}
     for s, e in intervals:
@@ -52,6 +52,7 @@ def test_concurrency_edges(spark):
         (5, t0 - dt.timedelta(minutes=20), t0 + dt.timedelta(hours=2, minutes=5), "COMPLETE"),
         (6, t0 + HOUR, t0 + HOUR + dt.timedelta(minutes=1), "COMPLETE"),
         (7, t0 + dt.timedelta(minutes=10), t0 + dt.timedelta(minutes=5), "COMPLETE"),
+        (8, t0 + dt.timedelta(hours=3), t0 + dt.timedelta(days=400), "COMPLETE"),
     ]
     full = [(i, 1, 1, 0, s, s, "1", "0x00", True, st, s, e, 1, 0, None) for i, s, e, st in rows]
     headers = spark.createDataFrame(full, SCHEMAS["load_headers"])
