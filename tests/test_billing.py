@@ -96,3 +96,28 @@ def test_detail_cents_add_up(spark):
     # -1000 cents over weights 3 and 1: floor toward minus infinity
     assert by_id[20] == Decimal("-7.50") and by_id[21] == Decimal("-2.50")
     assert by_id[30] == Decimal("0.00")
+
+
+def test_run_report_of_four_recorded_loads(spark):
+    from ledgerlake.sources.tables import SCHEMAS
+
+    day = dt.date(2026, 8, 21)
+
+    def at(h, m, s, ms):
+        return dt.datetime(day.year, day.month, day.day, h, m, s, ms * 1000)
+
+    # Start, end and row counts of four recorded loads of one tenant.
+    loads = [
+        (2388, at(14, 13, 33, 979), at(14, 31, 45, 575), 2410, 0),
+        (3601, at(14, 6, 4, 227), at(14, 13, 33, 963), 2944, 0),
+        (3924, at(13, 57, 10, 897), at(14, 6, 4, 196), 3711, 0),
+        (4235, at(12, 28, 53, 41), at(13, 57, 10, 897), 3880, 23889),
+    ]
+    rows = [(i, 186, period, 0, None, None, None, None, True, "COMPLETE", start, end, s, d, None)
+            for i, (period, start, end, s, d) in enumerate(loads, 1)]
+    report = ops.run_report(spark.createDataFrame(rows, SCHEMAS["load_headers"]), 7200).collect()
+    by_period = {r.period_id: r for r in report}
+    assert {p: by_period[p].seconds for p in by_period} == {2388: 1092, 3601: 449, 3924: 534, 4235: 5297}
+    assert {r.total_seconds for r in report} == {7372}
+    assert {r.reduction_pct for r in report} == {Decimal("-2.39")}
+    assert [by_period[p].seq for p in (4235, 3924, 3601, 2388)] == [1, 2, 3, 4]

@@ -117,3 +117,17 @@ def test_monitor_view_equals_its_parts(spark, request, which):
         assert [tuple(p) for p in (row.periods or [])] == sorted(periods.get(row.tenant_id, []))
         assert [tuple(e) for e in (row.event_timeline or [])] == sorted(events.get(row.load_id, []))
         assert [tuple(s) for s in (row.stage_timeline or [])] == sorted(stages.get(row.load_id, []))
+
+
+def test_idle_minutes_of_two_silent_loads(spark):
+    from ledgerlake.sources.tables import SCHEMAS
+
+    # Two loads still marked loading with no events, as recorded, seen at 11:23.
+    starts = [dt.datetime(2026, 8, 20, 23, 49, 21, 869000), dt.datetime(2026, 8, 21, 9, 15, 58, 231000)]
+    headers = spark.createDataFrame(
+        [(i, 186, 4235, 0, None, None, None, None, True, "LOADING", s, None, 0, 0, None)
+         for i, s in enumerate(starts, 1)], SCHEMAS["load_headers"])
+    events = spark.createDataFrame([], SCHEMAS["load_events"])
+    got = {r.load_id: r.idle_minutes for r in ops.idle_loads(headers, events, dt.datetime(2026, 8, 21, 11, 23))
+           .collect()}
+    assert got == {1: 694, 2: 128}
