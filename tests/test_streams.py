@@ -103,3 +103,14 @@ def test_file_pattern_matches_only_the_path():
     assert runner.file_pattern("/data/t/selections.parquet") == "/data/t/selections.parque[t]"
     assert runner.file_pattern("/data/landing/") == "/data/landin[g]"
     assert runner.file_pattern("/data/*.parquet") == "/data/*.parquet"
+
+
+def test_clock_heartbeats_union_with_the_load_log(spark, small_dir):
+    from ledgerlake.sources.tables import SCHEMAS
+
+    beats = jobs.clock_heartbeats(spark)
+    assert beats.isStreaming
+    assert [(f.name, f.dataType) for f in beats.schema.fields] == \
+        [(f.name, f.dataType) for f in SCHEMAS["load_events"].fields]
+    merged = runner.read_stream(spark, f"{small_dir}/load_events.parquet", "load_events").unionByName(beats)
+    assert merged.isStreaming and jobs.quiet_loads(merged).isStreaming
