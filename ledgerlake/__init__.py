@@ -2,9 +2,10 @@
 
 The package harmonizes per-tenant report layouts, plans and materializes billing
 loads per coverage period, analyzes load logs in batch and as streams, grants
-menu nodes with their ancestors to roles, and runs data-quality checks. Every
-operator works on all tenants, periods and roles at once: what used to be a
-per-tenant script variable is a key column here.
+menu nodes with their ancestors to roles, runs data-quality checks and learns
+load duration and stall risk from the load history. Every operator works on
+all tenants, periods and roles at once: tenant, period and role are key
+columns, never per-run parameters.
 
 Layout:
 
@@ -12,7 +13,8 @@ Layout:
 - ``functions``: column expressions (time boundaries, text keys, log parsing).
 - ``operators``: DataFrame-in, DataFrame-out building blocks per domain.
 - ``plans``: runnable jobs of ``(spark, data_dir)`` that read the tables and
-  chain operators, plus reference SQL used by the tests.
+  chain operators, plus reference SQL used by the tests; ``plans.models``
+  holds the Spark ML jobs.
 - ``streaming``: Structured Streaming versions of the log and ingest jobs.
 """
 
