@@ -314,21 +314,25 @@ def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
     complete = headers.where(F.col("state") == "COMPLETE").select(
         "load_id", "tenant_id", "period_id", "window_from", "window_to", "summary_rows", "detail_rows"
     )
+    # A (tenant, period) may have many loads (reloads), mostly over the same
+    # window, so rows are counted once per distinct window and the counts are
+    # joined back to the loads: a reloaded period does not multiply its rows.
     # Headers grow with the data, so the join strategy is left to the size
-    # threshold. A (tenant, period) may have several loads, each counting its
-    # own window.
+    # threshold and adaptive execution.
+    window_keys = ["tenant_id", "period_id", "window_from", "window_to"]
+    windows = complete.select(*window_keys).distinct()
     counted = (
         selections.where(F.col("status") == 1)
         .select("selection_id", "tenant_id", "period_id", "member_id", "selected_at")
-        .join(complete.select("load_id", "tenant_id", "period_id", "window_from", "window_to"),
-              ["tenant_id", "period_id"])
+        .join(windows, ["tenant_id", "period_id"])
         .where(in_window("selected_at", "window_from", "window_to"))
-        .groupBy("load_id", "selection_id")
+        .groupBy(*window_keys, "selection_id")
         .agg(F.first("member_id").alias("member_id"))
     )
-    actual = counted.groupBy("load_id").agg(
+    per_window = counted.groupBy(*window_keys).agg(
         F.count_distinct("member_id").alias("actual_summary"), F.count(F.lit(1)).alias("actual_detail")
     )
+    actual = complete.join(per_window, window_keys).select("load_id", "actual_summary", "actual_detail")
     out = complete.join(actual, "load_id", "left").select(
         "load_id", "summary_rows", "detail_rows",
         F.coalesce("actual_summary", F.lit(0)).alias("actual_summary"),
