@@ -1,10 +1,13 @@
-"""Operational CSV exports: UTF-8 with a byte-order mark, CRLF lines, no header, literal NULL.
+"""Operational exports: delimited text with CRLF lines and a literal NULL.
 
-Rows are rendered with Spark's own CSV encoder (``to_csv``) and written as
-text, so quoting of fields that hold the separator is standard CSV. Every
-output file starts with a byte-order mark: the first row of each task gets
-it, identified by its position within the task. Reading strips the mark and
-parses with the same options and an explicit schema.
+Two shapes are in use. Result exports are comma-separated, UTF-8 with a
+byte-order mark and no header: rows are rendered with Spark's own CSV
+encoder (``to_csv``) and written as text, so quoting of fields that hold the
+separator is standard CSV, and the first row of each task gets the mark
+(identified by its position within the task). Pasted query results are
+tab-separated with a header line; they are written and read with Spark's CSV
+source, which puts the header at the top of every part file and skips it on
+read. Both are read with an explicit schema.
 """
 
 from __future__ import annotations
@@ -39,17 +42,25 @@ def truncate_to_millis(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headerless CSV export in the operational format."""
-    line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), EXPORT_OPTIONS)
+def write_export(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
+    """Write ``df`` as a delimited export; without a header, in the result-export shape with a byte-order mark."""
+    options = {**EXPORT_OPTIONS, "sep": sep}
+    if header:
+        df.write.mode("errorifexists").options(**options, header="true", lineSep=CRLF).csv(path)
+        return
+    line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), options)
     first_in_task = (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))) == 0
     text = F.concat(F.when(first_in_task, F.lit(BOM)).otherwise(F.lit("")), line).alias("value")
     df.select(text).write.mode("errorifexists").option("lineSep", CRLF).text(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by ``write_export`` back with ``schema``."""
+def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                header: bool = False) -> DataFrame:
+    """Read a delimited export with ``schema``; a leading byte-order mark is ignored."""
+    options = {**EXPORT_OPTIONS, "sep": sep}
+    if header:
+        return spark.read.schema(schema).options(**options, header="true", lineSep=CRLF).csv(path)
     lines = spark.read.text(path)
     clean = F.regexp_replace(F.col("value"), f"^{BOM}", "")
-    parsed = lines.where(F.length(clean) > 0).select(F.from_csv(clean, schema.simpleString(), EXPORT_OPTIONS).alias("r"))
+    parsed = lines.where(F.length(clean) > 0).select(F.from_csv(clean, schema.simpleString(), options).alias("r"))
     return parsed.select("r.*")

@@ -100,3 +100,20 @@ def test_reload_hides_older_results(spark, small_dir, tmp_path):
     assert current.count() == spark.read.parquet(second["summary"]).count()
     assert current.where(F.col("load_id").isin(*[r.load_id for r in spark.read.parquet(
         first["load_headers"]).collect()])).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_tab_separated_export_with_header_round_trips(spark, request, which, tmp_path):
+    import glob
+
+    from ledgerlake.sources.exports import read_export, truncate_to_millis, write_export
+    from ledgerlake.sources.tables import SCHEMAS
+
+    headers = Tables(spark, request.getfixturevalue(which)).load_headers
+    path = str(tmp_path / "headers_tsv")
+    write_export(headers.repartition(3), path, sep="\t", header=True)
+    first_lines = [open(f, encoding="utf-8").readline() for f in glob.glob(f"{path}/part-*")]
+    assert first_lines and all(line.startswith("load_id\ttenant_id\t") for line in first_lines)
+    back = read_export(spark, path, SCHEMAS["load_headers"], sep="\t", header=True)
+    expected = truncate_to_millis(headers)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
