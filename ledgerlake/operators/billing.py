@@ -350,7 +350,7 @@ def run_report(headers: DataFrame, baseline_seconds: int = 7200) -> DataFrame:
     """Timing of each tenant's complete universe loads and the tenant's reduction against a baseline.
 
     Total time runs from the tenant's first start to its last end; it is not a
-    sum of the loads.
+    sum of the loads. A zero baseline gives a NULL reduction.
     """
     done = headers.where(
         (F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE") & F.col("ended_at").isNotNull()
@@ -367,8 +367,8 @@ def run_report(headers: DataFrame, baseline_seconds: int = 7200) -> DataFrame:
         F.round(seconds.cast("decimal(20,0)") / 60, 2).cast("decimal(10,2)").alias("minutes"),
         "summary_rows", "detail_rows",
         total.alias("total_seconds"),
-        F.round(F.lit(100) * (base - total.cast("decimal(20,0)")) / base, 2).cast("decimal(10,2)").alias(
-            "reduction_pct"),
+        F.round(F.try_divide(F.lit(100) * (base - total.cast("decimal(20,0)")), base), 2).cast("decimal(10,2)")
+        .alias("reduction_pct"),
     )
 
 

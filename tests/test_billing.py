@@ -121,3 +121,10 @@ def test_run_report_of_four_recorded_loads(spark):
     assert {r.total_seconds for r in report} == {7372}
     assert {r.reduction_pct for r in report} == {Decimal("-2.39")}
     assert [by_period[p].seq for p in (4235, 3924, 3601, 2388)] == [1, 2, 3, 4]
+
+
+def test_run_report_with_zero_baseline_has_no_reduction(spark, small_dir):
+    from ledgerlake.sources.tables import read_table
+
+    report = ops.run_report(read_table(spark, small_dir, "load_headers"), 0).collect()
+    assert report and all(r.reduction_pct is None for r in report)
