@@ -218,7 +218,8 @@ def billing_detail(counted: DataFrame) -> DataFrame:
     cents left over go one each to the largest remainders, ties by lower
     selection id, so a member's lines always add up to the summary total.
     Work is in integer cents; a member's lines (a handful of plan options) are
-    the window partition.
+    the window partition. A member whose weights sum to zero has no share to
+    follow, so that member's total is split equally.
     """
     member = Window.partitionBy("tenant_id", "period_id", "member_id")
     lines = counted.select(
@@ -226,10 +227,13 @@ def billing_detail(counted: DataFrame) -> DataFrame:
         F.coalesce(F.col("covered"), F.lit(1)).cast("int").alias("weight"),
         (F.coalesce(F.col("amount"), F.lit(0)) * 100).cast("long").alias("cents"),
     )
+    weights = lines.withColumn("_sum_w", F.sum("weight").over(member).cast("long"))
+    equal = F.col("_sum_w") == 0
     shares = (
-        lines.withColumn("total_cents", F.sum("cents").over(member))
-        .withColumn("total_weight", F.sum("weight").over(member).cast("long"))
-        .withColumn("num", F.col("total_cents") * F.col("weight"))
+        weights.withColumn("_w", F.when(equal, F.lit(1)).otherwise(F.col("weight")).cast("long"))
+        .withColumn("total_cents", F.sum("cents").over(member))
+        .withColumn("total_weight", F.when(equal, F.count(F.lit(1)).over(member)).otherwise(F.col("_sum_w")))
+        .withColumn("num", F.col("total_cents") * F.col("_w"))
     )
     shares = shares.withColumn(
         "base", ((F.col("num") - F.pmod(F.col("num"), F.col("total_weight"))) / F.col("total_weight")).cast("long")

@@ -206,18 +206,23 @@ lines AS (
          CAST(coalesce(amount, 0) * 100 AS BIGINT) AS cents
   FROM counted
 ),
-totals AS (
-  SELECT *, sum(cents) OVER m AS t, sum(weight) OVER m AS w
+sums AS (
+  SELECT *, sum(weight) OVER m AS sw, count(*) OVER m AS n
   FROM lines WINDOW m AS (PARTITION BY tenant_id, period_id, member_id)
 ),
+totals AS (
+  SELECT *, sum(cents) OVER m AS t, CASE WHEN sw = 0 THEN n ELSE sw END AS w,
+         CASE WHEN sw = 0 THEN 1 ELSE weight END AS ew
+  FROM sums WINDOW m AS (PARTITION BY tenant_id, period_id, member_id)
+),
 shares AS (
-  SELECT *, CAST(floor(CAST(t AS HUGEINT) * weight / w) AS BIGINT) AS base FROM totals
+  SELECT *, CAST(floor(CAST(t AS HUGEINT) * ew / w) AS BIGINT) AS base FROM totals
 ),
 ranked AS (
-  SELECT *, t * weight - w * base AS rem,
+  SELECT *, t * ew - w * base AS rem,
          t - sum(base) OVER (PARTITION BY tenant_id, period_id, member_id) AS leftover,
          row_number() OVER (PARTITION BY tenant_id, period_id, member_id
-                            ORDER BY t * weight - w * base DESC, selection_id) AS rk
+                            ORDER BY t * ew - w * base DESC, selection_id) AS rk
   FROM shares
 )
 SELECT tenant_id, period_id, member_id, selection_id, weight,

@@ -128,3 +128,20 @@ def test_run_report_with_zero_baseline_has_no_reduction(spark, small_dir):
 
     report = ops.run_report(read_table(spark, small_dir, "load_headers"), 0).collect()
     assert report and all(r.reduction_pct is None for r in report)
+
+
+def test_detail_with_weights_summing_to_zero(spark):
+    # Made-up lines: member 7 covers no one on any line, member 8 has mixed-sign weights.
+    counted = spark.createDataFrame([
+        (1, 1, 7, 10, Decimal("10.00"), 0),
+        (1, 1, 7, 11, Decimal("0.01"), 0),
+        (1, 1, 7, 12, Decimal("0.00"), 0),
+        (1, 1, 8, 20, Decimal("9.99"), 3),
+        (1, 1, 8, 21, Decimal("0.00"), -1),
+    ], "tenant_id long, period_id long, member_id long, selection_id long, amount decimal(18,2), covered int")
+    detail = {r.selection_id: (r.weight, r.allocated) for r in ops.billing_detail(counted).collect()}
+    # 1001 cents split equally: 334, 334, 333
+    assert detail[10] == (0, Decimal("3.34")) and detail[11] == (0, Decimal("3.34"))
+    assert detail[12] == (0, Decimal("3.33"))
+    # 999 cents over weights 3 and -1 (sum 2): 1498.5 -> 1498 and -499.5 -> -500, one leftover cent
+    assert detail[20][1] + detail[21][1] == Decimal("9.99")
