@@ -17,30 +17,36 @@ from ledgerlake.sources.tables import Tables
 
 
 def selection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selection rows and distinct members per tenant and period of the tenant's own configuration."""
     t = Tables(spark, data_dir)
     return ops.selection_coverage(t.selections, t.tenants, t.coverage_periods)
 
 
 def enabled_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active tenants whose billing-cache parameter is switched on; only they are loaded."""
     return ops.enabled_tenants(Tables(spark, data_dir).tenants)
 
 
 def eligible_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active, non-administrator profiles per tenant: the profiles a load covers."""
     return ops.eligible_profiles(Tables(spark, data_dir).tenant_profiles)
 
 
 def profile_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant, the sorted comma-joined eligible profile ids and their SHA-256, as load headers store them."""
     return ops.profile_fingerprint(Tables(spark, data_dir).tenant_profiles)
 
 
 def load_windows(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                  n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """The newest billing periods of each active tenant with the date range a load of each covers."""
     t = Tables(spark, data_dir)
     return ops.load_windows(t.tenants, t.coverage_periods, as_of, n)
 
 
 def inflight_conflicts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                        n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Loads still running on a target tenant and period, with minutes elapsed; they block a new load."""
     t = Tables(spark, data_dir)
     windows = ops.load_windows(t.tenants, t.coverage_periods, as_of, n)
     return ops.inflight_conflicts(windows, t.load_headers, as_of)
@@ -48,6 +54,7 @@ def inflight_conflicts(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 def check_load_ready(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                      n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Every reason a tenant cannot start a load now, one row per violation, for all tenants at once."""
     t = Tables(spark, data_dir)
     return ops.check_load_ready(t.tenants, t.coverage_periods, t.tenant_profiles, t.load_headers, as_of, n)
 
@@ -59,43 +66,51 @@ def _counted(t: Tables, as_of: dt.datetime, n: int | None) -> DataFrame:
 
 def billing_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                     n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Selections and total premium per member inside each enabled tenant's load windows."""
     return ops.billing_summary(_counted(Tables(spark, data_dir), as_of, n))
 
 
 def billing_detail(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                    n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Each member's total split over their selections by persons covered, to the cent."""
     return ops.billing_detail(_counted(Tables(spark, data_dir), as_of, n))
 
 
 def lookup_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                 n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """For each planned load window, the newest universe load of exactly that window, or NO_LOAD."""
     t = Tables(spark, data_dir)
     return ops.lookup_load(ops.load_windows(t.tenants, t.coverage_periods, as_of, n), t.load_headers)
 
 
 def check_load_done(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                     n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Post-load verification: each found load is complete and logged its route marker since it began."""
     t = Tables(spark, data_dir)
     lookups = ops.lookup_load(ops.load_windows(t.tenants, t.coverage_periods, as_of, n), t.load_headers)
     return ops.check_load_done(lookups, t.load_headers, t.debug_events)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded against actual summary and detail rows of every complete load."""
     t = Tables(spark, data_dir)
     return ops.reconcile_counts(t.load_headers, t.selections)
 
 
 def run_report(spark: SparkSession, data_dir: str, baseline_seconds: int = BASELINE_SECONDS) -> DataFrame:
+    """Per-load timing of each tenant's complete universe loads and the tenant's reduction against a baseline."""
     return ops.run_report(Tables(spark, data_dir).load_headers, baseline_seconds)
 
 
 def filter_diagnostics(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                        n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Per target tenant and period, how many selection rows pass each load filter on its own."""
     t = Tables(spark, data_dir)
     return ops.filter_diagnostics(t.selections, ops.load_windows(t.tenants, t.coverage_periods, as_of, n))
 
 
 def top_periods(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The periods holding the most selection rows, largest first."""
     return ops.top_periods(Tables(spark, data_dir).selections, n)
 
 

@@ -24,27 +24,32 @@ def _seeds(t: Tables) -> DataFrame:
 
 
 def active_admin_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active administrator roles of active tenants, the roles a grant request may name."""
     t = Tables(spark, data_dir)
     return ops.active_admin_roles(t.tenant_roles, t.tenants)
 
 
 def resolve_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active menu node each grant request names, by path fragment or by name."""
     t = Tables(spark, data_dir)
     return ops.resolve_menu(t.change_requests, t.menu_nodes)
 
 
 def ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolved request menu with its active ancestors and their distance: what a role must hold."""
     t = Tables(spark, data_dir)
     return ops.ancestor_closure(_seeds(t), t.menu_nodes)
 
 
 def plan_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview of every required (role, node): already assigned, to reactivate or to insert, with donor values."""
     t = Tables(spark, data_dir)
     return ops.plan_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants)
 
 
 def reactivate_grants(spark: SparkSession, data_dir: str, user: int = ACTING_USER,
                       as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The grants table with the newest row of every required pair active, blanks filled, audit stamped."""
     t = Tables(spark, data_dir)
     plan = ops.plan_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants)
     return ops.reactivate_grants(t.menu_grants, plan, t.tenant_roles, user, as_of)
@@ -52,12 +57,14 @@ def reactivate_grants(spark: SparkSession, data_dir: str, user: int = ACTING_USE
 
 def insert_missing_grants(spark: SparkSession, data_dir: str, user: int = ACTING_USER,
                           as_of: dt.datetime = AS_OF) -> DataFrame:
+    """New active grant rows for required pairs that have no row in any status."""
     t = Tables(spark, data_dir)
     plan = ops.plan_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants)
     return ops.insert_missing_grants(t.menu_grants, plan, t.tenant_roles, user, as_of)
 
 
 def check_grant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reasons a grant request cannot be applied, one row per failing request."""
     t = Tables(spark, data_dir)
     return ops.check_grant_requests(t.change_requests, t.tenant_roles, t.menu_nodes)
 
@@ -102,6 +109,7 @@ def write_applied_grants(requests: DataFrame, roles: DataFrame, menus: DataFrame
 
 def apply_grant_requests(spark: SparkSession, data_dir: str, user: int = ACTING_USER,
                          as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The whole grant job: check, preview, write the next grants table once and verify its coverage."""
     t = Tables(spark, data_dir)
     paths = write_applied_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants, user, as_of,
                                  work_dir(spark, "apply_grant_requests"))
@@ -117,12 +125,14 @@ def check_grant_coverage(spark: SparkSession, data_dir: str, user: int = ACTING_
 
 
 def effective_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active grants of each requesting role on its required nodes, root first."""
     t = Tables(spark, data_dir)
     plan = ops.plan_grants(t.change_requests, t.tenant_roles, t.menu_nodes, t.menu_grants)
     return ops.effective_grants(plan, t.menu_grants, t.menu_nodes)
 
 
 def menu_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every menu node's depth and root through active links, or why it has none."""
     return ops.menu_tree_paths(Tables(spark, data_dir).menu_nodes)
 
 

@@ -43,26 +43,31 @@ BILLING_REPORT_ID = 3
 
 
 def patch_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout with headers replaced where a patch request names the row; never inserts."""
     t = Tables(spark, data_dir)
     return ops.patch_headers(t.report_columns, t.change_requests)
 
 
 def rename_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout with wrong field names repaired, or the right field appended when neither exists."""
     t = Tables(spark, data_dir)
     return ops.rename_fields(t.report_columns, t.change_requests)
 
 
 def append_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout with requested fields added, visible, at the end of their group."""
     t = Tables(spark, data_dir)
     return ops.append_fields(t.report_columns, t.change_requests)
 
 
 def hide_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout with requested fields hidden and absent ones added as hidden rows."""
     t = Tables(spark, data_dir)
     return ops.hide_fields(t.report_columns, t.change_requests)
 
 
 def reorder_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout with each requested group in its target order and unlisted fields after it."""
     t = Tables(spark, data_dir)
     return ops.reorder_fields(t.report_columns, t.change_requests)
 
@@ -88,25 +93,30 @@ def write_harmonized_layout(layout: DataFrame, requests: DataFrame, out_dir: str
 
 
 def harmonize_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole layout migration: apply every queued edit, check, and write the next layout once."""
     t = Tables(spark, data_dir)
     paths = write_harmonized_layout(t.report_columns, t.change_requests, work_dir(spark, "harmonize_layout"))
     return spark.read.parquet(paths["layout"])
 
 
 def check_lost_accents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout headers where an accented letter of a known word became a question mark."""
     return ops.check_lost_accents(Tables(spark, data_dir).report_columns)
 
 
 def check_patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the harmonized layout whose header differs from the newest patch for their key."""
     t = Tables(spark, data_dir)
     return ops.check_patch_conflicts(ops.harmonize_layout(t.report_columns, t.change_requests), t.change_requests)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default-layout fields missing from a tenant's own layout of the same group."""
     return ops.check_required_fields(Tables(spark, data_dir).report_columns)
 
 
 def resolve_report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible columns, in order, each tenant's reports show, falling back to the defaults."""
     t = Tables(spark, data_dir)
     return ops.resolve_report_layout(t.report_columns, t.tenants)
 
@@ -129,10 +139,12 @@ def report_lines(t: Tables, as_of: dt.datetime) -> DataFrame:
 
 
 def layout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deployment figures: layout rows and distinct tenants per report, and an overall row."""
     return ops.layout_counts(Tables(spark, data_dir).report_columns)
 
 
 def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character count and two-byte storage size of option names and headers, for fixed-width exports."""
     t = Tables(spark, data_dir)
     texts = (
         t.selections.select(F.col("option_name").alias("text"))

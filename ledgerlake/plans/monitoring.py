@@ -13,66 +13,80 @@ from ledgerlake.sources.tables import Tables
 
 
 def current_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per tenant, the load to watch: the newest one still loading, else the newest header."""
     t = Tables(spark, data_dir)
     return ops.current_load(t.load_events, t.load_headers, as_of)
 
 
 def attempt_status(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Start, session and elapsed minutes of each load's latest attempt."""
     t = Tables(spark, data_dir)
     return ops.attempt_status(t.load_headers, t.load_events, as_of)
 
 
 def period_status(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                   n: int = PERIODS_PER_LOAD) -> DataFrame:
+    """Per tenant, the newest universe load of each of its newest periods, with running or final duration."""
     return ops.period_status(Tables(spark, data_dir).load_headers, as_of, n)
 
 
 def event_timeline(spark: SparkSession, data_dir: str, n: int = TIMELINE_ROWS) -> DataFrame:
+    """The last log events of each load's latest attempt, with the gap since the previous one."""
     t = Tables(spark, data_dir)
     return ops.event_timeline(t.load_events, ops.attempts(t.load_headers, t.load_events), n)
 
 
 def stage_timeline(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                    n: int = TIMELINE_ROWS) -> DataFrame:
+    """Debug rows attributed to each running attempt, labelled by billing stage, with gaps."""
     t = Tables(spark, data_dir)
     return ops.stage_timeline(t.debug_events, ops.attempts(t.load_headers, t.load_events), as_of, n)
 
 
 def recent_events(spark: SparkSession, data_dir: str, n: int = RECENT_EVENT_ROWS) -> DataFrame:
+    """The last log rows of every load, newest first, as shown when a load fails."""
     return ops.recent_events(Tables(spark, data_dir).load_events, n)
 
 
 def idle_loads(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Loads still marked loading, with their last event and minutes without activity."""
     t = Tables(spark, data_dir)
     return ops.idle_loads(t.load_headers, t.load_events, as_of)
 
 
 def log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key=value pairs of the free-text debug log as rows, for metrics over the log."""
     return ops.log_metrics(Tables(spark, data_dir).debug_events)
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load and log stage: events, first and last time, and seconds spent."""
     return ops.stage_durations(Tables(spark, data_dir).load_events)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe load headers, newest first, with their duration in seconds."""
     return ops.load_history(Tables(spark, data_dir).load_headers)
 
 
 def load_sla_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads started, completed, failed and loading per tenant and month, with the median duration."""
     return ops.load_sla_monthly(Tables(spark, data_dir).load_headers)
 
 
 def load_duration_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finished load's duration as whole hours, minutes and seconds."""
     return ops.load_duration_parts(Tables(spark, data_dir).load_headers)
 
 
 def load_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of finished load durations per tenant."""
     return ops.load_duration_quantiles(Tables(spark, data_dir).load_headers)
 
 
 def monitor_loads(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                   n: int = TIMELINE_ROWS) -> DataFrame:
+    """The monitor view: per tenant, the load to watch with its attempt, periods and timelines."""
     t = Tables(spark, data_dir)
     return ops.monitor_loads(t.load_headers, t.load_events, t.debug_events, as_of, n, PERIODS_PER_LOAD)
 
@@ -256,10 +270,12 @@ SELECT *, printf('%02d:%02d:%02d', hours, minutes, secs) AS label FROM p
 
 
 def load_concurrency(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per hour, loads running, loads started and the peak number running at once."""
     return capacity.load_concurrency(Tables(spark, data_dir).load_headers, as_of)
 
 
 def lock_wait_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant and day, lock waits and the loads started, failed and started under lock pressure."""
     t = Tables(spark, data_dir)
     return capacity.lock_wait_pressure(t.load_headers, t.load_events)
 
@@ -289,6 +305,7 @@ FROM waits w FULL JOIN loads l ON w.tenant_id = l.tenant_id AND w.day = l.day
 
 
 def reload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete universe load beside the previous one of its period, with the change in rows."""
     return ops.reload_drift(Tables(spark, data_dir).load_headers)
 
 

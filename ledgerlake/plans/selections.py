@@ -14,51 +14,62 @@ from ledgerlake.sources.tables import Tables, read_strict, table_path
 
 
 def premium_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly premium, selections and members per tenant, period and normalized plan code."""
     return ops.premium_by_plan(Tables(spark, data_dir).selections)
 
 
 def member_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose set of active plans changed from the tenant's previous billing period."""
     t = Tables(spark, data_dir)
     return ops.member_plan_changes(t.selections, t.tenants, t.coverage_periods)
 
 
 def orphan_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selection rows naming an unknown tenant or a period outside the tenant's configuration."""
     t = Tables(spark, data_dir)
     return ops.orphan_selections(t.selections, t.tenants, t.coverage_periods)
 
 
 def duplicate_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent selection ids with their number of copies."""
     return ops.duplicate_selections(Tables(spark, data_dir).selections)
 
 
 def period_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, overlaps, missing ends and odd enrollment dates in each configuration's periods."""
     return ops.period_calendar_check(Tables(spark, data_dir).coverage_periods)
 
 
 def tenant_billing_overview(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """One row per tenant: flag, profiles, latest period coverage and its newest load."""
     t = Tables(spark, data_dir)
     return ops.tenant_billing_overview(t.tenants, t.coverage_periods, t.tenant_profiles, t.selections,
                                        t.load_headers, as_of)
 
 
 def stale_profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete loads whose recorded profile key no longer matches the tenant's eligible profiles."""
     t = Tables(spark, data_dir)
     return ops.stale_profile_keys(t.load_headers, t.tenant_profiles)
 
 
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct members per tenant and period, for fast dashboards."""
     return ops.approx_member_counts(Tables(spark, data_dir).selections)
 
 
 def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selections whose premium is far from the median of their tenant and plan."""
     return ops.premium_outliers(Tables(spark, data_dir).selections)
 
 
 def member_period_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and period: first and last selection time, latest selection, active plans."""
     return ops.member_period_spans(Tables(spark, data_dir).selections)
 
 
 def pivot_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member and period with a selection count and premium per plan code."""
     return ops.pivot_plans(Tables(spark, data_dir).selections)
 
 
@@ -79,6 +90,7 @@ def write_ingested(spark: SparkSession, source_path: str, tenants: DataFrame, pe
 
 
 def ingest_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selections read under the declared schema, copies dropped, split into clean and quarantined rows."""
     t = Tables(spark, data_dir)
     paths = write_ingested(spark, table_path(data_dir, "selections"), t.tenants, t.coverage_periods,
                            work_dir(spark, "ingest_selections"))

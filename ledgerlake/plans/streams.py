@@ -17,6 +17,7 @@ from ledgerlake.streaming import jobs, runner
 
 
 def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up run of the load status stream; returns each load's latest state."""
     out = work_dir(spark, "stream_load_status")
     source = runner.read_stream(spark, table_path(data_dir, "load_events"), "load_events")
     runner.run_until_done(jobs.run_load_status(source, out))
@@ -24,6 +25,7 @@ def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_debug_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up run of the hourly debug-row counts per stage."""
     out = work_dir(spark, "stream_debug_stage_counts")
     source = runner.read_stream(spark, table_path(data_dir, "debug_events"), "debug_events")
     runner.run_until_done(jobs.run_stage_counts(source, out))
@@ -31,6 +33,7 @@ def stream_debug_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up run of the streaming selection ingest; returns clean and quarantined rows."""
     t = Tables(spark, data_dir)
     out = work_dir(spark, "stream_ingest_selections")
     source = runner.read_stream(spark, table_path(data_dir, "selections"), "selections", with_source_file=True)
