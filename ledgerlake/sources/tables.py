@@ -73,9 +73,12 @@ def read_strict(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Column names and types must match exactly (nullability aside), so a file
     written with another layout stops the job instead of reading as NULLs.
+    The schemas of all files are merged (a distributed pass over the footers
+    when there are many), so one file with an extra column or another type
+    is enough to fail.
     """
     declared = SCHEMAS[name]
-    found = spark.read.parquet(path).schema
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     if want != got:

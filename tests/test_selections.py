@@ -66,3 +66,28 @@ def test_duplicates_detect_differing_copies(spark):
     ], cols)
     got = sorted(tuple(r) for r in ops.duplicate_selections(df).collect())
     assert got == [(1, 5, 2, True), (2, 6, 2, False)]
+
+
+@pytest.mark.parametrize("change", ["other_type", "extra_column"])
+def test_strict_read_rejects_one_bad_file_among_good_ones(spark, small_dir, tmp_path, change):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.sources.tables import read_strict, read_table
+
+    good = read_table(spark, small_dir, "selections")
+    folder = str(tmp_path / "landing")
+    good.coalesce(1).write.parquet(folder)
+    bad = good.limit(5)
+    bad = bad.withColumn("amount", F.col("amount").cast("double")) if change == "other_type" \
+        else bad.withColumn("note", F.lit("x"))
+    bad.coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(Exception):
+        read_strict(spark, folder, "selections").count()
+
+
+def test_strict_read_accepts_the_declared_layout(spark, small_dir, tmp_path):
+    from ledgerlake.sources.tables import read_strict, read_table
+
+    folder = str(tmp_path / "landing")
+    read_table(spark, small_dir, "selections").repartition(3).write.parquet(folder)
+    assert read_strict(spark, folder, "selections").count() == read_table(spark, small_dir, "selections").count()
