@@ -30,10 +30,14 @@ def col_(c: Column | str) -> Column:
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A zone-less timestamp literal."""
+    """A zone-less timestamp literal.
+
+    Built from its ISO text, so neither the Python process's nor the
+    session's time zone shifts it.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def epoch_micros(ts: Column | str) -> Column:

@@ -18,12 +18,14 @@ State kept per job, which bounds its memory:
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.timecols import epoch_micros, ntz
 from ledgerlake.operators.selections import classify_distinct
 from ledgerlake.sources.tables import SCHEMAS
 from ledgerlake.streaming import runner
@@ -33,6 +35,8 @@ from ledgerlake.streaming import runner
 HEARTBEAT_LOAD_ID = -1
 HEARTBEAT_STATE = "HEARTBEAT"
 
+EPOCH = dt.datetime(1970, 1, 1)
+
 LOAD_STATUS_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("tenant_id", T.LongType()),
     T.StructField("state", T.StringType()), T.StructField("stage", T.StringType()),
@@ -88,7 +92,10 @@ def quiet_loads(events: DataFrame, idle: str = "30 minutes", lateness: str = "10
     arriving more than ``lateness`` behind the newest event time may be
     ignored by the stream.
     """
-    timed = events.where(F.col("load_id").isNotNull()).withColumn("event_time", F.col("logged_at").cast("timestamp"))
+    # Zone-less log times become instants through epoch microseconds, so neither the session
+    # time zone nor a daylight-saving change moves them.
+    timed = events.where(F.col("load_id").isNotNull()).withColumn(
+        "event_time", F.timestamp_micros(epoch_micros("logged_at")))
     sessions = timed.withWatermark("event_time", lateness).groupBy(
         "load_id", F.session_window("event_time", idle).alias("s")
     ).agg(
@@ -100,7 +107,7 @@ def quiet_loads(events: DataFrame, idle: str = "30 minutes", lateness: str = "10
     stalled = sessions.where((F.col("last.state") == "LOADING") & (F.col("load_id") != HEARTBEAT_LOAD_ID))
     return stalled.select(
         "load_id", "last.tenant_id", "last.period_id", "active_from", "last_event_at",
-        F.col("s.end").cast("timestamp_ntz").alias("quiet_since"),
+        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("s.end")), ntz(EPOCH)).alias("quiet_since"),
         F.col("last.stage").alias("last_stage"), F.col("last.log_id").alias("last_log_id"), "events",
     )
 
@@ -120,7 +127,8 @@ def clock_heartbeats(spark: SparkSession, every_seconds: int = 60) -> DataFrame:
     """A live heartbeat stream stamped with the wall clock (UTC), for continuous runs."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     ticks = ticks.where(F.col("value") % every_seconds == 0)
-    return heartbeats(ticks.select(F.col("timestamp").alias("logged_at")))
+    utc_wall_time = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("timestamp")), ntz(EPOCH))
+    return heartbeats(ticks.select(utc_wall_time.alias("logged_at")))
 
 
 def unique_selections(raw: DataFrame) -> DataFrame:

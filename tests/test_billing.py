@@ -145,3 +145,14 @@ def test_detail_with_weights_summing_to_zero(spark):
     assert detail[12] == (0, Decimal("3.33"))
     # 999 cents over weights 3 and -1 (sum 2): 1498.5 -> 1498 and -499.5 -> -500, one leftover cent
     assert detail[20][1] + detail[21][1] == Decimal("9.99")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_run_clock_literal_ignores_the_session_time_zone(spark, zone):
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = spark.range(1).select(ntz(dt.datetime(2026, 12, 20, 18, 0, 0, 123456)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert got == dt.datetime(2026, 12, 20, 18, 0, 0, 123456)

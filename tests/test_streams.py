@@ -114,3 +114,16 @@ def test_clock_heartbeats_union_with_the_load_log(spark, small_dir):
         [(f.name, f.dataType) for f in SCHEMAS["load_events"].fields]
     merged = runner.read_stream(spark, f"{small_dir}/load_events.parquet", "load_events").unionByName(beats)
     assert merged.isStreaming and jobs.quiet_loads(merged).isStreaming
+
+
+def test_quiet_sessions_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    events = read_table(spark, small_dir, "load_events")
+    cols = ["load_id", "active_from", "last_event_at", "quiet_since", "last_log_id", "events"]
+    utc = sorted(jobs.quiet_loads(events).select(cols).collect())
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = sorted(jobs.quiet_loads(events).select(cols).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert utc and local == utc
