@@ -25,6 +25,9 @@ from ledgerlake.sources.tables import SCHEMAS
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Merge session windows inside each partition before the shuffle, so a load
+# logging many events in one batch ships its merged sessions, not every event.
+LOCAL_SESSION_MERGE_KEY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def file_pattern(path: str) -> str:
@@ -93,12 +96,14 @@ def start(df: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFra
     ``available_now`` processes everything present and stops (a scheduled
     catch-up run); otherwise the query runs continuously every ``interval``.
     Aggregation state is kept in RocksDB, which spills to local disk and
-    uploads to the checkpoint, so it is not bounded by executor memory.
+    uploads to the checkpoint, so it is not bounded by executor memory, and
+    session windows are merged within each partition before the shuffle.
     """
     spark = df.sparkSession
     if spark.conf.get(STATE_PROVIDER_KEY, "").endswith("HDFSBackedStateStoreProvider") or \
             not spark.conf.get(STATE_PROVIDER_KEY, ""):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    spark.conf.set(LOCAL_SESSION_MERGE_KEY, "true")
     writer = (
         df.writeStream.queryName(name)
         .outputMode(output_mode)
