@@ -117,3 +117,31 @@ def test_tab_separated_export_with_header_round_trips(spark, request, which, tmp
     back = read_export(spark, path, SCHEMAS["load_headers"], sep="\t", header=True)
     expected = truncate_to_millis(headers)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_empty_reload_hides_older_results(spark, small_dir, tmp_path):
+    from ledgerlake.operators.billing import current_results
+    from ledgerlake.sources.tables import SCHEMAS
+
+    t = Tables(spark, small_dir)
+    first = loads.materialize_loads(spark, t, loads.AS_OF, False, str(tmp_path / "first"))
+    merged = t.load_headers.unionByName(spark.read.parquet(first["load_headers"]))
+    no_selections = spark.createDataFrame([], SCHEMAS["selections"])
+
+    class EmptyReload(Tables):
+        def __getattr__(self, name):
+            if name == "load_headers":
+                return merged
+            if name == "selections":
+                return no_selections
+            return super().__getattr__(name)
+
+    second = loads.materialize_loads(spark, EmptyReload(spark, small_dir), loads.AS_OF, True,
+                                     str(tmp_path / "second"))
+    new_headers = spark.read.parquet(second["load_headers"])
+    assert new_headers.count() > 0
+    assert new_headers.where("summary_rows <> 0 OR detail_rows <> 0").count() == 0
+    headers = merged.unionByName(new_headers)
+    summaries = spark.read.parquet(first["summary"]).unionByName(spark.read.parquet(second["summary"]))
+    reloaded = new_headers.select("tenant_id", "period_id")
+    assert current_results(summaries, headers).join(reloaded, ["tenant_id", "period_id"], "left_semi").count() == 0
