@@ -205,12 +205,19 @@ def run_ingest(source: DataFrame, tenants: DataFrame, periods: DataFrame, out_di
                available_now: bool = True):
     """Ingest selection files into ``out_dir/clean`` and ``out_dir/quarantine``.
 
-    ``source`` must carry ``_source_file`` (see ``runner.read_stream``): each
-    batch first checks the schema of the files it read and fails on any
-    mismatch, then writes valid and quarantined rows to their own sinks.
+    ``source`` must carry ``_source_file`` (see ``runner.read_stream``). Next
+    to the deduplicated rows, the query emits one marker row per source file
+    the first time the file is read, so every batch knows all the files it
+    read, even a file whose rows were all copies. Each batch checks the
+    schema of those files and fails on any mismatch before writing; then
+    valid and quarantined rows go to their own sinks.
     """
     spark = source.sparkSession
-    rows = ingest_rows(source, tenants, periods)
+    rows = ingest_rows(source, tenants, periods).withColumn("_marker", F.lit(False))
+    files = source.select("_source_file").dropDuplicates(["_source_file"])
+    markers = files.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in INGEST_SCHEMA.fields],
+        "_source_file", F.lit(True).alias("_marker"))
     clean, quarantine = f"{out_dir}/clean", f"{out_dir}/quarantine"
     runner.init_sink(spark, clean, INGEST_SCHEMA)
     runner.init_sink(spark, quarantine, INGEST_SCHEMA)
@@ -218,14 +225,15 @@ def run_ingest(source: DataFrame, tenants: DataFrame, periods: DataFrame, out_di
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            check_source_schemas(batch.sparkSession, batch, "selections")
-            out = batch.drop("_source_file")
+            check_source_schemas(batch.sparkSession, batch.where("_marker"), "selections")
+            out = batch.where(~F.col("_marker")).drop("_source_file", "_marker")
             runner.write_batch(out.where(F.col("reason").isNull()), clean, batch_id)
             runner.write_batch(out.where(F.col("reason").isNotNull()), quarantine, batch_id)
         finally:
             batch.unpersist()
 
-    return runner.start(rows, "ingest_selections", f"{out_dir}/checkpoint", on_batch, "append", available_now)
+    return runner.start(rows.unionByName(markers), "ingest_selections", f"{out_dir}/checkpoint", on_batch,
+                        "append", available_now)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -127,3 +127,15 @@ def test_quiet_sessions_do_not_depend_on_the_session_time_zone(spark, small_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
     assert utc and local == utc
+
+
+def test_ingest_rejects_one_bad_file_among_good_ones(spark, small_dir, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    good = read_table(spark, small_dir, "selections")
+    good.repartition(4).write.parquet(landing)
+    good.limit(3).withColumn("covered", F.col("covered").cast("long")).coalesce(1).write.mode("append").parquet(landing)
+    source = runner.read_stream(spark, landing, "selections", with_source_file=True)
+    query = jobs.run_ingest(source, read_table(spark, small_dir, "tenants"),
+                            read_table(spark, small_dir, "coverage_periods"), out)
+    with pytest.raises(Exception):
+        runner.run_until_done(query)
