@@ -7,6 +7,8 @@ lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,22 +70,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def check_file_schemas(spark: SparkSession, files: list[str], name: str, threads: int = 16) -> None:
+    """Fail unless every file's own schema equals the declared schema of ``name``.
+
+    Column names and types must match exactly (nullability aside). Footers
+    are read a few at a time in parallel; each file is checked on its own,
+    so a file with a missing, extra or retyped column is found.
+    """
+    want = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name].fields]
+
+    def found(path: str) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for path, got in zip(files, pool.map(found, files)):
+            if got != want:
+                raise ValueError(f"{path}: schema {got} does not match the declared {name} schema {want}")
+
+
 def read_strict(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``path`` and fail unless its file schema equals the declared one.
+    """Read ``path`` with the declared schema, failing if any of its files has another schema.
 
-    Column names and types must match exactly (nullability aside), so a file
-    written with another layout stops the job instead of reading as NULLs.
-    The schemas of all files are merged (a distributed pass over the footers
-    when there are many), so one file with an extra column or another type
-    is enough to fail.
+    A file written with another layout stops the job instead of reading as
+    NULLs or being silently cast.
     """
-    declared = SCHEMAS[name]
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    if want != got:
-        raise ValueError(f"{path}: schema {got} does not match the declared {name} schema {want}")
-    return spark.read.schema(declared).parquet(path)
+    reader = spark.read.schema(SCHEMAS[name])
+    check_file_schemas(spark, reader.parquet(path).inputFiles(), name)
+    return reader.parquet(path)
 
 
 class Tables:

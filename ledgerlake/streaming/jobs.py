@@ -19,7 +19,6 @@ State kept per job, which bounds its memory:
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.timecols import epoch_micros, ntz
 from ledgerlake.operators.selections import classify_distinct
-from ledgerlake.sources.tables import SCHEMAS
+from ledgerlake.sources.tables import SCHEMAS, check_file_schemas
 from ledgerlake.streaming import runner
 
 # Rows the monitor feeds in to move event time forward when no load logs
@@ -143,22 +142,13 @@ def ingest_rows(raw: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataF
     return classified.select(*INGEST_COLUMNS, *extra)
 
 
-def check_source_schemas(spark: SparkSession, batch: DataFrame, table: str, threads: int = 8) -> None:
+def check_source_schemas(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Fail the batch if any file it read has a schema other than the declared one.
 
-    The batch's files (bounded by the files-per-batch limit) are listed once;
-    their footers are read a few at a time in parallel.
+    The batch's files are bounded by the files-per-batch limit.
     """
-    want = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
     files = [row._source_file for row in batch.select("_source_file").distinct().collect()]
-
-    def found(path: str) -> list[tuple[str, str]]:
-        return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for path, got in zip(files, pool.map(found, files)):
-            if got != want:
-                raise ValueError(f"{path}: schema {got} does not match the declared {table} schema")
+    check_file_schemas(spark, files, table)
 
 
 def run_load_status(source: DataFrame, out_dir: str, available_now: bool = True):

@@ -91,3 +91,14 @@ def test_strict_read_accepts_the_declared_layout(spark, small_dir, tmp_path):
     folder = str(tmp_path / "landing")
     read_table(spark, small_dir, "selections").repartition(3).write.parquet(folder)
     assert read_strict(spark, folder, "selections").count() == read_table(spark, small_dir, "selections").count()
+
+
+def test_strict_read_rejects_a_file_missing_a_column(spark, small_dir, tmp_path):
+    from ledgerlake.sources.tables import read_strict, read_table
+
+    good = read_table(spark, small_dir, "selections")
+    folder = str(tmp_path / "landing")
+    good.coalesce(1).write.parquet(folder)
+    good.limit(5).drop("option_name").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError):
+        read_strict(spark, folder, "selections")
