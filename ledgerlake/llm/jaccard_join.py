@@ -16,25 +16,46 @@ from ledgerlake.llm.shingles import shingle_set
 from ledgerlake.session import cut_lineage
 
 # Most sets that one prefix tree takes; larger candidate groups are split.
-TREE_SETS = 2000
+TREE# Candidate lists of at most so many ids are broadcast, to read their texts where they lie; longer ones are joined.
+BROADCAST_IDS = 2_000_000
 
-_SETS = T.StructType([T.StructField("n", T.LongType()), T.StructField("s1", T.LongType()),
-                      T.StructField("s2", T.LongType()), T.StructField("items", T.ArrayType(T.LongType()))])
 
+def shared_start(n: int, percent: int) -> int:
+    """How many of their smallest common shingles two linked sets have among the first ones of each, by set size."""
+    return min((100 - percent) * n // 100 + 1, -(-percent * n // 100))
 
-def shingle_sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, set size ``n``, a 128-bit signature of the set and its hashed shingles."""
+
+def set_starts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row of ``docs`` (``id``, ``text``) the set size ``n``, a 128-bit signature, and the start of the ordered set.
+
+    Linked sets have at least ``need`` shingles of their starts in common.
+    """
     def start():
         def step(batch: dict) -> dict:
-            sets = [shingle_set(t or "", width) for t in batch["text"]]
-            marks = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            return {"n": [len(s) for s in sets], "items": [s.view("int64") for s in sets],
-                    "s1": [int.from_bytes(m[:8], "little", signed=True) for m in marks],
-                    "s2": [int.from_bytes(m[8:], "little", signed=True) for m in marks]}
+            out: dict[str, list] = {"n": [], "s1": [], "s2": [], "need": [], "head": []}
+            for text in batch["text"]:
+                found = shingle_set(text or "", width)
+                n = len(found)
+                mark = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+                least_overlap = -(-percent * n // 100)
+                length = n - least_overlap + shared_start(n, percent)
+                for column, value in zip(out.values(), (
+                        n, int.from_bytes(mark[:8], "little", signed=True), int.from_bytes(mark[8:], "little", signed=True),
+                        shared_start(least_overlap, percent), found[:length].view("int64"))):
+                    column.append(value)
+            return out
         return step
 
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return map_batches(rows, start, _SETS, keep=("id",))
+    long = T.LongType()
+    return map_batches(docs, start, T.StructType([
+        T.StructField("n", long), T.StructField("s1", long), T.StructField("s2", long), T.StructField("need", long),
+        T.StructField("head", T.ArrayType(long))]), keep=("id",))
+
+
+def whole_sets(docs: DataFrame, width: int) -> DataFrame:
+    """Per row of ``docs`` (``id``, ``text``) all its hashed shingles."""
+    return map_batches(docs, lambda: lambda b: {"items": [shingle_set(t or "", width).view("int64") for t in b["text"]]},
+                       T.StructType([T.StructField("items", T.ArrayType(T.LongType()))]), keep=("id",))
 
 
 def _tree_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -57,21 +78,30 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     Two documents link when 100 times the intersection of their ``width``-word shingle
     sets is at least ``percent`` times the union; groups are what links connect.
 
-    Documents with equal sets are one candidate. Shingles are ordered by how
-    many candidates hold them, rare ones first. A candidate can only link if at least
-    ``percent`` of its shingles occur elsewhere, which leaves few; linked ones must share a shingle among the rarest of
-    each, so those shingles form the groups in which prefix trees look for links. A first pass solves
-    each candidate's rarest group, a second one all groups that still hold several components. Groups
-    above ``TREE_SETS`` are split: by chance around a common member at first, then into blocks of which every pair meets.
+    Documents with equal sets are one candidate. Linked sets have many of their
+    smallest hashed shingles in common, so a first count over the start of each set leaves the few documents
+    that can have a partner. Their whole sets are ordered by how many candidates hold a shingle, rare ones first.
+    Linked ones share a shingle among the rarest of each, so those shingles form the groups in which prefix
+    trees look for links. A first pass solves each candidate's rarest group, a second one all groups that still hold
+    several components. Groups above ``TREE_SETS`` are split: by chance around a common member at first, then into
+    blocks of which every pair meets.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id`` (smallest id of the group). Null texts and texts
     without words have no shingles and link with nothing. Repeated rows stay repeated.
     """
-    sets = cut_lineage(shingle_sets(docs, width, id_col, text_col))
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    sets = cut_lineage(set_starts(texts, width, percent))
     filled = sets.where("n > 0")
     same = cut_lineage(filled.groupBy("s1", "s2").agg(F.min("id").alias("rep"), F.first("n").alias("n")))
-    chosen = same.select(F.col("rep").alias("id"), "s1", "s2")
-    items = filled.join(chosen, ["id", "s1", "s2"]).dropDuplicates(["id"]).select(
+
+    heads = filled.select("id", "need", F.explode("head").alias("item"))
+    repeated = heads.groupBy("item").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("item")
+    likely = heads.join(repeated, "item").groupBy("id", "need").agg(F.count(F.lit(1)).alias("met")).where("met >= need")
+    chosen = cut_lineage(same.join(likely.select(F.col("id").alias("rep")).distinct(), "rep").select(
+        F.col("rep").alias("id"), "n"))
+    few = chosen.count() <= BROADCAST_IDS
+    read = texts.join(F.broadcast(chosen.select("id")) if few else chosen.select("id"), "id", "left_semi")
+    items = whole_sets(read, width).dropDuplicates(["id"]).join(chosen, "id").select(
         F.col("id").alias("rep"), "n", F.explode("items").alias("item"))
     common = items.groupBy("item").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = items.join(common, "item").groupBy("rep", "n").agg(
