@@ -16,7 +16,9 @@ from ledgerlake.llm.shingles import shingle_set
 from ledgerlake.session import cut_lineage
 
 # Most sets that one prefix tree takes; larger candidate groups are split.
-TREE# Candidate lists of at most so many ids are broadcast, to read their texts where they lie; longer ones are joined.
+TREE_SETS = 2000
+
+# Candidate lists of at most so many ids are broadcast, to read their texts where they lie; longer ones are joined.
 BROADCAST_IDS = 2_000_000
 
 
