@@ -16,7 +16,7 @@ from ledgerlake.llm.shingles import shingle_set
 from ledgerlake.session import cut_lineage
 
 # Most sets that one prefix tree takes; larger candidate groups are split.
-TREE_SETS = 2000
+TREE_SETS = 1000
 
 # Candidate lists of at most so many ids are broadcast, to read their texts where they lie; longer ones are joined.
 BROADCAST_IDS = 2_000_000
@@ -73,6 +73,30 @@ def _tree_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         join, "a long, b long")
 
 
+def _split_links(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within clusters too large for one tree; ``held`` says which candidates share which ``token``.
+
+    First every candidate meets those that share its rarest token, dealt into trees by
+    chance, each with the token's ``hub``. Tokens whose holders are then still in several
+    components are cut into blocks, and a tree for every two blocks compares the rest.
+    """
+    split = F.ceil(F.col("held") / TREE_SETS).cast("int")
+    rarest = held.groupBy("rep").agg(F.min_by(F.struct("token", "held", "hub"), F.struct("held", "token")).alias("g")).select(
+        "rep", "g.*")
+    first = rarest.select("token", "rep", F.pmod(F.xxhash64("rep"), split).cast("int").alias("x"), F.lit(0).alias("y"))
+    hubs = rarest.select("token", "held", F.col("hub").alias("rep")).distinct().select(
+        "token", "rep", F.explode(F.sequence(F.lit(0), split - 1)).alias("x"), F.lit(0).alias("y"))
+    links = cut_lineage(_tree_links(first.unionByName(hubs), sets, percent))
+    groups = connected_components(links).withColumnRenamed("node", "rep")
+    labelled = held.join(groups, "rep", "left").select("token", "held", "rep", F.coalesce("component", "rep").alias("g"))
+    mixed = labelled.groupBy("token").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 <> g2").select("token")
+    block = F.pmod(F.xxhash64("rep"), split).cast("int")
+    rest = labelled.join(mixed, "token").select("token", "rep", block.alias("own"), F.explode(
+        F.sequence(F.lit(0), split - 1)).alias("other")).select(
+        "token", "rep", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    return cut_lineage(links.unionByName(_tree_links(rest, sets, percent)))
+
+
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """The group of near duplicates that each document belongs to.
@@ -83,10 +107,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     Documents with equal sets are one candidate. Linked sets have many of their
     smallest hashed shingles in common, so a first count over the start of each set leaves the few documents
     that can have a partner. Their whole sets are ordered by how many candidates hold a shingle, rare ones first.
-    Linked ones share a shingle among the rarest of each, so those shingles form the groups in which prefix
-    trees look for links. A first pass solves each candidate's rarest group, a second one all groups that still hold
-    several components. Groups above ``TREE_SETS`` are split: by chance around a common member at first, then into
-    blocks of which every pair meets.
+    Linked ones share a shingle among the rarest of each; documents that such shingles connect form a
+    cluster, and one prefix tree finds its links. Clusters above ``TREE_SETS`` are solved in several trees.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id`` (smallest id of the group). Null texts and texts
     without words have no shingles and link with nothing. Repeated rows stay repeated.
@@ -117,25 +139,18 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("rep").alias("hub")).where("held > 1")
     held = cut_lineage(tokens.join(holders, "token"))
 
-    rarest = held.groupBy("rep").agg(F.min_by(F.struct("token", "held", "hub"), F.struct("held", "token")).alias("g")).select(
-        "rep", "g.*")
-    split = F.ceil(F.col("held") / TREE_SETS).cast("int")
-    first = rarest.select("token", "rep", F.pmod(F.xxhash64("rep"), split).cast("int").alias("x"), F.lit(0).alias("y"))
-    hubs = rarest.select("token", "held", F.col("hub").alias("rep")).distinct().select(
-        "token", "rep", F.explode(F.sequence(F.lit(0), split - 1)).alias("x"), F.lit(0).alias("y"))
-    links = cut_lineage(_tree_links(first.unionByName(hubs), near, percent))
+    # Candidates that a chain of such shingles connects; all partners of a set are in its cluster.
+    clusters = connected_components(held.select(F.col("rep").alias("a"), F.col("hub").alias("b"))).select(
+        F.col("node").alias("rep"), F.col("component").alias("cluster"))
+    large = cut_lineage(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > TREE_SETS))
+    whole = clusters.join(large, "cluster", "left_anti").select(
+        F.col("cluster").alias("token"), "rep", F.lit(0).alias("x"), F.lit(0).alias("y"))
+    links = cut_lineage(_tree_links(whole, near, percent))
+    if not large.isEmpty():
+        in_large = cut_lineage(held.join(clusters.join(large.select("cluster"), "cluster"), "rep").drop("cluster"))
+        links = links.unionByName(_split_links(in_large, near, percent))
     groups = connected_components(links)
-
     label = F.coalesce("component", "rep")
-    labelled = held.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("token", "held", "rep", label.alias("g"))
-    mixed = labelled.groupBy("token").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 <> g2").select("token")
-    block = F.pmod(F.xxhash64("rep"), split).cast("int")
-    rest = labelled.join(mixed, "token").select("token", "rep", block.alias("own"), F.explode(
-        F.sequence(F.lit(0), split - 1)).alias("other")).select(
-        "token", "rep", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    more = cut_lineage(_tree_links(rest, near, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
 
     classes = same.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "s1", "s2", label.alias("component_id"))

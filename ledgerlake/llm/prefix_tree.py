@@ -6,6 +6,10 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 
+# Elements compared before the bound on the overlap is checked again.
+BLOCK = 24
+
+
 class Node:
     """A run of elements shared by every set below it, with bounds on those sets' sizes."""
 
@@ -55,21 +59,22 @@ class PrefixTree:
             node, shared, depth = stack.pop()
             if node.member >= 0 and node.one_group and self.group_of(node.member) == self.group_of(k):
                 continue
-            if node.run:
-                shared += sum(map(own.__contains__, node.run))
-                depth += len(node.run)
-                left = len(elements) - bisect_right(elements, node.run[-1])
+            # The least overlap that can link this set with the smallest one below the node.
+            wanted = -(-percent * (size + node.least) // (100 + percent))
+            for at in range(0, len(node.run), BLOCK):
+                block = node.run[at:at + BLOCK]
+                shared += sum(map(own.__contains__, block))
+                depth += len(block)
+                left = len(elements) - bisect_right(elements, block[-1])
+                if shared + min(node.longest - depth, left) < wanted:
+                    break
             else:
-                left = len(elements)
-            reach = shared + min(node.longest - depth, left)
-            if (100 + percent) * reach < percent * (size + node.least):
-                continue
-            for other in node.sets:
-                if (100 + percent) * shared >= percent * (size + self.sizes[other]) \
-                        and self.group_of(other) != self.group_of(k):
-                    self.parent[self.group_of(k)] = self.group_of(other)
-                    yield other
-            stack.extend((child, shared, depth) for child in node.children.values())
+                for other in node.sets:
+                    if (100 + percent) * shared >= percent * (size + self.sizes[other]) \
+                            and self.group_of(other) != self.group_of(k):
+                        self.parent[self.group_of(k)] = self.group_of(other)
+                        yield other
+                stack.extend((child, shared, depth) for child in node.children.values())
 
     def _insert(self, k: int, elements: list[int], size: int) -> None:
         node, at = self.root, 0
