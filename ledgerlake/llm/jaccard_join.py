@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,9 +56,42 @@ def set_starts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per row of ``docs`` (``id``, ``text``) all its hashed shingles."""
+    """Per row of ``docs`` (``id``, ``n``, ``text``) all its hashed shingles."""
     return map_batches(docs, lambda: lambda b: {"items": [shingle_set(t or "", width).view("int64") for t in b["text"]]},
-                       T.StructType([T.StructField("items", T.ArrayType(T.LongType()))]), keep=("id",))
+                       T.StructType([T.StructField("items", T.ArrayType(T.LongType()))]), keep=("id", "n"))
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind results that are now checkpointed.
+
+    It does so when the driver's JVM collects their plans, which it may not do for a long time on its own.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def _likely(sets: DataFrame, same: DataFrame) -> DataFrame:
+    """``id`` and ``n`` of the candidates whose set starts hold enough shingles that other starts hold too."""
+    heads = sets.where("n > 0").select("id", F.explode("head").alias("item"))
+    repeated = heads.groupBy("item").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("item")
+    met = heads.join(repeated, "item").groupBy("id").agg(F.count(F.lit(1)).alias("met"))
+    likely = sets.select("id", "need").join(met, "id").where("met >= need").select(F.col("id").alias("rep")).distinct()
+    return cut_lineage(same.join(likely, "rep").select(F.col("rep").alias("id"), "n"))
+
+
+def _near(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
+    """The chosen candidates of which at least ``percent`` of the shingles occur in another one.
+
+    ``items`` are those shingles and ``df`` the number of candidates that hold each, both ordered by ``df``.
+    """
+    few = chosen.count() <= BROADCAST_IDS
+    read = texts.join(F.broadcast(chosen) if few else chosen, "id")
+    items = whole_sets(read, width).select(F.col("id").alias("rep"), "n", F.explode("items").alias("item"))
+    common = items.groupBy("item").agg(F.count(F.lit(1)).cast("int").alias("df")).where("df > 1")
+    shared = items.join(common, "item").groupBy("rep", "n").agg(
+        F.array_sort(F.collect_set(F.struct("df", "item"))).alias("shared"))
+    return cut_lineage(shared.where(100 * F.size("shared") >= percent * F.col("n")).select(
+        "rep", "n", F.col("shared.df").alias("df"), F.col("shared.item").alias("items")))
 
 
 def _tree_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -68,9 +102,7 @@ def _tree_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                              zip(rows["rep"], rows["n"], rows["df"], rows["items"])), percent))
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-    return members.join(sets, "rep").select("token", "x", "y", "rep", "n", F.col("shared.df").alias("df"),
-                                            F.col("shared.item").alias("items")).groupBy("token", "x", "y").applyInPandas(
-        join, "a long, b long")
+    return members.join(sets, "rep").groupBy("token", "x", "y").applyInPandas(join, "a long, b long")
 
 
 def _split_links(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -113,29 +145,18 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     Returns ``id_col``, ``n_shingles`` and ``component_id`` (smallest id of the group). Null texts and texts
     without words have no shingles and link with nothing. Repeated rows stay repeated.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sets = cut_lineage(set_starts(texts, width, percent))
-    filled = sets.where("n > 0")
-    same = cut_lineage(filled.groupBy("s1", "s2").agg(F.min("id").alias("rep"), F.first("n").alias("n")))
-
-    heads = filled.select("id", "need", F.explode("head").alias("item"))
-    repeated = heads.groupBy("item").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("item")
-    likely = heads.join(repeated, "item").groupBy("id", "need").agg(F.count(F.lit(1)).alias("met")).where("met >= need")
-    chosen = cut_lineage(same.join(likely.select(F.col("id").alias("rep")).distinct(), "rep").select(
-        F.col("rep").alias("id"), "n"))
-    few = chosen.count() <= BROADCAST_IDS
-    read = texts.join(F.broadcast(chosen.select("id")) if few else chosen.select("id"), "id", "left_semi")
-    items = whole_sets(read, width).dropDuplicates(["id"]).join(chosen, "id").select(
-        F.col("id").alias("rep"), "n", F.explode("items").alias("item"))
-    common = items.groupBy("item").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = items.join(common, "item").groupBy("rep", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "item"))).alias("shared"))
-    near = cut_lineage(shared.where(100 * F.size("shared") >= percent * F.col("n")))
+    same = cut_lineage(sets.where("n > 0").groupBy("s1", "s2").agg(F.min("id").alias("rep"), F.first("n").alias("n")))
+    chosen = _likely(sets, same)
+    free_shuffles(spark)
+    near = _near(texts, chosen, width, percent)
+    free_shuffles(spark)
 
     # The rarest shingles of a set, of which linked sets share one, less those that no other set holds.
-    reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    tokens = near.select("rep", F.posexplode(F.slice("shared", 1, F.greatest(reach, F.lit(0)).cast("int"))).alias(
-        "at", "t")).select("rep", "at", F.col("t.item").alias("token"))
+    reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("items"))
+    tokens = near.select("rep", F.explode(F.slice("items", 1, F.greatest(reach, F.lit(0)).cast("int"))).alias("token"))
     holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("rep").alias("hub")).where("held > 1")
     held = cut_lineage(tokens.join(holders, "token"))
 
