@@ -16,7 +16,10 @@ from ledgerlake.llm.prefix_tree import linked
 from ledgerlake.llm.shingles import shingle_set
 from ledgerlake.session import cut_lineage
 
-# Most sets that one prefix tree takes; larger candidate groups are split.
+# Most shingles, over all its sets, of a cluster that one prefix tree takes (about 50 bytes each).
+TREE_ITEMS = 3_000_000
+
+# Sets per tree in larger clusters, which are split.
 TREE_SETS = 1000
 
 # Candidate lists of at most so many ids are broadcast, to read their texts where they lie; longer ones are joined.
@@ -140,7 +143,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     smallest hashed shingles in common, so a first count over the start of each set leaves the few documents
     that can have a partner. Their whole sets are ordered by how many candidates hold a shingle, rare ones first.
     Linked ones share a shingle among the rarest of each; documents that such shingles connect form a
-    cluster, and one prefix tree finds its links. Clusters above ``TREE_SETS`` are solved in several trees.
+    cluster, and one prefix tree finds its links. Clusters above ``TREE_ITEMS`` are solved in several trees.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id`` (smallest id of the group). Null texts and texts
     without words have no shingles and link with nothing. Repeated rows stay repeated.
@@ -163,7 +166,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     # Candidates that a chain of such shingles connects; all partners of a set are in its cluster.
     clusters = connected_components(held.select(F.col("rep").alias("a"), F.col("hub").alias("b"))).select(
         F.col("node").alias("rep"), F.col("component").alias("cluster"))
-    large = cut_lineage(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > TREE_SETS))
+    weights = clusters.join(near.select("rep", F.size("items").alias("held")), "rep")
+    large = cut_lineage(weights.groupBy("cluster").agg(F.sum("held").alias("held")).where(F.col("held") > TREE_ITEMS))
     whole = clusters.join(large, "cluster", "left_anti").select(
         F.col("cluster").alias("token"), "rep", F.lit(0).alias("x"), F.lit(0).alias("y"))
     links = cut_lineage(_tree_links(whole, near, percent))
