@@ -229,15 +229,19 @@ def billing_detail(counted: DataFrame) -> DataFrame:
     )
     weights = lines.withColumn("_sum_w", F.sum("weight").over(member).cast("long"))
     equal = F.col("_sum_w") == 0
+    exact = "decimal(38,0)"
     shares = (
-        weights.withColumn("_w", F.when(equal, F.lit(1)).otherwise(F.col("weight")).cast("long"))
+        weights.withColumn("_w", F.when(equal, F.lit(1)).otherwise(F.col("weight")).cast("decimal(10,0)"))
         .withColumn("total_cents", F.sum("cents").over(member))
         .withColumn("total_weight", F.when(equal, F.count(F.lit(1)).over(member)).otherwise(F.col("_sum_w")))
-        .withColumn("num", F.col("total_cents") * F.col("_w"))
+        .withColumn("num", (F.col("total_cents").cast("decimal(20,0)") * F.col("_w")).cast(exact))
     )
+    # Integer division cuts towards zero; a negative quotient with a rest is one lower.
+    below_zero = (F.col("num") % F.col("total_weight").cast(exact) != 0) & (
+        (F.col("num") < 0) != (F.col("total_weight") < 0))
     shares = shares.withColumn(
-        "base", ((F.col("num") - F.pmod(F.col("num"), F.col("total_weight"))) / F.col("total_weight")).cast("long")
-    ).withColumn("remainder", F.col("num") - F.col("total_weight") * F.col("base"))
+        "base", F.expr(f"num div cast(total_weight as {exact})") - F.when(below_zero, 1).otherwise(0)
+    ).withColumn("remainder", F.col("num") - F.col("total_weight").cast("decimal(18,0)") * F.col("base").cast("decimal(19,0)"))
     shares = shares.withColumn("leftover", F.col("total_cents") - F.sum("base").over(member)).withColumn(
         "rank", F.row_number().over(member.orderBy(F.col("remainder").desc(), F.col("selection_id")))
     )
@@ -314,29 +318,41 @@ def current_results(results: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
-    """Recorded versus actual summary and detail rows of every complete load."""
+    """Recorded versus actual summary and detail rows of every complete load.
+
+    A period that is reloaded daily has many windows with one start. Each
+    selection is read once per distinct start and counted at the first window
+    end after it; a window's counts are then sums over the ends up to its own. A member
+    counts where their first selection after the start does.
+    """
     complete = headers.where(F.col("state") == "COMPLETE").select(
         "load_id", "tenant_id", "period_id", "window_from", "window_to", "summary_rows", "detail_rows"
     )
-    # A (tenant, period) may have many loads (reloads), mostly over the same
-    # window, so rows are counted once per distinct window and the counts are
-    # joined back to the loads: a reloaded period does not multiply its rows.
-    # Headers grow with the data, so the join strategy is left to the size
-    # threshold and adaptive execution.
-    window_keys = ["tenant_id", "period_id", "window_from", "window_to"]
-    windows = complete.select(*window_keys).distinct()
-    counted = (
-        selections.where(F.col("status") == 1)
+    minute = F.expr("INTERVAL 1 MINUTE")
+    start_keys = ["tenant_id", "period_id", "window_from"]
+    bounded = complete.where(F.col("window_from").isNotNull() & F.col("window_to").isNotNull()).withColumn(
+        "end", F.col("window_to") + minute)
+    starts = bounded.groupBy(*start_keys).agg(F.array_sort(F.collect_set("end")).alias("ends"))
+    rows = (
+        selections.where((F.col("status") == 1) & F.col("selected_at").isNotNull())
         .select("selection_id", "tenant_id", "period_id", "member_id", "selected_at")
-        .join(windows, ["tenant_id", "period_id"])
-        .where(in_window("selected_at", "window_from", "window_to"))
-        .groupBy(*window_keys, "selection_id")
-        .agg(F.first("member_id").alias("member_id"))
-    )
-    per_window = counted.groupBy(*window_keys).agg(
-        F.count_distinct("member_id").alias("actual_summary"), F.count(F.lit(1)).alias("actual_detail")
-    )
-    actual = complete.join(per_window, window_keys).select("load_id", "actual_summary", "actual_detail")
+        .dropDuplicates(["selection_id"])
+        .join(starts, ["tenant_id", "period_id"])
+        .where(F.col("selected_at") >= F.col("window_from"))
+        .withColumn("place", F.size(F.filter("ends", lambda e: e <= F.col("selected_at"))))
+        .where(F.col("place") < F.size("ends"))
+    )
+    lines = rows.groupBy(*start_keys, "place").agg(F.count(F.lit(1)).alias("lines"))
+    members = rows.groupBy(*start_keys, "member_id").agg(F.min("place").alias("place")).groupBy(
+        *start_keys, "place").agg(F.count("member_id").alias("members"))
+    counted = lines.join(members, [*start_keys, "place"], "left")
+    # One row per distinct end: running sums over a handful of rows.
+    so_far = Window.partitionBy(*start_keys).orderBy("place")
+    per_end = starts.select(*start_keys, F.posexplode("ends").alias("place", "end")).join(
+        counted, [*start_keys, "place"], "left").select(
+        *start_keys, "end", F.sum(F.coalesce("members", F.lit(0))).over(so_far).alias("actual_summary"),
+        F.sum(F.coalesce("lines", F.lit(0))).over(so_far).alias("actual_detail"))
+    actual = bounded.join(per_end, [*start_keys, "end"]).select("load_id", "actual_summary", "actual_detail")
     out = complete.join(actual, "load_id", "left").select(
         "load_id", "summary_rows", "detail_rows",
         F.coalesce("actual_summary", F.lit(0)).alias("actual_summary"),

@@ -231,7 +231,9 @@ totals AS (
   FROM sums WINDOW m AS (PARTITION BY tenant_id, period_id, member_id)
 ),
 shares AS (
-  SELECT *, CAST(floor(CAST(t AS HUGEINT) * ew / w) AS BIGINT) AS base FROM totals
+  SELECT *, CAST((CAST(t AS HUGEINT) * ew) // w
+                 - CASE WHEN (CAST(t AS HUGEINT) * ew) % w <> 0 AND (CAST(t AS HUGEINT) * ew < 0) <> (w < 0)
+                        THEN 1 ELSE 0 END AS BIGINT) AS base FROM totals
 ),
 ranked AS (
   SELECT *, t * ew - w * base AS rem,
@@ -241,7 +243,7 @@ ranked AS (
   FROM shares
 )
 SELECT tenant_id, period_id, member_id, selection_id, weight,
-       CAST((base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END) / 100.0 AS DECIMAL(18,2)) AS allocated
+       CAST(CAST(base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS allocated
 FROM ranked
 """
 

@@ -156,3 +156,21 @@ def test_run_clock_literal_ignores_the_session_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
     assert got == dt.datetime(2026, 12, 20, 18, 0, 0, 123456)
+
+
+def test_reconcile_counts_over_many_overlapping_windows(spark):
+    day = dt.datetime(2026, 1, 1)
+    selections = [(k, 1, 1, k % 17, 1, day + dt.timedelta(hours=7 * k)) for k in range(300)]
+    windows = [(day + dt.timedelta(days=n % 3), day + dt.timedelta(days=n)) for n in range(60)]
+    headers = [(n, 1, 1, a, b, "COMPLETE", 0, 0) for n, (a, b) in enumerate(windows)] + [
+        (60, 1, 1, None, day, "COMPLETE", 0, 0)]
+    got = ops.reconcile_counts(
+        spark.createDataFrame(headers, "load_id long, tenant_id long, period_id long, window_from timestamp_ntz, "
+                                       "window_to timestamp_ntz, state string, summary_rows long, detail_rows long"),
+        spark.createDataFrame(selections + selections[:20], "selection_id long, tenant_id long, period_id long, "
+                                                            "member_id long, status int, selected_at timestamp_ntz"))
+    found = {r.load_id: (r.actual_summary, r.actual_detail) for r in got.collect()}
+    for n, (a, b) in enumerate(windows):
+        inside = [s for s in selections if a <= s[5] < b + dt.timedelta(minutes=1)]
+        assert found[n] == (len({s[3] for s in inside}), len(inside))
+    assert found[60] == (0, 0)

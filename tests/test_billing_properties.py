@@ -15,7 +15,7 @@ line = st.tuples(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(line, min_size=1, max_size=25))
 def test_split_adds_up_and_stays_within_a_cent(spark, lines):
     rows = [(1, 1, m, i, None if c is None else Decimal(c) / 100, w) for i, (m, c, w) in enumerate(lines)]
@@ -38,3 +38,18 @@ def test_split_adds_up_and_stays_within_a_cent(spark, lines):
         total = sum(c for c, _ in member_lines)
         share = Fraction(total * r.weight, sum(weights))
         assert abs(Fraction(int(r.allocated * 100)) - share) < 1
+
+
+def split(spark, lines):
+    rows = [(1, 1, 1, i, Decimal(c), w) for i, (c, w) in enumerate(lines)]
+    counted = spark.createDataFrame(
+        rows, "tenant_id long, period_id long, member_id long, selection_id long, amount decimal(18,2), covered int")
+    return [r.allocated for r in ops.billing_detail(counted).orderBy("selection_id").collect()]
+
+
+def test_negative_weights_split_by_the_floor(spark):
+    assert split(spark, [("-0.01", -1), ("0.00", -1)]) == [Decimal("0.00"), Decimal("-0.01")]
+
+
+def test_large_totals_keep_every_cent(spark):
+    assert sum(split(spark, [("9000000000000000.08", 1), ("0.00", 1), ("0.00", 5)])) == Decimal("9000000000000000.08")
