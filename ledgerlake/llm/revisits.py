@@ -26,7 +26,7 @@ def canonical_url(url: Column) -> Column:
 
 
 def _header(headers: Column, name: str) -> Column:
-    return F.element_at(F.transform(F.filter(headers, lambda h: F.lower(h["name"]) == name), lambda h: h["value"]), 1)
+    return F.try_element_at(F.transform(F.filter(headers, lambda h: F.lower(h["name"]) == name), lambda h: h["value"]), F.lit(1))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
