@@ -317,6 +317,21 @@ def current_results(results: DataFrame, headers: DataFrame) -> DataFrame:
     return results.join(newest.select("load_id"), "load_id", "left_semi")
 
 
+def results_in_force(headers: DataFrame, selections: DataFrame) -> DataFrame:
+    """Member results covered by the newest complete universe load (highest id) of each tenant and period.
+
+    A current load that covers nothing gives no rows, and no older load's rows take their place.
+    """
+    current = headers.where((F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE")).groupBy(
+        "tenant_id", "period_id").agg(F.max_by(F.struct("load_id", "window_from", "window_to"), "load_id").alias("h")).select(
+        "tenant_id", "period_id", "h.*")
+    counted = counted_selections(selections, current)
+    sums = counted.groupBy("tenant_id", "period_id", "member_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
+    return sums.join(current, ["tenant_id", "period_id"]).select(
+        "tenant_id", "period_id", "member_id", "load_id", "lines", "total_amount")
+
+
 def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
     """Recorded versus actual summary and detail rows of every complete load.
 

@@ -91,6 +91,12 @@ def check_load_done(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_
     return ops.check_load_done(lookups, t.load_headers, t.debug_events)
 
 
+def current_billing_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing results in force: member rows of each tenant and period's newest complete load."""
+    t = Tables(spark, data_dir)
+    return ops.results_in_force(t.load_headers, t.selections)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded against actual summary and detail rows of every complete load."""
     t = Tables(spark, data_dir)
@@ -337,3 +343,18 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, period_id) AS INTEGER) AS
        period_id, count(*) AS rows
 FROM selections GROUP BY period_id ORDER BY rank LIMIT 5
 """
+
+CURRENT_BILLING_RESULTS_SQL = """
+WITH current_loads AS (
+  SELECT * FROM load_headers WHERE is_universe AND state = 'COMPLETE'
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, period_id ORDER BY load_id DESC) = 1
+),
+covered AS (
+  SELECT DISTINCT ON (s.selection_id) s.*, h.load_id
+  FROM selections s JOIN current_loads h ON h.tenant_id = s.tenant_id AND h.period_id = s.period_id
+  WHERE s.status = 1 AND s.selected_at >= h.window_from AND s.selected_at < h.window_to + INTERVAL 1 MINUTE
+)
+SELECT tenant_id, period_id, member_id, load_id, count(*) AS lines,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
+FROM covered GROUP BY tenant_id, period_id, member_id, load_id
+"""

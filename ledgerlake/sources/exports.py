@@ -44,23 +44,18 @@ def truncate_to_millis(df: DataFrame) -> DataFrame:
 
 def write_export(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
     """Write ``df`` as a delimited export; without a header, in the result-export shape with a byte-order mark."""
-    options = {**EXPORT_OPTIONS, "sep": sep}
-    if header:
-        df.write.mode("errorifexists").options(**options, header="true", lineSep=CRLF).csv(path)
-        return
-    line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), options)
+    line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), {**EXPORT_OPTIONS, "sep": sep})
     first_in_task = (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))) == 0
-    text = F.concat(F.when(first_in_task, F.lit(BOM)).otherwise(F.lit("")), line).alias("value")
+    opening = sep.join(df.columns) + CRLF if header else BOM
+    text = F.concat(F.when(first_in_task, F.lit(opening)).otherwise(F.lit("")), line).alias("value")
     df.select(text).write.mode("errorifexists").option("lineSep", CRLF).text(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
                 header: bool = False) -> DataFrame:
-    """Read a delimited export with ``schema``; a leading byte-order mark is ignored."""
-    options = {**EXPORT_OPTIONS, "sep": sep}
-    if header:
-        return spark.read.schema(schema).options(**options, header="true", lineSep=CRLF).csv(path)
-    lines = spark.read.text(path)
-    clean = F.regexp_replace(F.col("value"), f"^{BOM}", "")
-    parsed = lines.where(F.length(clean) > 0).select(F.from_csv(clean, schema.simpleString(), options).alias("r"))
-    return parsed.select("r.*")
+    """Read a delimited export with ``schema``; quoted fields may hold line breaks, a byte-order mark is ignored.
+
+    Because of those line breaks a file is read by one task; large exports have many files.
+    """
+    return spark.read.schema(schema).options(
+        **EXPORT_OPTIONS | {"sep": sep}, header=str(header).lower(), multiLine="true", lineSep=CRLF).csv(path)

@@ -24,6 +24,7 @@ CASES = [
     ("lookup_load", jobs.LOOKUP_LOAD_SQL),
     ("check_load_done", jobs.CHECK_LOAD_DONE_SQL),
     ("reconcile_counts", jobs.RECONCILE_COUNTS_SQL),
+    ("current_billing_results", jobs.CURRENT_BILLING_RESULTS_SQL),
     ("run_report", jobs.RUN_REPORT_SQL),
     ("filter_diagnostics", jobs.FILTER_DIAGNOSTICS_SQL),
     ("top_periods", jobs.TOP_PERIODS_SQL),

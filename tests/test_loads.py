@@ -145,3 +145,21 @@ def test_empty_reload_hides_older_results(spark, small_dir, tmp_path):
     summaries = spark.read.parquet(first["summary"]).unionByName(spark.read.parquet(second["summary"]))
     reloaded = new_headers.select("tenant_id", "period_id")
     assert current_results(summaries, headers).join(reloaded, ["tenant_id", "period_id"], "left_semi").count() == 0
+
+
+def test_rerun_on_one_target_adds_nothing_until_forced(spark, small_dir, tmp_path):
+    target = str(tmp_path / "loads")
+    first = {r.load_id for r in loads.materialize_billing_loads(spark, small_dir, out_dir=target).collect()}
+    again = {r.load_id for r in loads.materialize_billing_loads(spark, small_dir, out_dir=target).collect()}
+    assert first and again == first
+    forced = {r.load_id for r in loads.materialize_billing_loads(spark, small_dir, force=True, out_dir=target).collect()}
+    assert min(forced - first) > max(first)
+
+
+@pytest.mark.parametrize("header", [False, True])
+def test_export_keeps_line_breaks_and_quotes(spark, tmp_path, header):
+    rows = [(1, 'one\ntwo, "three"'), (2, None), (3, "plain"), (4, "a\r\nb")]
+    path = str(tmp_path / "out")
+    loads.write_export(spark.createDataFrame(rows, "id long, note string").coalesce(1), path, header=header)
+    back = loads.read_export(spark, path, spark.createDataFrame([], "id long, note string").schema, header=header)
+    assert sorted(tuple(r) for r in back.collect()) == rows
