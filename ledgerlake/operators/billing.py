@@ -332,6 +332,22 @@ def results_in_force(headers: DataFrame, selections: DataFrame) -> DataFrame:
         "tenant_id", "period_id", "member_id", "load_id", "lines", "total_amount")
 
 
+def reload_preview(new: DataFrame, old: DataFrame, targets: DataFrame) -> DataFrame:
+    """Members whose billing a reload of ``targets`` would change, against the results in force."""
+    keys = ["tenant_id", "period_id", "member_id"]
+    money = "decimal(28,2)"
+    old_side = old.join(broadcast_dimension(targets.select("tenant_id", "period_id")), ["tenant_id", "period_id"]).select(
+        *keys, F.col("load_id").alias("old_load_id"), F.col("lines").alias("old_lines"),
+        F.col("total_amount").cast(money).alias("old_amount"))
+    new_side = new.select(*keys, F.col("lines").alias("new_lines"), F.col("total_amount").cast(money).alias("new_amount"))
+    change = F.when(F.col("old_lines").isNull(), "added").when(F.col("new_lines").isNull(), "removed").when(
+        (F.col("old_lines") != F.col("new_lines")) | (F.col("old_amount") != F.col("new_amount")), "changed")
+    zero = F.lit(0).cast(money)
+    return new_side.join(old_side, keys, "full").withColumn("change", change).where("change IS NOT NULL").select(
+        *keys, "change", "old_load_id", "old_lines", "new_lines", "old_amount", "new_amount",
+        (F.coalesce("new_amount", zero) - F.coalesce("old_amount", zero)).cast(money).alias("difference"))
+
+
 def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
     """Recorded versus actual summary and detail rows of every complete load.
 

@@ -297,3 +297,17 @@ def classify_distinct(rows: DataFrame, tenants: DataFrame, periods: DataFrame) -
         .when(F.col("_end").isNotNull() & (F.col("selected_at") >= F.col("_end")), "late")
     )
     return joined.select(*rows.columns, reason.alias("reason"))
+
+
+def misfiled_member_coverage(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
+    """What each period holds for members with a selection under a period foreign to their tenant.
+
+    Rows are counted per member and period before any join.
+    """
+    held = selections.groupBy("tenant_id", "member_id", "period_id").agg(F.count(F.lit(1)).alias("selections"))
+    filed = held.join(broadcast_dimension(tenants.select("tenant_id", F.col("config_id").alias("_own"))), "tenant_id").join(
+        broadcast_dimension(periods.select("period_id", "config_id", "period_start", "period_end")), "period_id", "left"
+    ).withColumn("own_period", F.coalesce(F.col("config_id") == F.col("_own"), F.lit(False)))
+    chosen = filed.where(~F.col("own_period")).select("tenant_id", "member_id").distinct()
+    return filed.join(chosen, ["tenant_id", "member_id"], "left_semi").select(
+        "tenant_id", "member_id", "period_id", "period_start", "period_end", "own_period", "selections")

@@ -97,6 +97,14 @@ def current_billing_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.results_in_force(t.load_headers, t.selections)
 
 
+def preview_reload(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Members whose billing would change if the latest windows were loaded again now."""
+    t = Tables(spark, data_dir)
+    targets = ops.billing_targets(t.tenants, t.coverage_periods, as_of, PERIODS_PER_LOAD)
+    new = ops.billing_summary(ops.counted_selections(t.selections, targets))
+    return ops.reload_preview(new, ops.results_in_force(t.load_headers, t.selections), targets)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded against actual summary and detail rows of every complete load."""
     t = Tables(spark, data_dir)
@@ -358,3 +366,19 @@ SELECT tenant_id, period_id, member_id, load_id, count(*) AS lines,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
 FROM covered GROUP BY tenant_id, period_id, member_id, load_id
 """
+
+PREVIEW_RELOAD_SQL = f"""
+WITH new_rows AS ({BILLING_SUMMARY_SQL}),
+old_rows AS (
+  SELECT r.* FROM ({CURRENT_BILLING_RESULTS_SQL}) r
+  WHERE (tenant_id, period_id) IN (
+    WITH {LOAD_WINDOWS_CTE}, {ENABLED_TENANTS_CTE} SELECT (lw.tenant_id, lw.period_id) FROM lw JOIN enabled USING (tenant_id))
+)
+SELECT tenant_id, period_id, member_id,
+       CASE WHEN o.lines IS NULL THEN 'added' WHEN n.lines IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.load_id AS old_load_id, o.lines AS old_lines, n.lines AS new_lines, o.total_amount AS old_amount,
+       CAST(n.total_amount AS DECIMAL(28,2)) AS new_amount,
+       CAST(coalesce(n.total_amount, 0) - coalesce(o.total_amount, 0) AS DECIMAL(28,2)) AS difference
+FROM new_rows n FULL JOIN old_rows o USING (tenant_id, period_id, member_id)
+WHERE o.lines IS DISTINCT FROM n.lines OR o.total_amount IS DISTINCT FROM n.total_amount
+"""

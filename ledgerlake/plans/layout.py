@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import upper_trim
 from ledgerlake.operators import billing as billing_ops
 from ledgerlake.operators import layout as ops
+from ledgerlake.operators.selections import REPORT_PLAN_CODES, distinct_selections
 from ledgerlake.plans.layout_sql import (  # reference SQL of these jobs, used by the tests
     APPEND_FIELDS_SQL,
     CHECK_LOST_ACCENTS_SQL,
@@ -42,6 +44,10 @@ __all__ = [
 BILLING_REPORT_ID = 3
 
 
+# The job that must render each report.
+RENDERERS = {1: "wide_medical_v2", 2: "wide_life_v2", 3: "wide_report_v2", 4: "wide_optional_v2"}
+
+
 def patch_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout with headers replaced where a patch request names the row; never inserts."""
     t = Tables(spark, data_dir)
@@ -129,6 +135,25 @@ def render_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     return ops.render_report(report_lines(t, as_of), resolved, report_id)
 
 
+def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide report of every tenant, written by tenant, next to a list of the fields that no table fills."""
+    t = Tables(spark, data_dir)
+    resolved = ops.resolve_report_layout(t.report_columns, t.tenants)
+    lines = distinct_selections(t.selections.where(F.col("status") == 1)).withColumn("plan", upper_trim("plan_code"))
+    out_dir = work_dir(spark, "wide_report")
+    report = ops.wide_report(lines, resolved, REPORT_PLAN_CODES)
+    # A tenant's rows go to few files; a large tenant's partition is split.
+    report.hint("rebalance", "tenant_id").write.partitionBy("tenant_id").parquet(f"{out_dir}/report")
+    ops.unfilled_fields(resolved, REPORT_PLAN_CODES).write.parquet(f"{out_dir}/unfilled_fields")
+    return spark.read.schema(report.schema).parquet(f"{out_dir}/report").select(*report.columns)
+
+
+def validate_report_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations after a layout deployment; ``layout_counts`` gives the figures that go with it."""
+    t = Tables(spark, data_dir)
+    return ops.validate_report_setup(t.report_registry, t.report_columns, RENDERERS)
+
+
 def report_lines(t: Tables, as_of: dt.datetime) -> DataFrame:
     """The counted selections of the latest load windows with their option names."""
     targets = billing_ops.billing_targets(t.tenants, t.coverage_periods, as_of, PERIODS_PER_LOAD)

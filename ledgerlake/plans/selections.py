@@ -68,6 +68,12 @@ def member_period_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.member_period_spans(Tables(spark, data_dir).selections)
 
 
+def misfiled_member_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage by period of members with a selection under a period foreign to their tenant."""
+    t = Tables(spark, data_dir)
+    return ops.misfiled_member_coverage(t.selections, t.tenants, t.coverage_periods)
+
+
 def pivot_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member and period with a selection count and premium per plan code."""
     return ops.pivot_plans(Tables(spark, data_dir).selections)
@@ -264,3 +270,15 @@ SELECT s.*,
 FROM {DISTINCT_ROWS} s LEFT JOIN tenants t ON t.tenant_id = s.tenant_id
 LEFT JOIN coverage_periods p ON p.period_id = s.period_id AND p.config_id = t.config_id
 """
+
+MISFILED_MEMBER_COVERAGE_SQL = """
+WITH filed AS (
+  SELECT s.tenant_id, s.member_id, s.period_id, p.period_start, p.period_end,
+         coalesce(p.config_id = t.config_id, false) AS own_period
+  FROM selections s JOIN tenants t USING (tenant_id) LEFT JOIN coverage_periods p ON p.period_id = s.period_id
+)
+SELECT tenant_id, member_id, period_id, any_value(period_start) AS period_start, any_value(period_end) AS period_end,
+       own_period, count(*) AS selections
+FROM filed WHERE (tenant_id, member_id) IN (SELECT (tenant_id, member_id) FROM filed WHERE NOT own_period)
+GROUP BY tenant_id, member_id, period_id, own_period
+"""

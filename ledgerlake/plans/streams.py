@@ -9,8 +9,12 @@ runs it continuously.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.functions.timecols import ntz
+from ledgerlake.plans.params import AS_OF
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import Tables, table_path
 from ledgerlake.streaming import jobs, runner
@@ -24,6 +28,14 @@ def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_load_status(spark, out)
 
 
+def stream_stalled_loads(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Loads whose log has gone quiet while still loading, from the streamed status of every load."""
+    out = work_dir(spark, "stream_stalled_loads")
+    events = runner.read_stream(spark, table_path(data_dir, "load_events"), "load_events")
+    runner.run_until_done(jobs.run_load_status(events, out))
+    return jobs.silent_loads(jobs.read_load_status(spark, out), ntz(as_of))
+
+
 def stream_debug_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-up run of the hourly debug-row counts per stage."""
     out = work_dir(spark, "stream_debug_stage_counts")

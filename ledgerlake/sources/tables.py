@@ -55,6 +55,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "menu_grants": _schema(("grant_id", L), ("role_id", L), ("menu_id", L), ("status", I), ("banner", S),
                            ("image", S), ("created_by", L), ("created_at", TS), ("updated_by", L),
                            ("updated_at", TS)),
+    "report_registry": _schema(("report_id", L), ("renderer", S)),
 }
 
 

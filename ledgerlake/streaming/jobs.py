@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,18 @@ def load_status(events: DataFrame) -> DataFrame:
     )
 
 
+def silent_loads(status: DataFrame, now: Column, idle_minutes: int = 30) -> DataFrame:
+    """Loads whose latest event says they are loading and is at least ``idle_minutes`` old at ``now``.
+
+    Reads the status table, which takes in every event however late it arrives, so
+    the answer does not depend on how the log was cut into batches.
+    """
+    quiet_since = F.timestamp_add("MINUTE", F.lit(idle_minutes), F.col("logged_at"))
+    return status.where((F.col("state") == "LOADING") & (quiet_since <= now)).select(
+        "load_id", "tenant_id", F.col("logged_at").alias("last_event_at"), quiet_since.alias("quiet_since"),
+        F.col("stage").alias("last_stage"), "last_log_id", "events")
+
+
 def stage_hour_counts(debug: DataFrame) -> DataFrame:
     """Debug rows per stage and tumbling hour, aligned to the hour."""
     hour = F.window("logged_at", "1 hour")

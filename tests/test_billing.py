@@ -25,6 +25,7 @@ CASES = [
     ("check_load_done", jobs.CHECK_LOAD_DONE_SQL),
     ("reconcile_counts", jobs.RECONCILE_COUNTS_SQL),
     ("current_billing_results", jobs.CURRENT_BILLING_RESULTS_SQL),
+    ("preview_reload", jobs.PREVIEW_RELOAD_SQL),
     ("run_report", jobs.RUN_REPORT_SQL),
     ("filter_diagnostics", jobs.FILTER_DIAGNOSTICS_SQL),
     ("top_periods", jobs.TOP_PERIODS_SQL),

@@ -9,6 +9,7 @@ from ledgerlake.plans import selections as jobs
 from tests.conftest import assert_same_as_sql, duck
 
 CASES = [
+    ("misfiled_member_coverage", jobs.MISFILED_MEMBER_COVERAGE_SQL),
     ("premium_by_plan", jobs.PREMIUM_BY_PLAN_SQL),
     ("member_plan_changes", jobs.MEMBER_PLAN_CHANGES_SQL),
     ("orphan_selections", jobs.ORPHAN_SELECTIONS_SQL),

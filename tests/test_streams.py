@@ -139,3 +139,13 @@ def test_ingest_rejects_one_bad_file_among_good_ones(spark, small_dir, tmp_path)
                             read_table(spark, small_dir, "coverage_periods"), out)
     with pytest.raises(Exception):
         runner.run_until_done(query)
+
+
+def test_silent_loads_count_events_that_arrive_late(spark):
+    status = spark.createDataFrame(
+        [(1, 1, "LOADING", "SYNC", "2026-01-01 10:00:00", 5, 2), (2, 1, "LOADING", "SYNC", "2026-01-01 11:45:00", 6, 1),
+         (3, 1, "COMPLETE", "LOAD_END", "2026-01-01 09:00:00", 7, 1)],
+        "load_id long, tenant_id long, state string, stage string, logged_at string, last_log_id long, events long",
+    ).withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
+    now = F.lit("2026-01-01 12:00:00").cast("timestamp_ntz")
+    assert [r.load_id for r in jobs.silent_loads(status, now).collect()] == [1]
