@@ -345,13 +345,19 @@ def monitor_loads(headers: DataFrame, events: DataFrame, debug: DataFrame, as_of
     ``periods`` entries), so each tenant stays one row.
     """
     watch = current_load(events, headers, as_of)
-    tries = attempts(headers, events)
-    status = attempt_status(headers, events, as_of).drop("tenant_id")
+    watched = watch.select("load_id").where(F.col("load_id").isNotNull()).distinct()
+    # Only the watched loads' headers and events enter the attempts and timelines.
+    own_headers = headers.join(watched, "load_id", "left_semi")
+    own_events = events.join(watched, "load_id", "left_semi")
+    tries = attempts(own_headers, own_events)
+    status = attempt_status(own_headers, own_events, as_of).drop("tenant_id")
+    figures = own_headers.select("load_id", "summary_rows", "detail_rows", "ended_at", "message")
     per_period = period_status(headers, as_of, periods).groupBy("tenant_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "period_id", "load_id", "state", "seconds"))).alias("periods")
     )
-    events_tl = event_timeline(events, tries, n).groupBy("load_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "log_id", "stage", "gap_ms"))).alias("event_timeline")
+    events_tl = event_timeline(own_events, tries, n).groupBy("load_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "log_id", "logged_at", "state", "stage", "detail", "gap_ms"))).alias(
+            "event_timeline")
     )
     stages_tl = stage_timeline(debug, tries, as_of, n).groupBy("load_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "debug_id", "stage", "label", "gap_ms"))).alias(
@@ -359,11 +365,13 @@ def monitor_loads(headers: DataFrame, events: DataFrame, debug: DataFrame, as_of
     )
     return (
         watch.join(status, "load_id", "left")
+        .join(figures, "load_id", "left")
         .join(per_period, "tenant_id", "left")
         .join(events_tl, "load_id", "left")
         .join(stages_tl, "load_id", "left")
         .select("tenant_id", "load_id", "source", "state", "attempt_start", "from_marker", "session_id",
-                "elapsed_minutes", "periods", "event_timeline", "stage_timeline")
+                "elapsed_minutes", "summary_rows", "detail_rows", "ended_at", "message", "periods", "event_timeline",
+                "stage_timeline")
     )
 
 

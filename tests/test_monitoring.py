@@ -109,11 +109,15 @@ def test_monitor_view_equals_its_parts(spark, request, which):
         periods.setdefault(r.tenant_id, []).append((r.pos, r.period_id, r.load_id, r.state, r.seconds))
     events = {}
     for r in ops.event_timeline(t.load_events, tries, TIMELINE_ROWS).collect():
-        events.setdefault(r.load_id, []).append((r.seq, r.log_id, r.stage, r.gap_ms))
+        events.setdefault(r.load_id, []).append(
+            (r.seq, r.log_id, r.logged_at, r.state, r.stage, r.detail, r.gap_ms))
     stages = {}
     for r in ops.stage_timeline(t.debug_events, tries, AS_OF, TIMELINE_ROWS).collect():
         stages.setdefault(r.load_id, []).append((r.seq, r.debug_id, r.stage, r.label, r.gap_ms))
+    headers = {r.load_id: r for r in t.load_headers.collect()}
     for row in view:
+        assert (row.summary_rows, row.ended_at, row.message) == tuple(
+            getattr(headers.get(row.load_id), name, None) for name in ("summary_rows", "ended_at", "message"))
         assert [tuple(p) for p in (row.periods or [])] == sorted(periods.get(row.tenant_id, []))
         assert [tuple(e) for e in (row.event_timeline or [])] == sorted(events.get(row.load_id, []))
         assert [tuple(s) for s in (row.stage_timeline or [])] == sorted(stages.get(row.load_id, []))
