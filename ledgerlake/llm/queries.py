@@ -55,7 +55,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and verdict of every document; documents labelled good are the trusted text."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
-    return judge_quality(read_table(spark, data_dir, "documents"), trusted, carry=["doc_id"]).select("doc.doc_id", "*").drop("doc")
+    judged = judge_quality(read_table(spark, data_dir, "documents"), trusted, carry=["doc_id"])
+    return judged.select("doc.doc_id", "*").drop("doc")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

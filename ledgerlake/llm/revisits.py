@@ -47,8 +47,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A null url or time matches nothing. Of responses at one time the largest id counts. Repeated rows stay repeated.
     """
     rows = records.select(
-        "record_id", canonical_url(F.col("url")).alias("url_key"), F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"),
-        "kind", "status", "digest", F.coalesce("headers", F.expr("array()").cast(records.schema["headers"].dataType)).alias("headers"))
+        "record_id", canonical_url(F.col("url")).alias("url_key"),
+        F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"), "kind", "status", "digest",
+        F.coalesce("headers", F.array().cast(records.schema["headers"].dataType)).alias("headers"))
     rows = rows.withColumn("span", F.floor(F.col("at") / (SPAN_SECONDS * 1_000_000)))
     is_full = (F.col("kind") == "response") & F.col("status").between(200, 299) & F.col("at").isNotNull()
     full = F.struct("record_id", "status", "digest", "headers")
@@ -65,10 +66,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = found.unionByName(lost, allowMissingColumns=True)
 
     source = F.col("source")
-    agree = F.lit(None).cast("boolean")
     tag = [F.regexp_replace(_header(h, "etag"), "^W/", "") for h in (F.col("headers"), source["headers"])]
     changed = [_header(h, "last-modified") for h in (F.col("headers"), source["headers"])]
-    agree = F.coalesce(tag[0] == tag[1], changed[0] == changed[1], F.col("digest") == source["digest"], agree)
+    agree = F.coalesce(tag[0] == tag[1], changed[0] == changed[1], F.col("digest") == source["digest"])
     outcome = F.when(source.isNull(), "missing").when(agree, "resolved").when(~agree, "changed").otherwise("unverified")
     updates = F.filter("headers", lambda h: F.lower(h["name"]).isin(*UPDATABLE))
     names = F.transform(updates, lambda h: F.lower(h["name"]))
