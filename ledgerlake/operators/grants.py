@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import fill_blank, normalize_path
 from ledgerlake.functions.timecols import ntz
 from ledgerlake.operators.relational import broadcast_dimension, number_rows, preference, within_rows
+from ledgerlake.session import cut_lineage
 
 MAX_ANCESTOR_LEVEL = 20
 
@@ -324,6 +325,49 @@ def menu_tree_paths(menus: DataFrame) -> DataFrame:
     )
 
 
+def menu_walks(menus: DataFrame) -> DataFrame:
+    """Every step of the way from each node up to its root: ``menu_id``, ``level``, ``node`` and ``again``.
+
+    The way ends at a root, at a parent that the table lacks, or at the first node met before (``again``). Each round
+    appends to every unfinished way the one of the node that it has reached, so long ways take few rounds.
+    """
+    ways = cut_lineage(menus.select("menu_id", F.array("menu_id").alias("way"), F.col("parent_id").alias("next")))
+    while not ways.where("next IS NOT NULL").isEmpty():
+        onward = ways.select(F.col("menu_id").alias("next"), F.col("way").alias("rest"), F.col("next").alias("after"))
+        longer = ways.join(onward, "next", "left").select(
+            "menu_id", "after", F.when(F.col("next").isNull(), F.col("way")).otherwise(
+                F.concat("way", F.coalesce("rest", F.array("next")))).alias("way"))
+        turns = F.size(F.array_distinct("way")) < F.size("way")
+        ways = cut_lineage(longer.select("menu_id", "way", F.when(~turns, F.col("after")).alias("next")))
+    steps = ways.select("menu_id", "way", F.posexplode("way").alias("level", "node"))
+    again = F.array_position("way", F.col("node")) <= F.col("level")
+    return steps.select("menu_id", "level", "node", again.alias("again"))
+
+
+def role_menu_access(roles: DataFrame, grants: DataFrame, menus: DataFrame) -> DataFrame:
+    """Whether each menu granted to an active role can be reached, and what blocks it.
+
+    A menu shows only when it and all its parents are active and granted to the role. The first node on
+    the way up that fails gives ``problem`` (``cycle``, ``missing``, ``inactive`` or ``not_granted``) and ``blocked_at``.
+    """
+    held = grants.where("status = 1").join(roles.where("status = 1").select("role_id"), "role_id", "left_semi").select(
+        "role_id", "menu_id").distinct()
+    states = menus.select(F.col("menu_id").alias("node"), "status", F.lit(True).alias("known"))
+    steps = menu_walks(menus).join(states, "node", "left").withColumn(
+        "fault", F.when(F.col("again"), "cycle").when(F.col("known").isNull(), "missing").when(
+            ~F.col("status").eqNullSafe(1), "inactive"))
+    allowed = held.select("role_id", F.col("menu_id").alias("node"), F.lit(True).alias("granted"))
+    walked = held.join(steps.drop("known", "status", "again"), "menu_id", "left").join(
+        allowed, ["role_id", "node"], "left").select(
+        "role_id", "menu_id", "level", F.coalesce("node", "menu_id").alias("node"),
+        F.coalesce("fault", F.when(F.col("node").isNull(), "missing").when(
+            F.col("granted").isNull(), "not_granted")).alias("problem"))
+    first = F.min(F.when(F.col("problem").isNotNull(), F.struct("level", "problem", "node")))
+    return walked.groupBy("role_id", "menu_id").agg(first.alias("f"), F.max("level").alias("top")).select(
+        "role_id", "menu_id", F.col("f").isNull().alias("reachable"), F.when(F.col("f").isNull(), F.col("top")).alias("depth"),
+        F.col("f.problem").alias("problem"), F.col("f.node").alias("blocked_at"))
+
+
 def active_admin_roles(roles: DataFrame, tenants: DataFrame) -> DataFrame:
     """Active administrator roles of active tenants: the roles a grant request may name.
 

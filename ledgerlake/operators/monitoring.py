@@ -236,6 +236,27 @@ def recent_events(events: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def load_dossier(headers: DataFrame, events: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every load header with all events of its latest attempt; a load without such events gives one row.
+
+    ``seconds`` runs to ``as_of`` while the load is running; ``gap_ms`` is the time since the load's previous
+    event by log id.
+    """
+    running = (F.col("state") == "LOADING") | F.col("ended_at").isNull()
+    until = F.when(running, ntz(as_of)).otherwise(F.col("ended_at"))
+    loads = headers.select("load_id", "tenant_id", "period_id", "state", "started_at", "ended_at",
+                           boundary_diff("second", "started_at", until).alias("seconds"),
+                           "summary_rows", "detail_rows", "message")
+    since = (
+        events.where(F.col("load_id").isNotNull())
+        .join(attempts(headers, events).select("load_id", "attempt_start"), "load_id")
+        .where(F.col("logged_at") >= F.col("attempt_start"))
+    )
+    listed = gap_and_sequence(since, "load_id", "log_id", "logged_at").select(
+        "load_id", "log_id", "logged_at", "stage", F.col("state").alias("event_state"), "detail", "gap_ms")
+    return loads.join(listed, "load_id", "left")
+
+
 def idle_loads(headers: DataFrame, events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Loads still loading, with their last event and minutes without activity."""
     last = (

@@ -136,6 +136,12 @@ def menu_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.menu_tree_paths(Tables(spark, data_dir).menu_nodes)
 
 
+def role_menu_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which menus granted to a role it can really reach, and what blocks the others."""
+    t = Tables(spark, data_dir)
+    return ops.role_menu_access(t.tenant_roles, t.menu_grants, t.menu_nodes)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -279,3 +285,28 @@ SELECT start AS menu_id, outcome,
        CAST(CASE WHEN outcome = 'root' THEN inact END AS INTEGER) AS inactive_on_path
 FROM cls
 """
+
+ROLE_MENU_ACCESS_SQL = """
+WITH RECURSIVE held AS (
+  SELECT DISTINCT g.role_id, g.menu_id FROM menu_grants g JOIN tenant_roles r ON r.role_id = g.role_id
+  WHERE g.status = 1 AND r.status = 1
+),
+walk AS (
+  SELECT role_id, menu_id, menu_id AS node, 0 AS level, CAST([] AS BIGINT[]) AS met FROM held
+  UNION ALL
+  SELECT w.role_id, w.menu_id, n.parent_id, w.level + 1, list_append(w.met, w.node)
+  FROM walk w JOIN menu_nodes n ON n.menu_id = w.node
+  WHERE n.parent_id IS NOT NULL AND NOT list_contains(w.met, w.node)
+),
+judged AS (
+  SELECT w.*, CASE WHEN list_contains(w.met, w.node) THEN 'cycle' WHEN n.menu_id IS NULL THEN 'missing'
+                   WHEN n.status <> 1 THEN 'inactive' WHEN h.role_id IS NULL THEN 'not_granted' END AS problem
+  FROM walk w LEFT JOIN menu_nodes n ON n.menu_id = w.node
+  LEFT JOIN held h ON h.role_id = w.role_id AND h.menu_id = w.node
+)
+SELECT role_id, menu_id, count(problem) = 0 AS reachable,
+       CAST(CASE WHEN count(problem) = 0 THEN max(level) END AS INTEGER) AS depth,
+       arg_min(problem, level) FILTER (WHERE problem IS NOT NULL) AS problem,
+       arg_min(node, level) FILTER (WHERE problem IS NOT NULL) AS blocked_at
+FROM judged GROUP BY role_id, menu_id
+"""

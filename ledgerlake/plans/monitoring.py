@@ -48,6 +48,12 @@ def recent_events(spark: SparkSession, data_dir: str, n: int = RECENT_EVENT_ROWS
     return ops.recent_events(Tables(spark, data_dir).load_events, n)
 
 
+def load_dossier(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Look up any load: its header, its running or final time, and every event of its latest attempt."""
+    t = Tables(spark, data_dir)
+    return ops.load_dossier(t.load_headers, t.load_events, as_of)
+
+
 def idle_loads(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Loads still marked loading, with their last event and minutes without activity."""
     t = Tables(spark, data_dir)
@@ -320,3 +326,17 @@ SELECT tenant_id, period_id, load_id, prev_load_id, started_at, summary_rows - p
        detail_rows - pd AS detail_change, profile_key IS DISTINCT FROM pk AS profiles_changed
 FROM done WHERE prev_load_id IS NOT NULL
 """
+
+LOAD_DOSSIER_SQL = f"""
+WITH {ATTEMPTS_CTE},
+ev AS (
+  SELECT e.*, date_diff('millisecond', lag(e.logged_at) OVER (PARTITION BY e.load_id ORDER BY e.log_id), e.logged_at)
+         AS gap_ms
+  FROM load_events e JOIN att a ON a.load_id = e.load_id WHERE e.logged_at >= a.attempt_start
+)
+SELECT h.load_id, h.tenant_id, h.period_id, h.state, h.started_at, h.ended_at,
+       date_diff('second', h.started_at, CASE WHEN h.state = 'LOADING' OR h.ended_at IS NULL
+                                              THEN TIMESTAMP '2026-12-20 18:00:00' ELSE h.ended_at END) AS seconds,
+       h.summary_rows, h.detail_rows, h.message, e.log_id, e.logged_at, e.stage, e.state AS event_state, e.detail, e.gap_ms
+FROM load_headers h LEFT JOIN ev e USING (load_id)
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("reactivate_grants", jobs.REACTIVATE_GRANTS_SQL),
     ("effective_grants", jobs.EFFECTIVE_GRANTS_SQL),
     ("menu_tree_paths", jobs.MENU_TREE_PATHS_SQL),
+    ("role_menu_access", jobs.ROLE_MENU_ACCESS_SQL),
 ]
 
 
@@ -98,3 +99,21 @@ def test_reactivate_fills_blank_from_donor_and_keeps_older_rows(spark):
     assert got[10].updated_by is None and got[10].banner == "keep.png"
     assert got[20].updated_at is None
     assert rows_of_spark(ops.check_grant_coverage(plan, grants)) == []
+
+
+def test_role_reaches_a_menu_only_through_granted_active_parents(spark):
+    nodes = spark.createDataFrame([
+        (1, None, "root", None, 1), (2, 1, "a", None, 1), (3, 2, "b", None, 1), (4, 1, "off", None, 0), (5, 4, "c", None, 1),
+        (6, 99, "d", None, 1), (7, 8, "x", None, 1), (8, 7, "y", None, 1), (9, 8, "z", None, 1), (10, 10, "self", None, 1),
+    ], MENU_SCHEMA)
+    roles = spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "role_id long, status int")
+    grants = spark.createDataFrame(
+        [(1, m, 1) for m in (1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10, 77)] + [(2, 3, 1), (2, 1, 1), (2, 2, 0), (3, 1, 1), (4, 1, 1)],
+        "role_id long, menu_id long, status int")
+    got = {(r.role_id, r.menu_id): tuple(r)[2:] for r in ops.role_menu_access(roles, grants, nodes).collect()}
+    assert got == {
+        (1, 1): (True, 0, None, None), (1, 2): (True, 1, None, None), (1, 3): (True, 2, None, None),
+        (1, 4): (False, None, "inactive", 4), (1, 5): (False, None, "inactive", 4), (1, 6): (False, None, "missing", 99),
+        (1, 7): (False, None, "cycle", 7), (1, 8): (False, None, "cycle", 8), (1, 9): (False, None, "cycle", 8),
+        (1, 10): (False, None, "cycle", 10), (1, 77): (False, None, "missing", 77),
+        (2, 1): (True, 0, None, None), (2, 3): (False, None, "not_granted", 2)}

@@ -18,6 +18,7 @@ CASES = [
     ("event_timeline", jobs.EVENT_TIMELINE_SQL),
     ("stage_timeline", jobs.STAGE_TIMELINE_SQL),
     ("recent_events", jobs.RECENT_EVENTS_SQL),
+    ("load_dossier", jobs.LOAD_DOSSIER_SQL),
     ("idle_loads", jobs.IDLE_LOADS_SQL),
     ("log_metrics", jobs.LOG_METRICS_SQL),
     ("stage_durations", jobs.STAGE_DURATIONS_SQL),
