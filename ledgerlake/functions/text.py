@@ -63,8 +63,3 @@ def pair_values(text: Column | str, key: str) -> Column:
     compiled once per task rather than once per row.
     """
     return F.regexp_extract_all(col_(text), F.lit(f"(?:^|[\\s;]){key}=([^\\s;]*)"), F.lit(1))
-
-
-def names_id(text: Column | str, key: str, value: Column) -> Column:
-    """Whether ``text`` holds the pair ``key=<value>`` exactly, so 104 never matches 1042."""
-    return F.coalesce(F.array_contains(pair_values(text, key), value.cast("string")), F.lit(False))

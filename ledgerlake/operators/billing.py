@@ -401,25 +401,28 @@ def run_report(headers: DataFrame, baseline_seconds: int = 7200) -> DataFrame:
     """Timing of each tenant's complete universe loads and the tenant's reduction against a baseline.
 
     Total time runs from the tenant's first start to its last end; it is not a
-    sum of the loads. A zero baseline gives a NULL reduction.
+    sum of the loads. A zero baseline gives a NULL reduction. Loads are numbered within their month and
+    moved on by the number of loads in the tenant's earlier months.
     """
     done = headers.where(
         (F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE") & F.col("ended_at").isNotNull()
-    )
+    ).withColumn("month", F.trunc(F.to_date("started_at"), "month"))
     tenant = Window.partitionBy("tenant_id")
+    months = done.groupBy("tenant_id", "month").agg(
+        F.count(F.lit(1)).alias("loads"), F.min("started_at").alias("first"), F.max("ended_at").alias("last")
+    ).select("tenant_id", "month", (F.sum("loads").over(tenant.orderBy("month")) - F.col("loads")).alias("before"),
+             boundary_diff("second", F.min("first").over(tenant), F.max("last").over(tenant)).alias("total_seconds"))
+    place = F.row_number().over(Window.partitionBy("tenant_id", "month").orderBy("started_at", "load_id"))
+    numbered = done.withColumn("place", place).join(months, ["tenant_id", "month"])
     seconds = boundary_diff("second", "started_at", "ended_at")
-    total = boundary_diff("second", F.min("started_at").over(tenant), F.max("ended_at").over(tenant))
+    total = F.col("total_seconds").cast("decimal(20,0)")
     base = F.lit(baseline_seconds).cast("decimal(20,0)")
-    return done.select(
-        "tenant_id",
-        F.row_number().over(tenant.orderBy("started_at", "load_id")).cast("int").alias("seq"),
-        "load_id", "period_id",
+    return numbered.select(
+        "tenant_id", (F.col("before") + F.col("place")).cast("int").alias("seq"), "load_id", "period_id",
         seconds.alias("seconds"),
         F.round(seconds.cast("decimal(20,0)") / 60, 2).cast("decimal(10,2)").alias("minutes"),
-        "summary_rows", "detail_rows",
-        total.alias("total_seconds"),
-        F.round(F.try_divide(F.lit(100) * (base - total.cast("decimal(20,0)")), base), 2).cast("decimal(10,2)")
-        .alias("reduction_pct"),
+        "summary_rows", "detail_rows", "total_seconds",
+        F.round(F.try_divide(F.lit(100) * (base - total), base), 2).cast("decimal(10,2)").alias("reduction_pct"),
     )
 
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fill_blank, normalize_path
 from ledgerlake.functions.timecols import ntz
-from ledgerlake.operators.relational import broadcast_dimension, number_rows, preference, within_rows
+from ledgerlake.operators.relational import broadcast_dimension, number_rows, preference
 from ledgerlake.session import cut_lineage
 
 MAX_ANCESTOR_LEVEL = 20
@@ -36,31 +36,24 @@ def grant_requests(requests: DataFrame) -> DataFrame:
 def resolve_menu(requests: DataFrame, menus: DataFrame) -> DataFrame:
     """The active node each grant request names: a path fragment match wins over a name match, then the lowest id.
 
-    Requests are compared with every active node in a broadcast nested-loop
-    join, because a path fragment has no equality key. The node dimension is
-    broadcast when it is within the dimension bound; otherwise the request
-    queue is, when it is within the bound.
+    Each distinct search is matched once. A fragment is compared only with the paths that hold its first three
+    characters, so neither match pairs all searches with all nodes.
     """
-    reqs = grant_requests(requests)
+    reqs = grant_requests(requests).withColumn("text", F.lower("menu_search"))
+    searches = reqs.select("text", F.trim("text").alias("name")).where("text IS NOT NULL").distinct()
     nodes = menus.where(F.col("status") == 1).select(
-        "menu_id", normalize_path("path").alias("_path"), F.lower(F.trim("menu_name")).alias("_name")
-    )
-    searches = reqs.select("seq", "menu_search")
-    if within_rows(nodes):
-        nodes = F.broadcast(nodes)
-    elif within_rows(searches):
-        searches = F.broadcast(searches)
-    by_path = F.col("_path").contains(F.lower(F.col("menu_search")))
-    by_name = F.col("_name") == F.lower(F.trim(F.col("menu_search")))
-    matches = searches.join(nodes, by_path | by_name).select(
-        "seq", "menu_id", F.when(by_path, "path").otherwise("name").alias("matched_by"),
-    )
-    best = matches.groupBy("seq").agg(
-        F.min(F.struct(*preference(F.col("matched_by") == "path"), F.col("menu_id"), F.col("matched_by"))).alias("b")
-    )
-    return reqs.join(best, "seq", "left").select(
-        "seq", "role_id", F.col("b.menu_id").alias("menu_id"), F.col("b.matched_by").alias("matched_by")
-    )
+        "menu_id", normalize_path("path").alias("path"), F.lower(F.trim("menu_name")).alias("name"))
+    places = F.sequence(F.lit(1), F.greatest(F.length("path"), F.lit(1)))
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(
+        *[F.substring("path", at, F.lit(size)) for size in range(4)]))))
+    by_path = nodes.select("menu_id", "path", F.explode(starts).alias("start")).join(
+        searches.withColumn("start", F.substring("text", 1, 3)), "start").where(
+        F.contains("path", "text")).groupBy("text").agg(F.min("menu_id").alias("of_path"))
+    by_name = searches.join(nodes.groupBy("name").agg(F.min("menu_id").alias("of_name")), "name").select("text", "of_name")
+    found = F.coalesce("of_path", "of_name")
+    return reqs.join(by_path, "text", "left").join(by_name, "text", "left").select(
+        "seq", "role_id", found.alias("menu_id"),
+        F.when(F.col("of_path").isNotNull(), "path").when(F.col("of_name").isNotNull(), "name").alias("matched_by"))
 
 
 def ancestor_closure(seeds: DataFrame, menus: DataFrame, max_level: int = MAX_ANCESTOR_LEVEL) -> DataFrame:
@@ -325,6 +318,23 @@ def menu_tree_paths(menus: DataFrame) -> DataFrame:
     )
 
 
+def tenant_administrators(assignments: DataFrame, administrators: DataFrame, roles: DataFrame) -> DataFrame:
+    """Who administers each tenant and with which role, where assignment, person and role are all active.
+
+    Repeated assignments count once. Names are trimmed; a blank surname or address is NULL.
+    """
+    def tidy(name: str) -> Column:
+        return F.nullif(F.trim(name), F.lit("")).alias(name)
+
+    people = administrators.where("status = 1").select(
+        "administrator_id", *[tidy(c) for c in ("first_names", "surname", "second_surname", "email")])
+    held = assignments.where("status = 1").select("tenant_id", "administrator_id", "role_id").distinct()
+    live = roles.where("status = 1").select("role_id", tidy("short_name"), tidy("long_name"), "is_admin")
+    return held.join(people, "administrator_id").join(broadcast_dimension(live), "role_id").select(
+        "tenant_id", "administrator_id", "first_names", "surname", "second_surname", "email", "role_id", "short_name",
+        "long_name", "is_admin")
+
+
 def menu_walks(menus: DataFrame) -> DataFrame:
     """Every step of the way from each node up to its root: ``menu_id``, ``level``, ``node`` and ``again``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import pair_values
-from ledgerlake.functions.timecols import boundary_diff, ntz
+from ledgerlake.functions.timecols import boundary_diff, epoch_micros, floor_div, ntz
 from ledgerlake.operators.relational import number_rows, top_n_per_key
 
 ATTEMPT_MARKER = "ATTEMPT_START"
@@ -36,6 +36,12 @@ SHARED_BILLING_STAGES = (
 BILLING_STAGE_PREFIX = "billing_"
 SET_BASED_STAGE_PATTERN = "billing_v3_%set%"
 
+# Topic of the debug rows that concern every running load.
+SHARED = "*"
+
+# Debug rows are looked up by spans of time: minutes, and three larger sizes of 64 spans each.
+SPAN, SPAN_LEVELS = 64, 4
+
 # Stage labels: first matching LIKE pattern wins, else the default label.
 STAGE_LABEL_RULES = (
     ("entry", ("billing_fetch_start",)),
@@ -169,31 +175,30 @@ def stage_label(stage: Column) -> Column:
     return expr.otherwise(DEFAULT_STAGE_LABEL)
 
 
-def _last_rows_since(rows: DataFrame, starts: DataFrame, keys: Sequence[str], n: int,
-                     until: dt.date) -> DataFrame:
-    """Candidate rows for "the last n rows (by debug id) with the same keys since each start".
+def _last_rows_since(rows: DataFrame, starts: DataFrame, n: int, until: dt.datetime) -> DataFrame:
+    """The rows that can be among the last ``n`` (by debug id) of their ``topic`` since each start.
 
-    Rows are bucketed by day. Of the days after a start's own day, only each
-    day's last ``n`` rows can be among the start's last ``n``, so a start joins
-    its own day's rows (filtered by time) plus ``n`` rows per later day. The
-    work is starts x days, never starts x rows, and the result is exact.
+    Time is cut into minutes, ``SPAN`` minutes make the next larger span, and so on. Of every span only its last
+    ``n`` rows matter to a start before it. A start reads the rows of its own minute, then
+    the few whole spans of each size that lie between it and ``until``: a bounded number, however many rows there are.
     """
-    keys = list(keys)
-    day_top = top_n_per_key(rows, keys + ["day"], [F.col("debug_id").desc()], n, "_rn").drop("_rn")
-    start_day = F.to_date("attempt_start")
-    later_days = starts.where(start_day < F.lit(until)).select(
-        "load_id", "attempt_start", *keys,
-        F.explode(F.sequence(F.date_add(start_day, 1), F.lit(until))).alias("day"),
-    )
-    full_days = later_days.join(day_top, keys + ["day"]).drop("day")
-    first_day = (
-        starts.withColumn("day", start_day)
-        .join(rows, keys + ["day"])
-        .where(F.col("logged_at") >= F.col("attempt_start"))
-        .drop("day")
-    )
-    cols = ["load_id", "debug_id", "logged_at", "stage"]
-    return full_days.select(*cols).unionByName(first_day.select(*cols))
+    minute = floor_div(epoch_micros("logged_at"), 60_000_000)
+    first = floor_div(epoch_micros("attempt_start"), 60_000_000)
+    last = int((until - dt.datetime(1970, 1, 1)).total_seconds() // 60)
+    found = ["load_id", "debug_id", "logged_at", "stage"]
+    out = starts.withColumn("span", first).join(rows.withColumn("span", minute), ["topic", "span"]).where(
+        F.col("logged_at") >= F.col("attempt_start")).select(*found)
+    newest, width = rows, 1
+    for level in range(SPAN_LEVELS):
+        newest = top_n_per_key(newest.withColumn("span", floor_div(minute, width)), ["topic", "span"],
+                               [F.col("debug_id").desc()], n, "_rn").drop("_rn")
+        own, top = floor_div(first, width), F.lit(last // width)
+        if level < SPAN_LEVELS - 1:
+            top = F.least(top, floor_div(own, SPAN) * SPAN + SPAN - 1)
+        whole = starts.where(own < top).select("load_id", "topic", F.explode(F.sequence(own + 1, top)).alias("span"))
+        out = out.unionByName(whole.join(newest, ["topic", "span"]).select(*found))
+        width *= SPAN
+    return out
 
 
 def stage_timeline(debug: DataFrame, tries: DataFrame, as_of: dt.datetime, n: int = 20) -> DataFrame:
@@ -201,27 +206,20 @@ def stage_timeline(debug: DataFrame, tries: DataFrame, as_of: dt.datetime, n: in
 
     A row belongs to an attempt when it falls between the attempt start and
     ``as_of``, its stage is a billing stage, and it names the load's tenant
-    exactly or is a shared stage that concerns every running load. Tenant rows
-    join on the tenant id extracted from the text; shared rows join on time.
+    exactly or is a shared stage that concerns every running load. The tenant named, or ``SHARED``,
+    is the row's topic; an attempt follows both.
     """
-    loading = tries.where(F.col("state") == "LOADING").select(
-        "load_id", "attempt_start", F.col("tenant_id").cast("string").alias("tenant_text")
-    )
+    tenant = F.col("tenant_id").cast("string")
+    loading = tries.where((F.col("state") == "LOADING") & (F.col("attempt_start") <= ntz(as_of))).select(
+        "load_id", "attempt_start", F.explode(F.array(tenant, F.lit(SHARED))).alias("topic"))
     billing = debug.where(
-        F.col("stage").startswith(BILLING_STAGE_PREFIX) & (F.col("logged_at") <= ntz(as_of))
-    ).withColumn("day", F.to_date("logged_at"))
-    shared = billing.where(
-        F.col("stage").like(SET_BASED_STAGE_PATTERN) | F.col("stage").isin(*SHARED_BILLING_STAGES)
-    ).select("debug_id", "logged_at", "stage", "day")
-    tagged = billing.select(
-        "debug_id", "logged_at", "stage", "day",
-        F.explode(F.array_distinct(pair_values("detail", "tenant_id"))).alias("tenant_text"),
-    )
-    until = as_of.date()
-    candidates = _last_rows_since(shared, loading.drop("tenant_text"), [], n, until).unionByName(
-        _last_rows_since(tagged, loading, ["tenant_text"], n, until)
-    ).dropDuplicates(["load_id", "debug_id"])
-    last = top_n_per_key(candidates, ["load_id"], [F.col("debug_id").desc()], n, "_rn").drop("_rn")
+        F.col("stage").startswith(BILLING_STAGE_PREFIX) & (F.col("logged_at") <= ntz(as_of)))
+    concerns_all = F.col("stage").like(SET_BASED_STAGE_PATTERN) | F.col("stage").isin(*SHARED_BILLING_STAGES)
+    named = F.coalesce(pair_values("detail", "tenant_id"), F.array().cast("array<string>"))
+    topics = F.array_distinct(F.when(concerns_all, F.array(F.lit(SHARED))).otherwise(named))
+    rows = billing.select("debug_id", "logged_at", "stage", F.explode(topics).alias("topic"))
+    last = top_n_per_key(_last_rows_since(rows, loading, n, as_of).distinct(), ["load_id"], [F.col("debug_id").desc()],
+                         n, "_rn").drop("_rn")
     return gap_and_sequence(last, "load_id", "debug_id", "logged_at").select(
         "load_id", "seq", "debug_id", "logged_at", "stage", stage_label(F.col("stage")).alias("label"), "gap_ms"
     )

@@ -2,14 +2,12 @@
 
 Most relational work is a single built-in call (``join``, ``groupBy``,
 ``where``); these helpers cover the recurring shapes: newest row per key,
-first n rows per key, a lateral aggregate, and a preferred row by ranked
-conditions.
+first n rows per key, and a preferred row by ranked conditions.
 
 Broadcast policy: ``broadcast_dimension`` is used on tables whose size is
 bounded by the number of tenants, periods, profiles, roles or menu nodes
-(slowly growing dimensions, thousands of rows), and it checks that bound
-before hinting: it counts at most ``DIMENSION_ROW_LIMIT + 1`` rows and hints a
-broadcast only when the table is within the limit. Beyond it the join is left
+(slowly growing dimensions, thousands of rows), and it checks the size
+before hinting (see ``is_dimension``). Beyond the limit the join is left
 to Spark, which picks a sort-merge join, or a broadcast when adaptive
 execution measures a small side at run time. Tables that grow with the data
 (selections, loads, log rows, grants) and aggregates computed from them are
@@ -31,23 +29,23 @@ from ledgerlake.session import cut_lineage
 DIMENSION_ROW_LIMIT = 1_000_000
 
 
-# Outcomes of size checks already run in this process, keyed by the plan's
-# semantic hash, its columns and the files it reads: the same dimension is
-# checked by many joins, and a new file set leads to a new check.
-_checked: dict[tuple, bool] = {}
+# A plan whose estimated size in bytes is within this needs no count.
+DIMENSION_BYTES = 32 << 20
 
 
-def within_rows(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    key = (df.semanticHash(), tuple(df.columns), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+def is_dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
+    """Whether ``df`` is small enough to send to every executor.
+
+    Spark's own estimate, from the sizes of the files behind ``df``, settles most cases without a job. It
+    overrates joins, so a larger estimate is checked by counting at most ``max_rows + 1`` rows.
+    """
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= DIMENSION_BYTES or df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast of ``df`` if its size is within the dimension bound (see the module policy)."""
-    return F.broadcast(df) if within_rows(df, max_rows) else df
+    return F.broadcast(df) if is_dimension(df, max_rows) else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -67,15 +65,6 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def lateral_count(left: DataFrame, right: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
-    """Left rows with aggregates of their matching right rows; no match gives counts of 0."""
-    grouped = right.groupBy(*keys).agg(*[c.alias(name) for name, c in aggs.items()])
-    out = left.join(grouped, list(keys), "left")
-    for name in aggs:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
-    return out
-
-
 def preference(*conditions: Column) -> list[Column]:
     """Sort keys that put rows meeting earlier conditions first."""
     return [F.when(c, 0).otherwise(1) for c in conditions]

@@ -148,7 +148,9 @@ def tenant_billing_overview(tenants: DataFrame, periods: DataFrame, profiles: Da
     prof = billing.eligible_profiles(profiles).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("eligible_profiles"))
     latest = billing.load_windows(tenants, periods, as_of, 1).select(
         "tenant_id", F.col("period_id").alias("latest_period_id"))
-    coverage = billing.selection_coverage(selections, tenants, periods).select(
+    shown = selections.join(broadcast_dimension(latest.withColumnRenamed("latest_period_id", "period_id")),
+                            ["tenant_id", "period_id"], "left_semi")
+    coverage = billing.selection_coverage(shown, tenants, periods).select(
         "tenant_id", F.col("period_id").alias("latest_period_id"), "selections", "members")
     newest = headers.groupBy("tenant_id").agg(
         F.max_by(F.struct("load_id", "state", "started_at"), F.struct("started_at", "load_id")).alias("h"))

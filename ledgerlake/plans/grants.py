@@ -29,6 +29,12 @@ def active_admin_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.active_admin_roles(t.tenant_roles, t.tenants)
 
 
+def tenant_administrators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Administrators of each tenant with their active roles: whom a grant run can act for."""
+    t = Tables(spark, data_dir)
+    return ops.tenant_administrators(t.admin_assignments, t.administrators, t.tenant_roles)
+
+
 def resolve_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active menu node each grant request names, by path fragment or by name."""
     t = Tables(spark, data_dir)
@@ -310,3 +316,13 @@ SELECT role_id, menu_id, count(problem) = 0 AS reachable,
        arg_min(node, level) FILTER (WHERE problem IS NOT NULL) AS blocked_at
 FROM judged GROUP BY role_id, menu_id
 """
+
+TENANT_ADMINISTRATORS_SQL = """
+SELECT DISTINCT a.tenant_id, a.administrator_id, nullif(trim(p.first_names), '') AS first_names,
+       nullif(trim(p.surname), '') AS surname, nullif(trim(p.second_surname), '') AS second_surname,
+       nullif(trim(p.email), '') AS email, a.role_id, nullif(trim(r.short_name), '') AS short_name,
+       nullif(trim(r.long_name), '') AS long_name, r.is_admin
+FROM admin_assignments a JOIN administrators p ON p.administrator_id = a.administrator_id
+JOIN tenant_roles r ON r.role_id = a.role_id
+WHERE a.status = 1 AND p.status = 1 AND r.status = 1
+"""

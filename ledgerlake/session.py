@@ -8,7 +8,6 @@ overwrite earlier outputs.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir``, or from the context's checkpoint
-    folder when one was set programmatically. On a cluster, raises when
-    neither exists: outputs must live on shared storage, never on one
-    machine's local disk. A ``local`` master runs entirely on this machine,
-    so there a fresh folder of this run is used instead.
+    folder when one was set programmatically. Without either it is a folder in the
+    session's warehouse, which every executor can reach as well.
     """
     ctx = spark.sparkContext
     root = ctx.getConf().get("spark.checkpoint.dir", None) or ctx.getCheckpointDir()
-    if not root and ctx.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="ledgerlake-")
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

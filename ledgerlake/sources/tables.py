@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "menu_grants": _schema(("grant_id", L), ("role_id", L), ("menu_id", L), ("status", I), ("banner", S),
                            ("image", S), ("created_by", L), ("created_at", TS), ("updated_by", L),
                            ("updated_at", TS)),
+    "administrators": _schema(("administrator_id", L), ("first_names", S), ("surname", S), ("second_surname", S),
+                              ("email", S), ("status", I)),
+    "admin_assignments": _schema(("assignment_id", L), ("administrator_id", L), ("tenant_id", L), ("role_id", L),
+                                 ("status", I)),
     "report_registry": _schema(("report_id", L), ("renderer", S)),
 }
 

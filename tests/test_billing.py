@@ -176,3 +176,18 @@ def test_reconcile_counts_over_many_overlapping_windows(spark):
         inside = [s for s in selections if a <= s[5] < b + dt.timedelta(minutes=1)]
         assert found[n] == (len({s[3] for s in inside}), len(inside))
     assert found[60] == (0, 0)
+
+
+def test_run_report_numbers_loads_across_months(spark):
+    schema = ("load_id long, tenant_id long, period_id long, is_universe boolean, state string, started_at timestamp_ntz, "
+              "ended_at timestamp_ntz, summary_rows long, detail_rows long")
+    day = dt.datetime(2026, 1, 31, 23, 59)
+    rows = [(k, 1 + k % 2, 1, True, "COMPLETE", day + dt.timedelta(days=20 * (9 - k)),
+             day + dt.timedelta(days=20 * (9 - k), seconds=90), 1, 1) for k in range(10)]
+    rows += [(50, 1, 1, True, "FAILED", day, day, 1, 1), (51, 1, 1, False, "COMPLETE", day, day, 1, 1),
+             (52, 1, 1, True, "COMPLETE", day, None, 1, 1)]
+    got = {r.load_id: r for r in ops.run_report(spark.createDataFrame(rows, schema), 7200).collect()}
+    assert [got[k].seq for k in (9, 7, 5, 3, 1)] == [1, 2, 3, 4, 5] == [got[k].seq for k in (8, 6, 4, 2, 0)]
+    assert set(got) == set(range(10)) and got[9].seconds == 90 and got[9].minutes == Decimal("1.50")
+    total = 160 * 86400 + 90
+    assert got[9].total_seconds == total and got[9].reduction_pct == round(Decimal(100 * (7200 - total)) / 7200, 2)

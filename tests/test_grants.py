@@ -10,6 +10,7 @@ from tests.conftest import assert_same_as_sql, rows_of_sql, rows_of_spark
 
 CASES = [
     ("active_admin_roles", jobs.ACTIVE_ADMIN_ROLES_SQL),
+    ("tenant_administrators", jobs.TENANT_ADMINISTRATORS_SQL),
     ("resolve_menu", jobs.RESOLVE_MENU_SQL),
     ("ancestor_closure", jobs.ANCESTOR_CLOSURE_SQL),
     ("plan_grants", jobs.PLAN_GRANTS_SQL),
@@ -117,3 +118,28 @@ def test_role_reaches_a_menu_only_through_granted_active_parents(spark):
         (1, 7): (False, None, "cycle", 7), (1, 8): (False, None, "cycle", 8), (1, 9): (False, None, "cycle", 8),
         (1, 10): (False, None, "cycle", 10), (1, 77): (False, None, "missing", 77),
         (2, 1): (True, 0, None, None), (2, 3): (False, None, "not_granted", 2)}
+
+
+def test_menu_search_by_fragment_name_and_short_text(spark):
+    nodes = spark.createDataFrame([
+        (5, None, " Reports ", "\\Main\\Billing", 1), (4, None, "billing", None, 1), (3, None, "Billing", "x/billing", 0),
+        (9, None, "b", "main/zz", 1), (7, None, None, "", 1)], MENU_SCHEMA)
+    searches = ["MAIN/B", " billing", "reports", "zz", "g", "", None, "nothing", "illing "]
+    requests = spark.createDataFrame(
+        [(k, "grant", 1, 1, s) for k, s in enumerate(searches)] + [(99, "patch", 1, 1, "zz")],
+        "seq long, kind string, tenant_id long, role_id long, menu_search string")
+    got = {r.seq: (r.menu_id, r.matched_by) for r in ops.resolve_menu(requests, nodes).collect()}
+    assert got == {0: (5, "path"), 1: (4, "name"), 2: (5, "name"), 3: (9, "path"), 4: (5, "path"), 5: (4, "path"),
+                   6: (None, None), 7: (None, None), 8: (None, None)}
+
+
+def test_administrators_need_three_active_rows(spark):
+    people = spark.createDataFrame([(1, " Ana ", "Paz", "", None, 1), (2, "Bo", "Li", None, " b@x.example ", 0)],
+                                   "administrator_id long, first_names string, surname string, second_surname string, "
+                                   "email string, status int")
+    roles = spark.createDataFrame([(1, "ad", "admin", True, 1), (2, "op", "", False, 0)],
+                                  "role_id long, short_name string, long_name string, is_admin boolean, status int")
+    held = spark.createDataFrame([(1, 1, 7, 1, 1), (2, 1, 7, 1, 1), (3, 1, 7, 2, 1), (4, 2, 7, 1, 1), (5, 1, 8, 1, 0), (6, 9, 7, 1, 1)],
+                                 "assignment_id long, administrator_id long, tenant_id long, role_id long, status int")
+    assert [tuple(r) for r in ops.tenant_administrators(held, people, roles).collect()] == [
+        (7, 1, "Ana", "Paz", None, None, 1, "ad", "admin", True)]

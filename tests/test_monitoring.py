@@ -136,3 +136,26 @@ def test_idle_minutes_of_two_silent_loads(spark):
     got = {r.load_id: r.idle_minutes for r in ops.idle_loads(headers, events, dt.datetime(2026, 8, 21, 11, 23))
            .collect()}
     assert got == {1: 694, 2: 128}
+
+
+def test_stage_timeline_equals_a_plain_scan_over_long_and_short_attempts(spark):
+    # Made-up log: shared and tenant rows seconds to years before the clock, ids out of time order.
+    as_of = dt.datetime(2026, 3, 3, 12, 0)
+    ages = [0, 30, 59, 60, 61, 3_839, 3_840, 4_000, 90_000, 245_759, 245_761, 3_000_000, 15_800_000, 90_000_000]
+    debug = [((k * 37) % 101, as_of - dt.timedelta(seconds=age + late), stage, f"tenant_id={k % 3}")
+             for k, (age, late, stage) in enumerate(
+                 (a, b, s) for a in ages for b, s in ((0, "billing_fetch_start"), (7, "billing_fetch_pre_sync"), (20, "billing_x")))]
+    tries = [(k, k % 3, "LOADING", as_of - dt.timedelta(seconds=age + k % 5)) for k, age in enumerate(ages)]
+    got = {}
+    for r in ops.stage_timeline(
+            spark.createDataFrame(debug, "debug_id long, logged_at timestamp_ntz, stage string, detail string"),
+            spark.createDataFrame(tries, "load_id long, tenant_id long, state string, attempt_start timestamp_ntz"),
+            as_of, n=4).collect():
+        got.setdefault(r.load_id, []).append((r.seq, r.debug_id))
+    want = {}
+    for load, tenant, _, start in tries:
+        mine = sorted(i for i, at, stage, detail in debug
+                      if at >= start and (stage.endswith("pre_sync") or detail == f"tenant_id={tenant}"))[-4:]
+        if mine:
+            want[load] = list(enumerate(mine, 1))
+    assert {k: sorted(v) for k, v in got.items()} == want

@@ -1,6 +1,6 @@
-"""Physical plan checks: no Python UDF, no Cartesian product, and no single-partition
-exchange except where the input is bounded (a global count, one row per partition, or a
-substring match against the broadcast menu dimension)."""
+"""Physical plan checks: no Python UDF, no Cartesian product, no nested-loop join, and
+no single-partition exchange except where the input is bounded (a global count, or one row per
+partition)."""
 
 import contextlib
 import io
@@ -38,10 +38,6 @@ NEVER = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroup
 # count, or the table of per-partition offsets used to number rows.
 SINGLE_PARTITION_OK = {"layout_counts", "insert_missing_grants", "load_history"}
 
-# Substring matching of grant searches against the active menu nodes, broadcast after a size check.
-NESTED_LOOP_OK = {"resolve_menu", "ancestor_closure", "plan_grants", "check_grant_requests", "reactivate_grants",
-                  "effective_grants", "insert_missing_grants", "check_grant_coverage"}
-
 
 def plan_text(df) -> str:
     out = io.StringIO()
@@ -57,5 +53,4 @@ def test_plan_shape(spark, small_dir, job):
         assert op not in plan, f"{job.__name__} plans {op}"
     if job.__name__ not in SINGLE_PARTITION_OK:
         assert "SinglePartition" not in plan, f"{job.__name__} moves all rows to one partition"
-    if job.__name__ not in NESTED_LOOP_OK:
-        assert "NestedLoopJoin" not in plan, f"{job.__name__} plans a nested-loop join"
+    assert "NestedLoopJoin" not in plan, f"{job.__name__} plans a nested-loop join"
