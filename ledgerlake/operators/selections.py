@@ -196,55 +196,35 @@ def approx_member_counts(selections: DataFrame, relative_error: float = 0.01) ->
     )
 
 
-def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10000,
-                       margin: float = 0.001) -> DataFrame:
-    """The exact lower median of ``value`` per group, without gathering a group in one task.
-
-    A mergeable quantile sketch gives two values per group that are certain to
-    bracket the median (the sketch's rank error is below ``margin``); rows
-    below the lower bound are only counted, and the exact answer is picked
-    among the distinct values inside the narrow band.
-    """
-    keys = list(keys)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-    ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
-             (F.floor((F.col("_n") - 1) / 2) + 1).cast("long").alias("_k"))
-    marked = df.select(*keys, value).join(stats, keys)
-    below = marked.where(F.col(value) < F.col("_lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-    band = (
-        marked.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        band.join(stats.select(*keys, "_k"), keys)
-        .join(below, keys, "left")
-        .withColumn("_upto", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(w))
-    )
-    return ranked.where(F.col("_upto") >= F.col("_k")).groupBy(*keys).agg(F.min(value).alias("median"))
+def lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact lower median of ``value`` per group, from ``counts`` with ``n`` rows for each of its values."""
+    group = Window.partitionBy(*keys)
+    place = F.floor((F.sum("n").over(group) - 1) / 2) + 1
+    reached = counts.withColumn("reached", F.sum("n").over(group.orderBy(value)) >= place)
+    return reached.where("reached").groupBy(*keys).agg(F.min(value).alias("median"))
 
 
 def premium_outliers(selections: DataFrame, min_rows: int = 20, spread: int = 5) -> DataFrame:
-    """Selections whose premium is negative or far from the tenant-and-plan median (median absolute deviation)."""
+    """Selections whose premium is negative or far from the tenant-and-plan median (median absolute deviation).
+
+    Rows are counted once by amount. Both medians and the amounts out of range come from those counts.
+    """
+    keys = ["tenant_id", "plan"]
     rows = distinct_selections(
         selections.where((F.col("status") == 1) & F.col("amount").isNotNull() & F.col("plan_code").isNotNull())
     ).select("selection_id", "tenant_id", plan_of().alias("plan"), "amount")
-    sizes = rows.groupBy("tenant_id", "plan").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    # Both medians read the eligible rows several times (sketch, band, counts); a checkpoint of
-    # the narrow projection replaces repeated deduplication shuffles with one written copy.
-    eligible = cut_lineage(rows.join(sizes.drop("_n"), ["tenant_id", "plan"]))
-    med = exact_lower_median(eligible, ["tenant_id", "plan"], "amount").withColumnRenamed("median", "med")
-    dev = cut_lineage(eligible.join(med, ["tenant_id", "plan"]).withColumn(
-        "_dev", F.abs(F.col("amount") - F.col("med"))))
-    mad = exact_lower_median(dev, ["tenant_id", "plan"], "_dev").withColumnRenamed("median", "mad")
-    scored = dev.join(mad, ["tenant_id", "plan"])
-    flagged = scored.where((F.col("amount") < 0) | ((F.col("mad") > 0) & (F.col("_dev") > spread * F.col("mad"))))
-    return flagged.select(
-        "selection_id", "tenant_id", "plan", F.col("amount").cast("decimal(18,2)").alias("amount"),
-        F.col("med").cast("decimal(18,2)").alias("med"), F.col("mad").cast("decimal(18,2)").alias("mad"),
-    )
+    counts = cut_lineage(rows.groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("n")))
+    common = counts.groupBy(*keys).agg(F.sum("n").alias("rows")).where(F.col("rows") >= min_rows).select(*keys)
+    counts = counts.join(common, keys)
+    med = lower_median(counts, keys, "amount").withColumnRenamed("median", "med")
+    apart = counts.join(med, keys).withColumn("apart", F.abs(F.col("amount") - F.col("med")))
+    mad = lower_median(apart, keys, "apart").withColumnRenamed("median", "mad")
+    far = apart.join(mad, keys).where(
+        (F.col("amount") < 0) | ((F.col("mad") > 0) & (F.col("apart") > spread * F.col("mad"))))
+    # Aliases give the columns an identity of their own; those of a checkpoint share that of their source.
+    limits = far.select(*[F.col(c).alias(c) for c in (*keys, "amount", "med", "mad")])
+    return rows.join(limits, [*keys, "amount"]).select(
+        "selection_id", "tenant_id", "plan", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("amount", "med", "mad")])
 
 
 def member_period_spans(selections: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import selections as ops
 from ledgerlake.plans import selections as jobs
 from tests.conftest import assert_same_as_sql, duck
@@ -45,11 +47,11 @@ def test_member_sketch_accuracy(spark, request, which):
     assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
 
 
-def test_exact_lower_median_matches_sorting(spark):
+def test_lower_median_matches_sorting(spark):
     rows = [(g, Decimal(v)) for g, vals in [(1, range(1, 41)), (2, [5] * 30 + [1] * 11), (3, [7, 3, 9, 1])]
             for v in vals]
     df = spark.createDataFrame(rows, "g long, v decimal(18,2)")
-    got = {r.g: r.median for r in ops.exact_lower_median(df, ["g"], "v").collect()}
+    got = {r.g: r.median for r in ops.lower_median(df.groupBy("g", "v").agg(F.count("v").alias("n")), ["g"], "v").collect()}
     for g in (1, 2, 3):
         vals = sorted(v for k, v in rows if k == g)
         assert got[g] == vals[(len(vals) - 1) // 2]
