@@ -292,3 +292,35 @@ def test_exact_duplicates(spark, largest):
 def test_repeated_rows_leave_one(spark):
     row = documents(spark, ["same"])
     assert exact_duplicates(row.unionByName(row)).where("kept").count() == 1
+
+
+# Odd tables
+
+def test_empty_tables_give_no_rows(spark):
+    docs = documents(spark, ["a"]).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert score_quality(docs, labels, learn=F.lit(True)).count() == 0
+    assert identify_language(docs, learn=F.lit(True)).count() == 0
+    assert pack_documents(docs, vocabulary_path()).count() == 0
+    assert jaccard_join.jaccard_groups(docs).count() == 0
+    assert jaccard_join.drop_near_duplicates(docs).count() == 0
+    assert extract_main_text(pages).count() == 0
+
+
+def test_null_ids_repeated_rows_and_clashing_columns(spark):
+    # Columns named like ones that operators make, a null id and a repeated row.
+    names = ("n items rep token code head run tokens place slice budget whole score label statistics path host winner "
+             "epoch learned_from ratio component_id").split()
+    rows = [(1, "one two three four five six", "en", "s", "u", "<p>x</p>"), (1, "one two three four five six", "en", "s", "u", "<p>x</p>"),
+            (None, None, None, None, None, None), (2, "", "fr", None, "", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, url string, html string")
+    docs = docs.select("*", *[F.lit("?").alias(c) for c in names])
+    labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1)], "doc_id long, quality int")
+    levels = {"lang": F.col("lang"), "source": F.col("source")}
+    for got in (score_quality(docs, labels, learn=F.lit(True)), identify_language(docs, learn=F.lit(True)),
+                judge_quality(docs, labels), exact_duplicates(docs), extract_main_text(docs), jaccard_join.jaccard_groups(docs)):
+        assert len(got.collect()) == 4
+    assert pack_documents(docs, vocabulary_path()).agg(F.sum("length")).first()[0] == 2 * 7 + 2
+    assert mix_sources(docs, levels, {}, 1.0, 1, 3).where("tokens > 0").count() == 2
+    assert jaccard_join.drop_near_duplicates(docs).columns == docs.columns
