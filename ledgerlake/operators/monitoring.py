@@ -39,8 +39,8 @@ SET_BASED_STAGE_PATTERN = "billing_v3_%set%"
 # Topic of the debug rows that concern every running load.
 SHARED = "*"
 
-# Debug rows are looked up by spans of time: minutes, and three larger sizes of 64 spans each.
-SPAN, SPAN_LEVELS = 64, 4
+# Debug rows are looked up by spans of time: minutes, and two larger sizes of 128 spans each.
+SPAN, SPAN_LEVELS = 128, 3
 
 # Stage labels: first matching LIKE pattern wins, else the default label.
 STAGE_LABEL_RULES = (

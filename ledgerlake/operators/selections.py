@@ -207,13 +207,14 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
 def premium_outliers(selections: DataFrame, min_rows: int = 20, spread: int = 5) -> DataFrame:
     """Selections whose premium is negative or far from the tenant-and-plan median (median absolute deviation).
 
-    Rows are counted once by amount. Both medians and the amounts out of range come from those counts.
+    Rows are counted once by amount. Both medians and the few amounts out of range come from those counts, and only
+    selections with such an amount are read again.
     """
     keys = ["tenant_id", "plan"]
-    rows = distinct_selections(
-        selections.where((F.col("status") == 1) & F.col("amount").isNotNull() & F.col("plan_code").isNotNull())
+    rows = selections.where(
+        (F.col("status") == 1) & F.col("amount").isNotNull() & F.col("plan_code").isNotNull()
     ).select("selection_id", "tenant_id", plan_of().alias("plan"), "amount")
-    counts = cut_lineage(rows.groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("n")))
+    counts = cut_lineage(distinct_selections(rows).groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("n")))
     common = counts.groupBy(*keys).agg(F.sum("n").alias("rows")).where(F.col("rows") >= min_rows).select(*keys)
     counts = counts.join(common, keys)
     med = lower_median(counts, keys, "amount").withColumnRenamed("median", "med")
@@ -223,7 +224,7 @@ def premium_outliers(selections: DataFrame, min_rows: int = 20, spread: int = 5)
         (F.col("amount") < 0) | ((F.col("mad") > 0) & (F.col("apart") > spread * F.col("mad"))))
     # Aliases give the columns an identity of their own; those of a checkpoint share that of their source.
     limits = far.select(*[F.col(c).alias(c) for c in (*keys, "amount", "med", "mad")])
-    return rows.join(limits, [*keys, "amount"]).select(
+    return distinct_selections(rows.join(limits, [*keys, "amount"])).select(
         "selection_id", "tenant_id", "plan", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("amount", "med", "mad")])
 
 

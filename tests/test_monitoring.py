@@ -141,7 +141,7 @@ def test_idle_minutes_of_two_silent_loads(spark):
 def test_stage_timeline_equals_a_plain_scan_over_long_and_short_attempts(spark):
     # Made-up log: shared and tenant rows seconds to years before the clock, ids out of time order.
     as_of = dt.datetime(2026, 3, 3, 12, 0)
-    ages = [0, 30, 59, 60, 61, 3_839, 3_840, 4_000, 90_000, 245_759, 245_761, 3_000_000, 15_800_000, 90_000_000]
+    ages = [0, 30, 59, 60, 61, 7_679, 7_680, 8_000, 90_000, 983_039, 983_041, 3_000_000, 15_800_000, 90_000_000]
     debug = [((k * 37) % 101, as_of - dt.timedelta(seconds=age + late), stage, f"tenant_id={k % 3}")
              for k, (age, late, stage) in enumerate(
                  (a, b, s) for a in ages for b, s in ((0, "billing_fetch_start"), (7, "billing_fetch_pre_sync"), (20, "billing_x")))]
