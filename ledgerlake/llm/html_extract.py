@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, Window
@@ -13,17 +14,26 @@ from pyspark.sql import types as T
 from ledgerlake.llm.batches import map_batches, with_doc
 from ledgerlake.session import cut_lineage
 
-# Elements whose content is never main text.
-SKIPPED = frozenset("""nav header footer aside form script style noscript template iframe object svg canvas button select
-    textarea input menu dialog head title audio video map math""".split())
+# Elements whose content is never shown as text, and those that hold page furniture.
+UNREAD = frozenset("""script style noscript template iframe object svg canvas button select textarea input head title audio
+    video map math""".split())
+SKIPPED = UNREAD | frozenset("nav header footer aside form menu dialog".split())
 
-# Words in class, id or role that mark page furniture, adverts, notices and reader comments.
+# Words that mark page furniture, adverts, notices and reader comments when a class, id or role consists of them.
 FURNITURE = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar
     side nav navbar navigation menu menubar breadcrumb breadcrumbs header masthead footer foot cookie cookies consent
     notice notices gdpr popup modal overlay newsletter subscribe subscription signup login share sharing social related
     recommended recommendations comment comments commentlist disqus replies respond widget widgets toolbar pagination pager
     complementary contentinfo search hidden""".split())
 
+# Words that say nothing of the content and may stand beside a furniture word, as in "site-footer" or "ad-slot".
+NEUTRAL = frozenset("""area bar block bottom box button buttons container global inner items left links list outer
+    panel posts right section site slot top unit wrap wrapper""".split())
+
+# Furniture that may be longer than the text it stands beside, so that its length proves nothing.
+ASIDES = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored cookie cookies consent gdpr comment
+    comments commentlist disqus replies respond nav header footer aside menu dialog""".split())
+
 # Elements that start and end a block of text.
 BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul caption""".split())
@@ -34,16 +44,41 @@ CONTAINERS = frozenset("article body div main section td".split())
 _CLOSED_BY_BLOCK = frozenset(("p",))
 _CLOSES_ITSELF = {"li": ("ul", "ol"), "td": ("tr", "table"), "th": ("tr", "table"), "tr": ("table",), "dd": ("dl",),
                   "dt": ("dl",)}
-_WORDS = re.compile(r"[A-Za-z]+")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_WORDS = re.compile(r"[a-z]{2,}")
 _SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "path", "skipped", "above", "chars", "paragraph_chars", "link_chars")
+    __slots__ = ("tag", "path", "skipped", "above", "link_chars", "furniture", "in_body")
 
-    def __init__(self, tag: str, path: str, skipped: bool, above: Element | None):
+    def __init__(self, tag: str, path: str, skipped: bool, above: Element | None, furniture: Furniture | None = None):
         self.tag, self.path, self.skipped, self.above = tag, path, skipped, above
-        self.chars = self.paragraph_chars = self.link_chars = 0
+        self.link_chars = 0
+        self.furniture = furniture
+        self.in_body = tag in ("article", "main") or above is not None and above.in_body
+
+
+class Furniture:
+    """An element marked as furniture, and what speaks against the mark."""
+
+    __slots__ = ("above", "aside", "chars", "holds")
+
+    def __init__(self, above: Furniture | None, aside: bool):
+        self.above, self.aside = above, aside
+        self.chars = 0
+        self.holds: set[str] = set()
+
+
+@lru_cache(maxsize=10_000)
+def furniture_words(marks: str) -> frozenset[str]:
+    """The furniture words of those names in ``marks`` that hold no word of another kind."""
+    found: set[str] = set()
+    for name in marks.lower().split():
+        words = set(_WORDS.findall(name)) - NEUTRAL
+        if words <= FURNITURE:
+            found |= words
+    return frozenset(found)
 
 
 def step_name(tag: str, classes: str) -> str:
@@ -58,13 +93,13 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.here = Element("", "", False, None)
-        self.elements: list[Element] = []
         self.blocks: list[tuple[Element, str]] = []
         self.pending: list[str] = []
         self.links = 0
         self.feed(html)
         self.close()
         self._end_block()
+        self._drop_furniture()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -76,18 +111,32 @@ class Page(HTMLParser):
             return
         found = dict(attrs) if attrs else {}
         names = found.get("class") or ""
-        skipped = self.here.skipped or tag in SKIPPED or "hidden" in found
-        if not skipped and found and tag not in ("body", "html", "article", "main"):
-            marks = f"{names} {found.get('id') or ''} {found.get('role') or ''}".lower()
-            skipped = not FURNITURE.isdisjoint(_WORDS.findall(marks))
-        if skipped and not self.here.skipped:
+        skipped = self.here.skipped or tag in UNREAD or "hidden" in found
+        furniture = self.here.furniture
+        if not skipped:
+            words = self._marks(tag, names, found)
+            if words:
+                furniture = Furniture(furniture, not words.isdisjoint(ASIDES))
+            elif tag in ("article", "main"):
+                x = furniture
+                while x is not None:
+                    x.holds.add(tag)
+                    x = x.above
+        if skipped and not self.here.skipped or furniture is not self.here.furniture:
             self._end_block()
         path = f"{self.here.path}/{step_name(tag, names)}" if tag in BLOCKS else self.here.path
-        self.here = Element(tag, path, skipped, self.here)
-        if tag in CONTAINERS and not skipped:
-            self.elements.append(self.here)
+        self.here = Element(tag, path, skipped, self.here, furniture)
         self.links += tag == "a"
 
+    @staticmethod
+    def _marks(tag: str, names: str, found: dict[str, str | None]) -> frozenset[str]:
+        """What marks an element as furniture. Headings and paragraphs often have ids made from their words."""
+        if tag in SKIPPED:
+            return frozenset((tag,))
+        if not found or tag in ("body", "html", "article", "main") or tag in _HEADINGS:
+            return frozenset()
+        return furniture_words(f"{names} {'' if tag == 'p' else found.get('id') or ''} {found.get('role') or ''}")
+
     def _close_open(self, tag: str) -> None:
         """End the paragraph, list item or cell that the start of ``tag`` implies is over."""
         ends = _CLOSES_ITSELF.get(tag, ())
@@ -112,7 +161,7 @@ class Page(HTMLParser):
             x = x.above
         if x is None or x.above is None:
             return
-        if tag in BLOCKS or x.skipped:
+        if tag in BLOCKS or x.skipped or x.furniture is not x.above.furniture:
             self._end_block()
         self._leave(x)
 
@@ -129,6 +178,31 @@ class Page(HTMLParser):
             if text:
                 self.blocks.append((self.here, text))
 
+    def _drop_furniture(self) -> None:
+        """Leave out the blocks in furniture, but believe no mark on an element that holds the page's main text.
+
+        That is one around the main element or, on a page without article or main text elsewhere, one
+        around an article or more than half of the text; ``ASIDES`` must hold both.
+        """
+        has_body, total = False, 0
+        for element, text in self.blocks:
+            total += len(text)
+            has_body |= element.furniture is None and element.in_body
+            x = element.furniture
+            while x is not None:
+                x.chars += len(text)
+                x = x.above
+
+        def dropped(x: Furniture | None) -> bool:
+            while x is not None:
+                signs = ("article" in x.holds) + (2 * x.chars > total)
+                if "main" not in x.holds and (has_body or signs < (2 if x.aside else 1)):
+                    return True
+                x = x.above
+            return False
+
+        self.blocks = [(element, text) for element, text in self.blocks if not dropped(element.furniture)]
+
     def score_containers(self) -> dict[str, float]:
         """Text score of each container path: what its own blocks hold, and half of what its children pass up."""
         scores: dict[str, float] = {}

@@ -150,6 +150,19 @@ def test_main_text_without_furniture(spark):
     assert got[7] == got[8] == "" and got[9] == "just text"
 
 
+def test_furniture_words_in_wrappers_and_headings_keep_the_text(spark):
+    # Invented pages, each on its own host.
+    pages = {
+        "<div class='content-sidebar-wrap'><main><article><h2 id=related-work>Related work</h2><p id=search>Text</p></article>"
+        "<div class='sidebar'>Side</div></main></div>": "Related work\nText",
+        "<div class=sidebar><article><p>Text</article></div><div class=site-footer>Foot</div>": "Text",
+        "<form><div class=search><p>All the <b>text</b> of it</div></form><div class='ad-slot'>Buy</div>": "All the text of it",
+        "<article><p>Text<div class=ad>Buy a lot more than the text</div></article>": "Text"}
+    df = spark.createDataFrame([(f"http://h{k}.example/", f"<body>{html}</body>") for k, html in enumerate(pages)],
+                               "url string, html string")
+    assert [r.text for r in extract_main_text(df).orderBy("doc.url").collect()] == list(pages.values())
+
+
 # Language
 
 def test_language_of_held_out_texts(spark):
