@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,10 +50,15 @@ class Piece:
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of ``base64(token) rank`` lines."""
+    """A byte-level BPE from a file of ``base64(token) rank`` lines.
+
+    Its added tokens, such as an end-of-text mark, come from the JSON file of the same name beside it.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def fill_sequences(pieces: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
@@ -116,7 +123,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(),
                    with_ids: bool = True) -> DataFrame:
     """Tokenise texts and pack them into sequences with no padding to speak of.
 
-    A document is its token ids followed by ``end_id``. Stretches as long as a
+    A document is its token ids followed by ``end_id``; an added token of the vocabulary that
+    stands in a text gets its own id. Stretches as long as a
     whole sequence go out at once; remainders wait in the task, at most
     ``WAITING_PIECES`` of them, and fill sequences under the limits on tokens,
     segments and loss-bearing tokens. Sequences that stay short are cut at
@@ -163,7 +171,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(),
         for batch in batches:
             ready: list[list[Piece]] = []
             for doc_id, text, loss in zip(batch["id"], batch["text"], batch["loss"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 at = 0
                 while loss and whole == limits.tokens and len(ids) - at >= whole or not loss and len(ids) - at >= limits.tokens:
                     size = limits.tokens

@@ -186,7 +186,6 @@ def test_packing_is_a_partition_of_all_tokens(spark, limits):
     pieces = pack_documents(docs, vocabulary_path(), limits, loss_col="learn").collect()
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for k, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == k), key=lambda p: p.start)
         ids = [i for p in own for i in p.ids]
@@ -205,10 +204,9 @@ def test_packing_is_a_partition_of_all_tokens(spark, limits):
 def test_both_vocabulary_files_agree():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encoding = load_encoding(vocabulary_path())
-    for text in ("", "a  b\r\n\tc", "don't 12½ ٣ \u00a0\u2003x", "日本語 😀‍👩", "\x00\x85 ", "İß ŒÆ"):
-        assert encoding.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in ("", "a  b\r\n\tc", "don't 12½ ٣ \u00a0\u2003x", "日本語 😀‍👩", "\x00\x85 ", "İß ŒÆ", "x <|endoftext|>y", "<|endoftext|><|endoftext|> "):
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 # Near duplicates
