@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,9 @@ ALPHA, BETA, L1, L2, PASSES = 0.5, 1.0, 0.2, 0.05, 3
 # Most labelled rows, lowest hashes first, that fit the model, and the groups they are learned in side by side.
 FIT_ROWS, GROUPS = 24_000, 16
 
+# Rows of a language that each group should see; a rare language's rows are learned by several groups.
+GROUP_ROWS = 24
+
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 RUNS = regex.compile(r"[^\p{L}]+")
@@ -77,14 +80,27 @@ def best_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def language_quota(counts: Iterable[int], total: int) -> int:
+    """Rows per language that make up ``total`` at most, when languages with fewer rows give all they have."""
+    left, quota = total, total
+    ordered = sorted(counts)
+    for k, n in enumerate(ordered):
+        quota = left // (len(ordered) - k)
+        if n > quota:
+            return max(1, quota)
+        left -= n
+    return total
+
+
 def identify_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
                       lang_col: str = "lang") -> DataFrame:
     """The likeliest language of every whole text.
 
     Document frequencies of hashed letter n-grams are counted over all rows
     for which ``learn`` (an expression over ``id_col``) holds. At most ``FIT_ROWS`` of them that
-    name a language fit the model: groups of rows are learned side by side,
-    their weights averaged, and one row in eight is kept back to find the temperature of the probabilities.
+    name a language fit the model, as many of each language as of the others or all that a rarer one has:
+    groups of rows are learned side by side, their weights averaged, and one row in eight is kept back
+    to find the temperature of the probabilities.
     ``id_col`` and ``lang_col`` never enter a prediction.
 
     Returns ``id_col``, ``learned_from``, ``lang_pred`` and ``score`` (its probability). Texts that
@@ -109,24 +125,30 @@ def identify_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", te
         seen[bucket] = n  # bucket -1, the number of rows, lands at the end
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
-    named = learnable.where(F.col(f"`{lang_col}`").isNotNull())
-    langs = sorted(r[0] for r in named.select(F.col(f"`{lang_col}`").cast("string")).distinct().collect())
-    named_rows = named.count()
+    lang = F.col(f"`{lang_col}`").cast("string")
+    named = learnable.where(lang.isNotNull())
+    rows_of = dict(sorted(named.groupBy(lang.alias("lang")).count().collect()))
+    langs = list(rows_of)
+    quota = language_quota(rows_of.values(), FIT_ROWS)
     place = F.pmod(F.xxhash64(key, F.lit(3)), F.lit(1 << 30)).cast("double") / float(1 << 30)
-    # Rows below this place are chosen; a tenth less than asked for, so that chance keeps the bound.
-    chosen = named.where(place < min(1.0, 0.9 * FIT_ROWS / max(1, named_rows)) if named_rows > 0.9 * FIT_ROWS else F.lit(True))
-    index = {lang: k for k, lang in enumerate(langs)}
+    # Rows below their language's place are chosen; a tenth less than its quota, so that chance keeps the bound.
+    below = {name: 0.9 * quota / n if n > quota else 1.0 for name, n in rows_of.items()}
+    chosen = named.where(place < F.create_map(*[F.lit(v) for pair in below.items() for v in pair])[lang]) if langs else named
+    index = {name: k for k, name in enumerate(langs)}
+    # Languages too rare to spare a row for the temperature, and how many groups learn each row.
+    rare = [k for k, n in enumerate(rows_of.values()) if n < GROUP_ROWS]
+    copies = [min(GROUPS, -(-GROUP_ROWS * GROUPS // min(n, quota))) for n in rows_of.values()]
 
     def featurise():
         def step(batch: dict) -> dict:
             found = [text_features(t or "") for t in batch["text"]]
             return {"at": [f[0] for f in found], "x": [weighted(*f, idf) for f in found],
-                    "label": [index[lang] for lang in batch["lang"]]}
+                    "label": [index[name] for name in batch["lang"]]}
         return step
 
     fit = cut_lineage(map_batches(
         chosen.select(F.pmod(F.xxhash64(key, F.lit(5)), F.lit(8 * GROUPS)).cast("int").alias("deal"), text.alias("text"),
-                      F.col(f"`{lang_col}`").cast("string").alias("lang")), featurise, T.StructType([
+                      lang.alias("lang")), featurise, T.StructType([
             T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("x", T.ArrayType(T.DoubleType())),
             T.StructField("label", T.IntegerType())]), keep=("deal",)))
 
@@ -142,17 +164,20 @@ def identify_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", te
         return pd.DataFrame({"bucket": bucket.astype(np.int32), "lang": lang.astype(np.int32), "w": w[bucket, lang]})
 
     weights = np.zeros((FEATURES, max(1, len(langs))))
-    teaching = fit.where(F.col("deal") >= GROUPS).withColumn("group", F.col("deal") % GROUPS)
+    held_back = (F.col("deal") < GROUPS) & ~F.col("label").isin(rare)
+    shifts = F.sequence(F.lit(0), F.array(*[F.lit(c) for c in copies or [1]])[F.col("label")] - 1)
+    teaching = fit.where(~held_back).withColumn("shift", F.explode(shifts)).withColumn(
+        "group", (F.col("deal") + F.col("shift")) % GROUPS).drop("shift")
     groups = max(1, teaching.select("group").distinct().count())
-    for bucket, lang, w in teaching.groupBy("group").applyInPandas(
+    for bucket, label, w in teaching.groupBy("group").applyInPandas(
             learn_group, "bucket int, lang int, w double").groupBy("bucket", "lang").agg(F.sum("w")).collect():
-        weights[bucket, lang] = w / groups
+        weights[bucket, label] = w / groups
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             yield {"label": batch["label"], "scores": [np.asarray(x) @ weights[at] for at, x in zip(batch["at"], batch["x"])]}
 
-    held = summarise_partitions(fit.where(F.col("deal") < GROUPS).select("at", "x", "label"), score, T.StructType([
+    held = summarise_partitions(fit.where(held_back).select("at", "x", "label"), score, T.StructType([
         T.StructField("label", T.IntegerType()), T.StructField("scores", T.ArrayType(T.DoubleType()))])).collect()
     heat = best_temperature(np.array([r[1] for r in held]), np.array([r[0] for r in held])) if held else 1.0
     shared = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), idf))

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import chat, jaccard_join
+from ledgerlake.llm import chat, jaccard_join, language_id
 from ledgerlake.llm.chat_template import TemplateError, compile_template
 from ledgerlake.llm.exact_dedup import exact_duplicates
 from ledgerlake.llm.html_extract import extract_main_text
@@ -177,6 +177,24 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, learn=F.lit(False)).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "FIT_ROWS", 600)
+    rng = np.random.default_rng(4)
+    words = {"aa": "kato miru sena toku rami".split(), "bb": "schlo brunz ptark gwelf strom".split(),
+             "cc": "quixe voujy waxou yqua jouxi".split()}
+    langs = ["aa", "bb"] * 1500 + ["cc"] * 40
+    docs = spark.createDataFrame([(k, " ".join(rng.choice(words[lang], 20)), lang) for k, lang in enumerate(langs)],
+                                 "doc_id long, text string, lang string")
+    got = identify_language(docs, learn=F.col("doc_id") % 4 != 2).where("not learned_from").collect()
+    assert all(r.lang_pred == langs[r.doc_id] for r in got if r.doc_id >= 3000)
+    assert np.mean([r.lang_pred == langs[r.doc_id] for r in got]) > 0.97
+
+
+def test_language_quota_keeps_the_bound():
+    assert language_id.language_quota([1000, 1000, 40], 600) == 280
+    assert language_id.language_quota([10, 20], 600) == 600 and language_id.language_quota([], 600) == 600
+
+
 # Packing
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=3, loss_tokens=40)])
