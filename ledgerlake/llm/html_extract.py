@@ -1,8 +1,9 @@
-"""Main text of web pages by consensus: the pages of a host vote for the container that holds their text."""
+"""Main text of web pages by consensus: the pages of a host vote for the containers that hold their text."""
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -44,6 +45,9 @@ CONTAINERS = frozenset("article body div main section td".split())
 _CLOSED_BY_BLOCK = frozenset(("p",))
 _CLOSES_ITSELF = {"li": ("ul", "ol"), "td": ("tr", "table"), "th": ("tr", "table"), "tr": ("table",), "dd": ("dl",),
                   "dt": ("dl",)}
+# Most container paths of a host, the commonest first, that its pages decide together; each page decides on others alone.
+SHARED_PATHS = 50
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile(r"[a-z]{2,}")
 _SPACE = re.compile(r"\s+")
@@ -203,27 +207,42 @@ class Page(HTMLParser):
 
         self.blocks = [(element, text) for element, text in self.blocks if not dropped(element.furniture)]
 
-    def score_containers(self) -> dict[str, float]:
-        """Text score of each container path: what its own blocks hold, and half of what its children pass up."""
+    def containers(self) -> tuple[list[str], set[str]]:
+        """The container path of every block, and the paths that hold main text as far as this page shows.
+
+        A container scores what its own blocks hold, less links, and half of what its children pass up. Main
+        text is what lies in articles or the main element when the best container does. Otherwise it is all below the
+        best container and all other containers that are not mostly links. Articles are taken whole.
+        """
         scores: dict[str, float] = {}
+        worths: dict[str, int] = {}
+        places: list[str] = []
         for element, text in self.blocks:
-            share, x = 1.0, element
+            share, x, nearest, article = 1.0, element, None, None
             worth = len(text) - min(len(text), 2 * element.link_chars)
             element.link_chars = 0
-            while x is not None and share > 0.1:
+            while x is not None:
                 if x.tag in CONTAINERS:
-                    scores[x.path] = scores.get(x.path, 0.0) + worth * share
-                    share /= 2
+                    if share > 0.1:
+                        scores[x.path] = scores.get(x.path, 0.0) + worth * share
+                        share /= 2
+                    nearest = nearest or x.path
+                    article = x.path if x.tag == "article" else article
                 x = x.above
-        return scores
-
-    def text_under(self, paths: Sequence[str]) -> str | None:
-        """The blocks inside the first of ``paths`` that holds any; None when none does."""
-        for path in paths:
-            found = [text for element, text in self.blocks if (element.path + "/").startswith(path + "/")]
-            if found:
-                return "\n".join(found)
-        return None
+            places.append(article or nearest or "")
+            worths[places[-1]] = worths.get(places[-1], 0) + worth
+        best = best_path(scores)
+        if best is None:
+            return places, set(places)
+        kind = last_tag(best)
+        below = {p for p in worths if (p + "/").startswith(best + "/")}
+        if kind == "main":
+            return places, below
+        return places, below | {p for p, worth in worths.items() if worth > 0 and (kind != "article" or last_tag(p) == kind)}
+
+
+def last_tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def best_path(scores: dict[str, float]) -> str | None:
@@ -242,11 +261,12 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                       carry: Sequence[str] | None = None) -> DataFrame:
     """The main text of every page.
 
-    First every page scores its containers by the text in them, less links and
+    First every page names the containers that hold its text, less links and
     furniture (menus, headers, footers, sidebars, notices, adverts, forms,
-    comments), and votes for the best one's path of tags and classes. The path with most votes
-    wins its host, and pages are then read again with the winning path. A page without such a container
-    is read with its own best one.
+    comments), by their paths of tags and classes. A path wins its host when most pages that have it name it,
+    and is furniture when three pages or more, not all copies of one page, have it with the same text. Pages are then read again: their text is
+    what lies in winning containers and in those that the page itself names, without the host's furniture. Where that
+    leaves less than half of what the page names, the page's own containers hold.
 
     Returns ``doc`` (columns in ``carry``) and ``text``: blocks in page order joined by line feeds,
     white space inside a block reduced to single spaces, character references decoded. Null or empty html gives
@@ -256,26 +276,44 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                       F.lit(""))
 
     def vote():
-        return lambda batch: {"path": [best_path(Page(h).score_containers()) if h else None for h in batch["html"]]}
-
-    votes = map_batches(pages.select(host.alias("host"), F.col(f"`{html_col}`").alias("html")), vote,
-                        T.StructType([T.StructField("path", T.StringType())]), keep=("host",))
-    counted = votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
-    order = Window.partitionBy("host").orderBy(F.desc("votes"), F.length("path"), "path")
-    winners = cut_lineage(counted.withColumn("place", F.row_number().over(order)).where("place = 1").select(
-        "host", F.col("path").alias("winner")))
+        def votes_of(html: str | None) -> list[dict]:
+            if not html:
+                return []
+            page = Page(html)
+            places, named = page.containers()
+            sums: dict[str, int] = {}
+            whole = 0
+            for path, (_, text) in zip(places, page.blocks):
+                data = text.encode("utf-8", "surrogatepass")
+                sums[path], whole = zlib.crc32(data, sums.get(path, 0)), zlib.crc32(data, whole)
+            return [{"path": path, "named": path in named, "sum": value, "whole": whole} for path, value in sums.items()]
+        return lambda batch: {"vote": [votes_of(h) for h in batch["html"]]}
+
+    votes = map_batches(pages.select(host.alias("host"), F.col(f"`{html_col}`").alias("html")), vote, T.StructType([
+        T.StructField("vote", T.ArrayType(T.StructType([
+            T.StructField("path", T.StringType()), T.StructField("named", T.BooleanType()),
+            T.StructField("sum", T.LongType()), T.StructField("whole", T.LongType())])))]), keep=("host",))
+    counted = votes.select("host", F.inline("vote")).groupBy("host", "path").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if("named").alias("votes"),
+        ((F.min("sum") == F.max("sum")) & (F.min("whole") < F.max("whole"))).alias("same")).where("pages > 1")
+    order = Window.partitionBy("host").orderBy(F.desc("pages"), F.length("path"), "path")
+    repeated = F.col("same") & (F.col("pages") >= 3)
+    winners = cut_lineage(counted.withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= SHARED_PATHS).groupBy("host").agg(
+        F.collect_list(F.when(~repeated & (2 * F.col("votes") > F.col("pages")), F.col("path"))).alias("winners"),
+        F.collect_list(F.when(repeated, F.col("path"))).alias("furniture")))
 
     def read():
-        def main_text(html: str | None, winner: str | None) -> str:
+        def main_text(html: str | None, winners: list[str] | None, furniture: list[str] | None) -> str:
             if not html:
                 return ""
             page = Page(html)
-            text = page.text_under([winner]) if winner else None
-            if text is None:
-                own = best_path(page.score_containers())
-                text = page.text_under([own]) if own else "\n".join(t for _, t in page.blocks)
-            return text or ""
-        return lambda batch: {"text": [main_text(h, w) for h, w in zip(batch["html"], batch["winner"])]}
+            places, named = page.containers()
+            chosen = named.union(winners or ()).difference(furniture or ())
+            own = [text for path, (_, text) in zip(places, page.blocks) if path in named]
+            shared = [text for path, (_, text) in zip(places, page.blocks) if path in chosen]
+            return "\n".join(shared if 2 * sum(map(len, shared)) >= sum(map(len, own)) else own)
+        return lambda batch: {"text": [main_text(*row) for row in zip(batch["html"], batch["winners"], batch["furniture"])]}
 
     rows = with_doc(pages, carry or pages.columns, host=host, html=F.col(f"`{html_col}`"))
     return map_batches(rows.join(winners, "host", "left").drop("host"), read,

@@ -163,6 +163,17 @@ def test_furniture_words_in_wrappers_and_headings_keep_the_text(spark):
     assert [r.text for r in extract_main_text(df).orderBy("doc.url").collect()] == list(pages.values())
 
 
+def test_text_spread_over_several_containers(spark):
+    # Invented pages of one host; the last one has the others' container only as a teaser.
+    page = "<body><div class=lead>Lead {0}</div><div class=text><p>{1}</div><div class=legal>All rights reserved</div></body>"
+    pages = [page.format(k, f"Long text {k} " * 20) for k in range(5)]
+    pages.append("<body><div class=text>Short</div><div class=story><p>" + "Story " * 50 + "</div></body>")
+    df = spark.createDataFrame([(k, "http://a.example/", html) for k, html in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.doc.page_id: r.text for r in extract_main_text(df).collect()}
+    assert got[3] == "Lead 3\n" + ("Long text 3 " * 20).strip()
+    assert got[5] == "Short\n" + ("Story " * 50).strip()
+
+
 # Language
 
 def test_language_of_held_out_texts(spark):
