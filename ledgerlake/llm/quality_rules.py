@@ -21,9 +21,6 @@ NGRAM, HASH_BITS = 4, 16
 # Least mean log-likelihood ratio per n-gram of a document that is kept.
 LEAST_RATIO = -0.25
 
-# Most trusted rows, lowest hashes first, that teach the trusted distribution.
-TRUSTED_ROWS = 100_000
-
 VERDICT = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("word_chars", T.LongType()),
     T.StructField("n_symbols", T.LongType()), T.StructField("n_dup_lines", T.LongType()),
@@ -62,19 +59,15 @@ def text_buckets(text: str) -> np.ndarray:
 def ratio_table(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Log-likelihood ratio of each n-gram bucket: trusted multinomial over that of all documents.
 
-    Every text counts towards the raw multinomial. The trusted one learns
-    from at most ``TRUSTED_ROWS`` trusted ids, whose list is the only thing
-    sent to the tasks. Both are smoothed by half an n-gram per bucket.
+    Every text counts towards the raw multinomial, and every text with a trusted id
+    towards the trusted one. Both are smoothed by half an n-gram per bucket.
     """
-    chosen = trusted.select(F.col(f"`{id_col}`").alias("id")).where("id IS NOT NULL").distinct().orderBy(
-        F.xxhash64("id"), "id").limit(TRUSTED_ROWS)
-    ids = np.sort(np.array([r[0] for r in chosen.collect()], dtype=np.int64))
+    known = trusted.select(F.col(f"`{id_col}`").cast("long").alias("id")).where("id IS NOT NULL").distinct()
 
     def count(batches: Iterator[dict]) -> Iterator[dict]:
         raw, good = np.zeros(1 << HASH_BITS, dtype=np.int64), np.zeros(1 << HASH_BITS, dtype=np.int64)
         for batch in batches:
-            known = np.isin(np.array([-1 if i is None else i for i in batch["id"]], dtype=np.int64), ids)
-            for text, is_known in zip(batch["text"], known):
+            for text, is_known in zip(batch["text"], batch["known"]):
                 found = np.bincount(text_buckets(text or ""), minlength=1 << HASH_BITS)
                 raw += found
                 if is_known:
@@ -83,13 +76,14 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str)
         yield {"bucket": seen.astype(np.int32), "raw": raw[seen], "trusted": good[seen]}
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    sums = summarise_partitions(rows, count, _COUNTS).groupBy("bucket").agg(
+    flagged = rows.join(known.withColumn("known", F.lit(True)), "id", "left").select("text", "known")
+    sums = summarise_partitions(flagged, count, _COUNTS).groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).collect()
     raw, good = np.full(1 << HASH_BITS, 0.5), np.full(1 << HASH_BITS, 0.5)
     for bucket, in_all, in_trusted in sums:
         raw[bucket] += in_all
         good[bucket] += in_trusted
-    if not len(ids):
+    if not any(in_trusted for _, _, in_trusted in sums):
         return np.zeros(1 << HASH_BITS)
     return np.log(good / good.sum()) - np.log(raw / raw.sum())
 

@@ -22,7 +22,7 @@ from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.packing import Limits, load_encoding, pack_documents
 from ledgerlake.llm.prefix_tree import linked
 from ledgerlake.llm.quality_model import rising_steps, score_quality
-from ledgerlake.llm.quality_rules import judge_quality, text_counts
+from ledgerlake.llm.quality_rules import judge_quality, ratio_table, text_counts
 from ledgerlake.llm.queries import vocabulary_path
 from ledgerlake.llm.revisits import canonical_url, resolve_revisits
 
@@ -135,6 +135,12 @@ def test_quality_rules_keep_trusted_like_text(spark):
     assert judge_quality(docs.limit(0), trusted).count() == 0
 
 
+def test_every_trusted_text_counts(spark):
+    docs = documents(spark, [f"{k} text number {k * k}" for k in range(40)])
+    some, many = (spark.range(n).toDF("doc_id") for n in (40, 200_000))
+    assert np.array_equal(ratio_table(docs, some, "doc_id", "text"), ratio_table(docs, many, "doc_id", "text"))
+
+
 # Pages
 
 def test_main_text_without_furniture(spark):
