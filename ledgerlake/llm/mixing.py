@@ -29,9 +29,9 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str], total: float | Column
     """
     usable = F.when(F.greatest(*[F.when(F.col(f"{lv}_weight") > 0, 0).otherwise(1) for lv in levels], F.lit(0)) == 0,
                     F.col("tokens") * F.lit(max_epochs)).otherwise(F.lit(0)).cast("double")
-    nodes = supply.withColumn("room", usable).withColumn("budget", F.least(
-        F.lit(total).cast("double") if not isinstance(total, Column) else total.cast("double"),
-        F.sum("room").over(Window.partitionBy(F.lit(0)))))
+    nodes = supply.withColumn("room", usable)
+    nodes = nodes.crossJoin(F.broadcast(nodes.agg(F.sum("room").alias("all_room")))).withColumn("budget", F.least(
+        F.lit(total).cast("double") if not isinstance(total, Column) else total.cast("double"), "all_room")).drop("all_room")
     for depth, level in enumerate(levels):
         above = list(levels[:depth])
         children = nodes.groupBy(*above, level).agg(

@@ -18,7 +18,7 @@ from ledgerlake.llm.chat_template import TemplateError, compile_template
 from ledgerlake.llm.exact_dedup import exact_duplicates
 from ledgerlake.llm.html_extract import extract_main_text
 from ledgerlake.llm.language_id import identify_language
-from ledgerlake.llm.mixing import mix_sources
+from ledgerlake.llm.mixing import leaf_budgets, mix_sources
 from ledgerlake.llm.packing import Limits, load_encoding, pack_documents
 from ledgerlake.llm.prefix_tree import linked
 from ledgerlake.llm.quality_model import rising_steps, score_quality
@@ -94,6 +94,14 @@ def test_mix_meets_budgets_and_shares_shortage_among_siblings(spark):
 
 # Quality
 
+def test_room_of_all_leaves_is_summed_without_a_window(spark):
+    supply = spark.createDataFrame([("a", "x", 10, 1.0, 1.0), ("b", "y", 30, 1.0, 1.0)],
+                                   "top string, leaf string, tokens long, top_weight double, leaf_weight double")
+    budgets = leaf_budgets(supply, ["top", "leaf"], 100, 2)
+    assert {r.leaf: r.budget for r in budgets.collect()} == {"x": 20, "y": 60}
+    assert not re.search(r"sum\(room#\d+\) windowspec", budgets._jdf.queryExecution().toString())
+
+
 def test_rising_steps_pool_neighbours():
     assert list(rising_steps(np.array([0.0, 3.0, 1.0, 4.0]), np.ones(4))) == [0.0, 2.0, 2.0, 4.0]
 
