@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.exact_dedup import exact_duplicates
+from ledgerlake.llm.filter_audit import audit_filters
 from ledgerlake.llm.html_extract import extract_main_text
 from ledgerlake.llm.jaccard_join import jaccard_groups
 from ledgerlake.llm.language_id import identify_language
@@ -15,6 +16,8 @@ from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality_model import score_quality
 from ledgerlake.llm.quality_rules import judge_quality
+from ledgerlake.llm.ranked_search import rank_documents
+from ledgerlake.llm.substring_dedup import drop_repeated_passages
 from ledgerlake.sources.tables import read_table
 
 # Relative weights of the mix; branches that are not listed weigh 1.
@@ -86,3 +89,19 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical text; the newest (largest id) stays."""
     found = exact_duplicates(read_table(spark, data_dir, "documents"), carry=["doc_id"], keep_largest=True)
     return found.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that also stand earlier in the corpus."""
+    found = drop_repeated_passages(read_table(spark, data_dir, "documents"), width=20)
+    return found.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, to see which items the corpus gives away."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common text filters remove per source, in every order of applying them."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

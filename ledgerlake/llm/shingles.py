@@ -21,16 +21,16 @@ _reach = 1 << 16
 _up, _down = _powers(_BASE, _reach), _powers(pow(_BASE, -1, 1 << 64), _reach)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each run of characters other than ASCII white space, A-Z taken as a-z."""
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of bytes other than ASCII white space starts and ends, and a 64-bit hash of it."""
     global _reach, _up, _down
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
+    data = np.frombuffer(text, dtype=np.uint8)
     if len(data) >= _reach:
         _reach = 2 * len(data)
         _up, _down = _powers(_BASE, _reach), _powers(pow(_BASE, -1, 1 << 64), _reach)
@@ -38,7 +38,21 @@ def word_hashes(text: str) -> np.ndarray:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE[data] * _up[:len(data)], dtype=np.uint64)])
-    return _mix((sums[ends] - sums[starts]) * _down[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * _down[starts])
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z taken as a-z."""
+    return hashed_words(text.encode("utf-8", "surrogatepass").lower())[2]
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` hashed words."""
+    count = max(0, len(words) - width + 1)
+    total = np.full(count, width, dtype=np.uint64)
+    for k in range(width):
+        total = (total ^ (total >> np.uint64(32))) * _WORD_MIX[k % 8] + words[k:k + count]
+    return mix(total)
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
@@ -51,4 +65,4 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     for k in range(min(width, len(words))):
         total += words[k:k + count] * _WORD_MIX[k % 8] + np.uint64(k)
         total ^= total >> np.uint64(32)
-    return np.unique(_mix(total) >> np.uint64(1))
+    return np.unique(mix(total) >> np.uint64(1))
