@@ -97,7 +97,7 @@ def shared_passages(candidates: DataFrame, width: int) -> DataFrame:
                     yield flush()
         yield flush()
 
-    return summarise_partitions(candidates.select("text", "id", "row", "shared", "hot"), run, PASSAGE)
+    return summarise_partitions(candidates, run, PASSAGE)
 
 
 def first_windows(bodies: list[bytes], ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, width: int) -> dict:
@@ -180,7 +180,7 @@ def cut_repeats(texts: DataFrame, width: int) -> DataFrame:
     def step(batch: dict) -> dict:
         return dict(zip(KEPT.names, zip(*map(kept, batch["text"], batch["shared"], batch["firsts"]))))
 
-    return map_batches(texts.select("doc", "text", "shared", "firsts"), lambda: step, KEPT)
+    return map_batches(texts, lambda: step, KEPT)
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text",
@@ -208,4 +208,5 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_
         F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("times") > HOT_ANCHOR, F.col("anchor"))).alias("hot"))
     passages = shared_passages(texts.join(shared, "row"), width)
     firsts = index_shards(passages, width).groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
-    return cut_repeats(texts.join(shared.select("row", "shared"), "row", "left").join(firsts, "row", "left"), width)
+    # Both joins read all columns of both sides, so that Spark shuffles texts and anchors once for the two.
+    return cut_repeats(texts.join(shared, "row", "left").join(firsts, "row", "left"), width)
