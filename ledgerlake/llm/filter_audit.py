@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.batches import map_batches
+from ledgerlake.llm.sketch import cell_count, cell_of, in_sketch, pack_cells
 from ledgerlake.session import cut_lineage
 
 # Filters by letter: too short, too few distinct words, too many capitals, symbols, copy of an earlier text.
@@ -17,9 +18,6 @@ FILTERS = "ABCDE"
 SYMBOLS = "#$%&*|"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 
-# Cells of the duplicate sketch for each document, and the most cells (one bit each when it is sent to the tasks).
-CELLS_PER_TEXT, MOST_CELLS = 16, 1 << 28
-
 
 def failures(text: str) -> int:
     """The filters A to D that ``text`` fails, as bits."""
@@ -31,19 +29,15 @@ def failures(text: str) -> int:
 
 
 def repeat_sketch(texts: DataFrame) -> np.ndarray:
-    """Bits of the cells that two texts or more fall into; each text has two cells, and equal texts have the same.
+    """The cells that two texts or more fall into; each text has two cells, and equal texts have the same.
 
     Every task counts the cells of its own texts, and the counts are added up. A text with a cell of its own is unique.
-    Beyond ``MOST_CELLS`` the sketch clears fewer texts; the others are compared in full anyway.
+    In a corpus too large for the sketch it clears fewer texts; the others are compared in full anyway.
     """
-    cells = 1 << min(MOST_CELLS.bit_length() - 1, max(6, (CELLS_PER_TEXT * texts.count()).bit_length()))
-    own = F.array_distinct(F.array(F.pmod("code", F.lit(cells)), F.pmod(F.shiftright("code", 32), F.lit(cells))))
+    cells = cell_count(texts.count())
+    own = F.array_distinct(F.array(cell_of(F.col("code"), cells), cell_of(F.shiftright("code", 32), cells)))
     crowded = texts.select(F.explode(own).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    packed = crowded.groupBy(F.shiftright("cell", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 AS int))")).alias("bits")).toArrow()
-    sketch = np.zeros(cells >> 6, dtype=np.uint64)
-    sketch[packed["at"].to_numpy()] = packed["bits"].to_numpy().view(np.uint64)
-    return sketch
+    return pack_cells(crowded, cells)
 
 
 def filter_masks(texts: DataFrame) -> DataFrame:
@@ -52,13 +46,10 @@ def filter_masks(texts: DataFrame) -> DataFrame:
 
     def start():
         sketch = shared.value
-        cells = np.int64(64 * len(sketch))
 
         def step(batch: dict) -> dict:
             code = np.array(batch["code"], dtype=np.int64)
-            crowded = np.ones(len(code), dtype=bool)
-            for cell in (code % cells, (code >> 32) % cells):
-                crowded &= (sketch[cell >> 6] >> (cell & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+            crowded = in_sketch(sketch, code) & in_sketch(sketch, code >> 32)
             return {"failed": [failures(t) for t in batch["text"]],
                     "again": [t if c else None for t, c in zip(batch["text"], crowded)]}
         return step
