@@ -25,7 +25,7 @@ ANCHOR_WORDS = 5
 HOT_ANCHOR = 5000
 
 # Bytes of text after which a shard closes its index and starts another one; an anchor's passages stay together.
-INDEX_BYTES = 8_000_000
+INDEX_BYTES = 2_000_000
 
 # Passages that a task holds back to merge copies before they are shuffled.
 MERGED_PASSAGES = 50_000
@@ -60,6 +60,35 @@ def text_anchors(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts.select("row", "text"), start, T.StructType([T.StructField("anchors", T.ArrayType(_LONG))]), keep=("row",))
 
 
+class FirstPlaces:
+    """Passages with the first place that each was seen at."""
+
+    def __init__(self):
+        self.best: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+        self.ties: list[tuple[int, bytes, int, int, int]] = []
+
+    def __len__(self) -> int:
+        return len(self.best) + len(self.ties)
+
+    def add(self, shard: int, body: bytes, doc_id: int, row: int, start: int) -> bool:
+        """Whether the passage is new."""
+        place = (doc_id, start, row)
+        held = self.best.setdefault((shard, body), place)
+        if held is place:
+            return True
+        if place[:2] < held[:2]:
+            self.best[shard, body] = place
+        elif place[:2] == held[:2] and row != held[2]:
+            self.ties.append((shard, body, doc_id, row, start))  # another text under the same id
+        return False
+
+    def take(self) -> dict[str, tuple]:
+        """All passages as columns; none are left."""
+        rows = [(shard, body, doc_id, row, start) for (shard, body), (doc_id, start, row) in self.best.items()] + self.ties
+        self.best, self.ties = {}, []
+        return dict(zip(PASSAGE.names, zip(*rows))) if rows else {c: () for c in PASSAGE.names}
+
+
 def shared_passages(candidates: DataFrame, width: int) -> DataFrame:
     """The text around every repeated anchor, with its shard and place; of equal ones in a task, the first."""
     def passages(batch: dict) -> Iterator[tuple[int, bytes, int, int, int]]:
@@ -77,34 +106,22 @@ def shared_passages(candidates: DataFrame, width: int) -> DataFrame:
                     yield int(windows[at]), data[starts[at]:ends[at + width - 1]], doc_id, row, at
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        best: dict[tuple[int, bytes], tuple[int, int, int]] = {}
-        ties: list[tuple] = []
-
-        def flush() -> dict:
-            rows = [(shard, body, doc_id, row, at) for (shard, body), (doc_id, at, row) in best.items()] + ties
-            best.clear()
-            ties.clear()
-            return dict(zip(PASSAGE.names, zip(*rows))) if rows else {c: [] for c in PASSAGE.names}
-
+        held = FirstPlaces()
         for batch in batches:
-            for shard, body, doc_id, row, at in passages(batch):
-                held = best.setdefault((shard, body), (doc_id, at, row))
-                if (doc_id, at) < held[:2]:
-                    best[shard, body] = (doc_id, at, row)
-                elif (doc_id, at) == held[:2] and row != held[2]:
-                    ties.append((shard, body, doc_id, row, at))  # another text under the same id
-                if len(best) + len(ties) >= MERGED_PASSAGES:
-                    yield flush()
-        yield flush()
+            for passage in passages(batch):
+                held.add(*passage)
+                if len(held) >= MERGED_PASSAGES:
+                    yield held.take()
+        yield held.take()
 
     return summarise_partitions(candidates, run, PASSAGE)
 
 
-def first_windows(bodies: list[bytes], ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, width: int) -> dict:
+def first_windows(bodies: Sequence[bytes], ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, width: int) -> dict:
     """Runs of windows that stand nowhere earlier, among passages that hold all copies of their windows."""
-    hashed = [hashed_words(b)[2] for b in bodies]
-    sizes = np.array([len(h) for h in hashed])
-    kinds, codes = np.unique(np.concatenate(hashed), return_inverse=True)
+    at, _, words = hashed_words(b" ".join(bodies))
+    sizes = np.diff(np.searchsorted(at, np.cumsum([0] + [len(b) + 1 for b in bodies])))
+    kinds, codes = np.unique(words, return_inverse=True)
     ends = np.cumsum(sizes + 1)
     text = np.zeros(ends[-1], dtype=np.int64)  # 0 stands behind every passage
     owner = np.repeat(np.arange(len(bodies)), sizes + 1)
@@ -137,23 +154,20 @@ def first_windows(bodies: list[bytes], ids: np.ndarray, rows: np.ndarray, starts
 def index_shards(passages: DataFrame, width: int) -> DataFrame:
     """Where windows stand for the first time, by one phrase index after another over the passages of each shard."""
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        held: list[tuple] = []
-        size, shard = 0, None
+        held, size, shard = FirstPlaces(), 0, None
 
         def solve() -> dict:
-            bodies, ids, rows, starts = zip(*held)
-            held.clear()
-            return first_windows(list(bodies), np.array(ids), np.array(rows), np.array(starts), width)
+            found = held.take()
+            return first_windows(found["body"], *(np.array(found[c]) for c in ("id", "row", "start")), width)
 
         for batch in batches:
-            for key, *passage in zip(*(batch[c] for c in PASSAGE.names)):
-                if key != shard and size >= INDEX_BYTES:
+            for passage in zip(*(batch[c] for c in PASSAGE.names)):
+                if passage[0] != shard and size >= INDEX_BYTES:
                     yield solve()
                     size = 0
-                shard = key
-                held.append(tuple(passage))
-                size += len(passage[0])
-        if held:
+                shard = passage[0]
+                size += len(passage[1]) * held.add(*passage)
+        if len(held):
             yield solve()
 
     return summarise_partitions(passages.repartition("shard").sortWithinPartitions("shard"), run, FIRST)
