@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import gc
 import hashlib
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.llm.batches import map_batches
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.prefix_tree import linked
 from ledgerlake.llm.shingles import shingle_set
+from ledgerlake.llm.sketch import cell_count, cell_of, in_sketch, pack_cells
 from ledgerlake.session import cut_lineage
 
 # Most shingles, over all its sets, of a cluster that one prefix tree takes (about 50 bytes each).
@@ -64,21 +68,38 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
                        T.StructType([T.StructField("items", T.ArrayType(T.LongType()))]), keep=("id", "n"))
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files behind results that are now checkpointed.
+def marked_only(sets: DataFrame, sketch: np.ndarray) -> DataFrame:
+    """``sets`` (``id``, ``need``, ``head``) with only those shingles in ``head`` that may be in the sketch."""
+    shared = sets.sparkSession.sparkContext.broadcast(sketch)
+    schema = to_arrow_schema(sets.schema)
 
-    It does so when the driver's JVM collects their plans, which it may not do for a long time on its own.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch.column("head")
+            items = heads.flatten()
+            marked = in_sketch(shared.value, items.to_numpy(zero_copy_only=False))
+            before = np.concatenate([[0], np.cumsum(marked)])
+            ends = np.concatenate([[0], np.cumsum(heads.value_lengths().to_numpy(zero_copy_only=False))])
+            left = pa.ListArray.from_arrays(pa.array(before[ends], pa.int32()), items.filter(pa.array(marked)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("need"), left.cast(schema.field("head").type)], schema=schema)
+
+    return sets.mapInArrow(run, sets.schema)
 
 
 def _likely(sets: DataFrame, same: DataFrame) -> DataFrame:
-    """``id`` and ``n`` of the candidates whose set starts hold enough shingles that other starts hold too."""
-    heads = sets.where("n > 0").select("id", F.explode("head").alias("item"))
-    repeated = heads.groupBy("item").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("item")
-    met = heads.join(repeated, "item").groupBy("id").agg(F.count(F.lit(1)).alias("met"))
-    likely = sets.select("id", "need").join(met, "id").where("met >= need").select(F.col("id").alias("rep")).distinct()
+    """``id`` and ``n`` of the candidates whose set starts hold enough shingles that starts of other sets hold too.
+
+    Copies of one set do not count as others. A sketch of the shared shingles clears most sets before theirs are shuffled.
+    """
+    starts = sets.where("n > 0")
+    repeated = cut_lineage(starts.select(F.explode("head").alias("item"), "s1").groupBy("item").agg(
+        F.min("s1").alias("low"), F.max("s1").alias("high")).where("low <> high").select("item"))
+    cells = cell_count(repeated.count())
+    sketch = pack_cells(repeated.select(cell_of(F.col("item"), cells).alias("cell")), cells)
+    open_sets = marked_only(starts.select("id", "need", "head"), sketch).where(F.size("head") >= F.col("need"))
+    met = open_sets.select("id", "need", F.explode("head").alias("item")).join(repeated, "item").groupBy("id", "need").agg(
+        F.count(F.lit(1)).alias("met"))
+    likely = met.where("met >= need").select(F.col("id").alias("rep")).distinct()
     return cut_lineage(same.join(likely, "rep").select(F.col("rep").alias("id"), "n"))
 
 
@@ -148,14 +169,11 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     Returns ``id_col``, ``n_shingles`` and ``component_id`` (smallest id of the group). Null texts and texts
     without words have no shingles and link with nothing. Repeated rows stay repeated.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sets = cut_lineage(set_starts(texts, width, percent))
     same = cut_lineage(sets.where("n > 0").groupBy("s1", "s2").agg(F.min("id").alias("rep"), F.first("n").alias("n")))
     chosen = _likely(sets, same)
-    free_shuffles(spark)
     near = _near(texts, chosen, width, percent)
-    free_shuffles(spark)
 
     # The rarest shingles of a set, of which linked sets share one, less those that no other set holds.
     reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("items"))
