@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ NGRAM, HASH_BITS = 4, 16
 # Least mean log-likelihood ratio per n-gram of a document that is kept.
 LEAST_RATIO = -0.25
 
+# Trusted ids sent to every task at once; more are sent in several passes over the texts.
+BROADCAST_IDS = 2_000_000
+
 VERDICT = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("word_chars", T.LongType()),
     T.StructField("n_symbols", T.LongType()), T.StructField("n_dup_lines", T.LongType()),
@@ -60,24 +64,30 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str)
     """Log-likelihood ratio of each n-gram bucket: trusted multinomial over that of all documents.
 
     Every text counts towards the raw multinomial, and every text with a trusted id
-    towards the trusted one. Both are smoothed by half an n-gram per bucket.
+    towards the trusted one. Both are smoothed by half an n-gram per bucket. Texts are counted where they are read.
     """
     known = trusted.select(F.col(f"`{id_col}`").cast("long").alias("id")).where("id IS NOT NULL").distinct()
 
     def count(batches: Iterator[dict]) -> Iterator[dict]:
         raw, good = np.zeros(1 << HASH_BITS, dtype=np.int64), np.zeros(1 << HASH_BITS, dtype=np.int64)
         for batch in batches:
-            for text, is_known in zip(batch["text"], batch["known"]):
+            for text, is_known, first_pass in zip(batch["text"], batch["known"], batch["first_pass"]):
                 found = np.bincount(text_buckets(text or ""), minlength=1 << HASH_BITS)
-                raw += found
+                if first_pass:
+                    raw += found
                 if is_known:
                     good += found
-        seen = np.flatnonzero(raw)
+        seen = np.flatnonzero(raw + good)
         yield {"bucket": seen.astype(np.int32), "raw": raw[seen], "trusted": good[seen]}
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    flagged = rows.join(known.withColumn("known", F.lit(True)), "id", "left").select("text", "known")
-    sums = summarise_partitions(flagged, count, _COUNTS).groupBy("bucket").agg(
+    passes = max(1, -(-known.count() // BROADCAST_IDS))
+    counts = []
+    for k in range(passes):
+        part = known.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == k).withColumn("known", F.lit(True))
+        flagged = rows.join(F.broadcast(part), "id", "inner" if k else "left").select("text", "known", F.lit(k == 0).alias("first_pass"))
+        counts.append(summarise_partitions(flagged, count, _COUNTS))
+    sums = reduce(DataFrame.unionByName, counts).groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).collect()
     raw, good = np.full(1 << HASH_BITS, 0.5), np.full(1 << HASH_BITS, 0.5)
     for bucket, in_all, in_trusted in sums:
