@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ from ledgerlake.llm.batches import summarise_partitions
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space runs (all that Unicode counts as such) too long for the splitting pattern, which backtracks over them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 # Pieces waiting for a sequence in one task; when as many wait, the open sequences are filled and written.
 WAITING_PIECES = 2048
 
@@ -61,6 +65,19 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. A very long white-space run is one piece, less its last character when other text follows."""
+    ids: list[int] = []
+    at = 0
+    for run in LONG_SPACE.finditer(text):
+        before_text = run.end() < len(text) and not text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - before_text
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def fill_sequences(pieces: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
     """Place ``pieces`` in sequences by the dot-product rule of vector bin packing.
 
@@ -171,7 +188,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(),
         for batch in batches:
             ready: list[list[Piece]] = []
             for doc_id, text, loss in zip(batch["id"], batch["text"], batch["loss"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array(token_ids(encoding, text or "") + [end_id], dtype="<u4")
                 at = 0
                 while loss and whole == limits.tokens and len(ids) - at >= whole or not loss and len(ids) - at >= limits.tokens:
                     size = limits.tokens

@@ -13,13 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import chat, jaccard_join, language_id
+from ledgerlake.llm import chat, jaccard_join, language_id, quality_rules
 from ledgerlake.llm.chat_template import TemplateError, compile_template
 from ledgerlake.llm.exact_dedup import exact_duplicates
 from ledgerlake.llm.html_extract import extract_main_text
 from ledgerlake.llm.language_id import identify_language
 from ledgerlake.llm.mixing import leaf_budgets, mix_sources
-from ledgerlake.llm.packing import Limits, load_encoding, pack_documents
+from ledgerlake.llm.packing import Limits, load_encoding, pack_documents, token_ids
 from ledgerlake.llm.prefix_tree import linked
 from ledgerlake.llm.quality_model import rising_steps, score_quality
 from ledgerlake.llm.quality_rules import judge_quality, ratio_table, text_counts
@@ -143,10 +143,30 @@ def test_quality_rules_keep_trusted_like_text(spark):
     assert judge_quality(docs.limit(0), trusted).count() == 0
 
 
-def test_every_trusted_text_counts(spark):
+def test_every_trusted_text_counts(spark, monkeypatch):
     docs = documents(spark, [f"{k} text number {k * k}" for k in range(40)])
     some, many = (spark.range(n).toDF("doc_id") for n in (40, 200_000))
     assert np.array_equal(ratio_table(docs, some, "doc_id", "text"), ratio_table(docs, many, "doc_id", "text"))
+    half = spark.range(20).toDF("doc_id")
+    at_once = ratio_table(docs, half, "doc_id", "text")
+    assert np.ptp(at_once) > 0
+    monkeypatch.setattr(quality_rules, "BROADCAST_IDS", 6)
+    assert np.array_equal(at_once, ratio_table(docs, half, "doc_id", "text"))
+
+
+def test_ratio_verdicts_equal_plain_counts(spark):
+    rng = np.random.default_rng(12)
+    texts = [" ".join(rng.choice(["stone", "river", "cloud", "<b>", "@@x", "zq9"], 80, p=[.3, .3, .2, *[.2 / 3] * 3] if k % 2 else None))
+             for k in range(30)]
+    judged = judge_quality(documents(spark, texts), spark.range(0, 30, 2).toDF("doc_id")).collect()
+    grams = [Counter(quality_rules.text_buckets(t).tolist()) for t in texts]
+    every, good = sum(grams, Counter()), sum(grams[::2], Counter())
+    cells = 1 << quality_rules.HASH_BITS
+    size, good_size = every.total() + cells / 2, good.total() + cells / 2
+    for r in judged:
+        own = grams[r.doc.doc_id]
+        ratio = sum(n * np.log((good[g] + .5) / good_size * size / (every[g] + .5)) for g, n in own.items()) / own.total()
+        assert r.ratio == pytest.approx(ratio) and r.kept == (not r.base_failed and ratio >= quality_rules.LEAST_RATIO)
 
 
 # Pages
@@ -252,6 +272,17 @@ def test_both_vocabulary_files_agree():
         assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("count", [9_999, 10_000, 1_000_000, 5_000_000])
+def test_very_long_white_space(count):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = load_encoding(vocabulary_path())
+    short = count <= 10_000
+    for text in (" " * count, "a" + " " * count + "b", *((" " * count + "\n<b", "x\u3000" + "\n " * count + "<|endoftext|>" + "\t" * count + "é",
+                                                          "\x1c" * 9 + "\x85" * count + " \x1c") if short else ())):
+        assert token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 # Near duplicates
 
 def brute_groups(sets, percent):
@@ -295,6 +326,14 @@ def test_near_duplicate_groups(spark, monkeypatch, tree_items):
     assert {k: (r.n_shingles, r.component_id) for k, r in got.items()} == {k: (len(sets[k]), expected[k]) for k in sets}
 
 
+def test_copies_of_unrelated_texts_are_no_candidates(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 100_000, 60)) for _ in range(100)]
+    sets = jaccard_join.set_starts(documents(spark, texts * 2).select(F.col("doc_id").alias("id"), "text"), 5, 80)
+    same = sets.groupBy("s1", "s2").agg(F.min("id").alias("rep"), F.first("n").alias("n"))
+    assert jaccard_join._likely(sets, same).count() == 0
+
+
 # Revisits
 
 def test_revisits_take_the_latest_earlier_response(spark):
