@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import upper_trim
@@ -351,39 +351,49 @@ def reload_preview(new: DataFrame, old: DataFrame, targets: DataFrame) -> DataFr
 def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
     """Recorded versus actual summary and detail rows of every complete load.
 
-    A period that is reloaded daily has many windows with one start. Each
-    selection is read once per distinct start and counted at the first window
-    end after it; a window's counts are then sums over the ends up to its own. A member
-    counts where their first selection after the start does.
+    A period that is reloaded daily has many overlapping windows. A member counts in a window where a selection of
+    theirs lies inside it and the one before lies before its start; a selection id sent several times
+    counts likewise. So every selection is linked to the member's previous one and to its own previous copy, and placed
+    among the window bounds of its period. It moves once, and what remains per period is a count for each set of places, from which all windows are summed.
     """
     complete = headers.where(F.col("state") == "COMPLETE").select(
         "load_id", "tenant_id", "period_id", "window_from", "window_to", "summary_rows", "detail_rows"
     )
-    minute = F.expr("INTERVAL 1 MINUTE")
-    start_keys = ["tenant_id", "period_id", "window_from"]
+    keys = ["tenant_id", "period_id"]
     bounded = complete.where(F.col("window_from").isNotNull() & F.col("window_to").isNotNull()).withColumn(
-        "end", F.col("window_to") + minute)
-    starts = bounded.groupBy(*start_keys).agg(F.array_sort(F.collect_set("end")).alias("ends"))
-    rows = (
-        selections.where((F.col("status") == 1) & F.col("selected_at").isNotNull())
-        .select("selection_id", "tenant_id", "period_id", "member_id", "selected_at")
-        .dropDuplicates(["selection_id"])
-        .join(starts, ["tenant_id", "period_id"])
-        .where(F.col("selected_at") >= F.col("window_from"))
-        .withColumn("place", F.size(F.filter("ends", lambda e: e <= F.col("selected_at"))))
-        .where(F.col("place") < F.size("ends"))
-    )
-    lines = rows.groupBy(*start_keys, "place").agg(F.count(F.lit(1)).alias("lines"))
-    members = rows.groupBy(*start_keys, "member_id").agg(F.min("place").alias("place")).groupBy(
-        *start_keys, "place").agg(F.count("member_id").alias("members"))
-    counted = lines.join(members, [*start_keys, "place"], "left")
-    # One row per distinct end: running sums over a handful of rows.
-    so_far = Window.partitionBy(*start_keys).orderBy("place")
-    per_end = starts.select(*start_keys, F.posexplode("ends").alias("place", "end")).join(
-        counted, [*start_keys, "place"], "left").select(
-        *start_keys, "end", F.sum(F.coalesce("members", F.lit(0))).over(so_far).alias("actual_summary"),
-        F.sum(F.coalesce("lines", F.lit(0))).over(so_far).alias("actual_detail"))
-    actual = bounded.join(per_end, [*start_keys, "end"]).select("load_id", "actual_summary", "actual_detail")
+        "end", F.col("window_to") + F.expr("INTERVAL 1 MINUTE"))
+    bounds = bounded.groupBy(*keys).agg(F.array_sort(F.collect_set("window_from")).alias("starts"),
+                                        F.array_sort(F.collect_set("end")).alias("ends"))
+    rows = selections.where(F.col("status") == 1).join(broadcast_dimension(bounds), keys).where(
+        (F.col("selected_at") >= F.element_at("starts", 1)) & (F.col("selected_at") < F.element_at("ends", -1)))
+
+    def passed(array: str, at: Column) -> Column:
+        """How many bounds lie at or before ``at``."""
+        return F.size(F.filter(array, lambda bound: bound <= at))
+
+    # Selections without a member are apart, each a group of its own.
+    member = [*keys, "member_id", F.when(F.col("member_id").isNull(), F.col("selection_id"))]
+
+    linked = rows.select(*keys, "member_id", "selection_id", "selected_at", "starts", "ends").withColumn(
+        "previous", F.lag("selected_at").over(Window.partitionBy(*member).orderBy("selected_at"))).withColumn(
+        "copy", F.lag("selected_at").over(Window.partitionBy(*member, "selection_id").orderBy("selected_at")))
+    places = linked.select(
+        *keys, passed("starts", F.col("selected_at")).alias("started"), passed("ends", F.col("selected_at")).alias("ended"),
+        F.when(F.col("member_id").isNotNull(), F.when(F.col("previous").isNull(), 0).otherwise(
+            passed("starts", F.col("previous")))).alias("member_before"),
+        F.when(F.col("copy").isNull(), 0).otherwise(passed("starts", F.col("copy"))).alias("copy_before"))
+    counted = places.groupBy(*places.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(F.collect_list(
+        F.struct("started", "ended", "member_before", "copy_before", "n")).alias("places"))
+
+    def inside(link: str) -> Column:
+        """Rows in the window whose linked row is before it."""
+        found = F.filter("places", lambda p: (p["started"] >= F.col("start_place")) & (p["ended"] < F.col("end_place")) & (
+            p[link] < F.col("start_place")))
+        return F.aggregate(found, F.lit(0).cast("long"), lambda total, p: total + p["n"])
+
+    actual = bounded.join(bounds, keys).select(
+        "load_id", *keys, passed("starts", F.col("window_from")).alias("start_place"), passed("ends", F.col("end")).alias("end_place")).join(
+        counted, keys).select("load_id", inside("member_before").alias("actual_summary"), inside("copy_before").alias("actual_detail"))
     out = complete.join(actual, "load_id", "left").select(
         "load_id", "summary_rows", "detail_rows",
         F.coalesce("actual_summary", F.lit(0)).alias("actual_summary"),

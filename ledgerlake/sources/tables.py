@@ -62,6 +62,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_registry": _schema(("report_id", L), ("renderer", S)),
 }
 
+# What billing loads write for each member (summary) and each of their selections (detail).
+RESULT_SCHEMAS: dict[str, T.StructType] = {
+    "summary": _schema(("tenant_id", L), ("period_id", L), ("member_id", L), ("lines", L), ("total_amount", MONEY), ("load_id", L)),
+    "detail": _schema(("tenant_id", L), ("period_id", L), ("member_id", L), ("selection_id", L), ("weight", I),
+                      ("allocated", MONEY), ("load_id", L)),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

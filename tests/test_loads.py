@@ -163,3 +163,45 @@ def test_export_keeps_line_breaks_and_quotes(spark, tmp_path, header):
     loads.write_export(spark.createDataFrame(rows, "id long, note string").coalesce(1), path, header=header)
     back = loads.read_export(spark, path, spark.createDataFrame([], "id long, note string").schema, header=header)
     assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_load_stopped_at_any_step_gives_each_result_once(spark, small_dir, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    class FewTenants(Tables):
+        def __getattr__(self, name):
+            df = super().__getattr__(name)
+            return df.where("tenant_id % 8 = 1") if name == "tenants" else df
+
+    tables, target = FewTenants(spark, small_dir), str(tmp_path / "loads")
+    write, steps, stop_at = DataFrameWriter.parquet, [], None
+
+    def stopping(self, path, *args, **kwargs):
+        steps.append(path)
+        if len(steps) == stop_at:
+            raise ConnectionError("stopped before a write")
+        write(self, path, *args, **kwargs)
+        if len(steps) == -(stop_at or 0):
+            raise ConnectionError("stopped after a write")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    clean = str(tmp_path / "clean")
+    loads.materialize_loads(spark, tables, loads.AS_OF, False, clean)
+    last = len(steps)
+    assert last >= 7
+    for stop_at in [*range(1, last + 1), *range(-last + 1, 0)]:
+        steps.clear()
+        with pytest.raises(ConnectionError):
+            loads.materialize_loads(spark, tables, loads.AS_OF, False, target)
+        assert loads.written_headers(spark, target).isEmpty() and loads.written_results(spark, target, "summary").isEmpty()
+    stop_at = None
+    for _ in range(2):
+        loads.materialize_loads(spark, tables, loads.AS_OF, False, target)
+        for table in ("summary", "detail"):
+            got, expected = (loads.written_results(spark, d, table).drop("load_id") for d in (target, clean))
+            assert expected.count() > 0 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    headers = loads.written_headers(spark, target)
+    assert headers.count() == headers.select("tenant_id", "period_id").distinct().count()
+    # Also the rows of stopped runs, read past the commit records, share no load id with finished ones.
+    left = spark.read.parquet(f"{target}/summary").groupBy("load_id").agg({"run_id": "approx_count_distinct"})
+    assert left.where("`approx_count_distinct(run_id)` > 1").isEmpty()
