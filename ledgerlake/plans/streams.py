@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions.timecols import ntz
 from ledgerlake.plans.params import AS_OF
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import Tables, table_path
@@ -29,11 +28,11 @@ def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stalled_loads(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Loads whose log has gone quiet while still loading, from the streamed status of every load."""
+    """Catch-up run of the stall alerts over the load log, by the clock ``as_of``; returns those that still hold."""
     out = work_dir(spark, "stream_stalled_loads")
     events = runner.read_stream(spark, table_path(data_dir, "load_events"), "load_events")
-    runner.run_until_done(jobs.run_load_status(events, out))
-    return jobs.silent_loads(jobs.read_load_status(spark, out), ntz(as_of))
+    runner.run_until_done(jobs.run_stall_alerts(events, out, as_of=as_of))
+    return jobs.open_stalls(jobs.read_stall_alerts(spark, out))
 
 
 def stream_debug_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

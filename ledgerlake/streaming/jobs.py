@@ -12,6 +12,7 @@ State kept per job, which bounds its memory:
   row is ever dropped, and the state grows with time, not with data volume;
 - selection ingest: one key per selection id, the exact way to drop copies
   re-sent at any later time;
+- stall alerts: the newest event of each load and whether an alert is out;
 - quiet loads: open session windows only; closed sessions are evicted once
   the watermark passes them.
 """
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.timecols import epoch_micros, ntz
+from ledgerlake.operators.relational import latest_per_key
 from ledgerlake.operators.selections import classify_distinct
 from ledgerlake.sources.tables import SCHEMAS, check_file_schemas
 from ledgerlake.streaming import runner
+from ledgerlake.streaming.stall_watch import ALERT_SCHEMA, STALL_MINUTES, StallWatch
 
 # Rows the monitor feeds in to move event time forward when no load logs
 # anything: a reserved load id and state, dropped after the aggregation.
@@ -165,11 +168,9 @@ def check_source_schemas(spark: SparkSession, batch: DataFrame, table: str) -> N
 
 def run_load_status(source: DataFrame, out_dir: str, available_now: bool = True):
     """Keep the status table at ``out_dir/status`` up to date from a load-log stream."""
-    spark = source.sparkSession
     table = f"{out_dir}/status"
-    runner.init_sink(spark, table, LOAD_STATUS_SCHEMA)
     return runner.start(load_status(source), "load_status", f"{out_dir}/checkpoint",
-                        lambda df, bid: runner.write_batch(df, table, bid), "update", available_now)
+                        lambda df, bid: runner.write_update(df, table, bid, LOAD_STATUS_SCHEMA, ["load_id"]), "update", available_now)
 
 
 def read_load_status(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -178,11 +179,9 @@ def read_load_status(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_stage_counts(source: DataFrame, out_dir: str, available_now: bool = True):
     """Keep hourly per-stage debug counts at ``out_dir/counts`` up to date."""
-    spark = source.sparkSession
     table = f"{out_dir}/counts"
-    runner.init_sink(spark, table, STAGE_COUNT_SCHEMA)
     return runner.start(stage_hour_counts(source), "debug_stage_counts", f"{out_dir}/checkpoint",
-                        lambda df, bid: runner.write_batch(df, table, bid), "update", available_now)
+                        lambda df, bid: runner.write_update(df, table, bid, STAGE_COUNT_SCHEMA, ["window_start", "stage"]), "update", available_now)
 
 
 def read_stage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -203,6 +202,44 @@ def read_stalled_loads(spark: SparkSession, out_dir: str) -> DataFrame:
     return runner.read_batches(spark, f"{out_dir}/stalls", STALL_SCHEMA).drop("batch_id")
 
 
+def stall_alerts(events: DataFrame, idle_minutes: float = STALL_MINUTES, as_of: dt.datetime | None = None) -> DataFrame:
+    """Alerts and their withdrawals, as the load log arrives (see ``StallWatch``); a fixed clock needs no timers."""
+    rows = events.where(F.col("load_id").isNotNull()).select(
+        "load_id", "tenant_id", "log_id", "state", "stage", epoch_micros("logged_at").alias("at"))
+    found = rows.groupBy("load_id").transformWithState(
+        StallWatch(idle_minutes, as_of), ALERT_SCHEMA, "Append", "None" if as_of else "ProcessingTime")
+
+    def time(name: str) -> Column:
+        return F.timestamp_add("MICROSECOND", F.col(name), ntz(EPOCH)).alias(name)
+
+    return found.select("load_id", "tenant_id", "alert", time("last_event_at"), time("quiet_since"), "last_stage", "last_log_id", "events")
+
+
+def run_stall_alerts(source: DataFrame, out_dir: str, idle_minutes: float = STALL_MINUTES, as_of: dt.datetime | None = None,
+                     interval: str = "1 minute"):
+    """Write an alert to ``out_dir/alerts`` once a load has been quiet for ``idle_minutes``, while the stream runs.
+
+    It runs until stopped. With the fixed clock ``as_of`` it reads the log that is present and ends.
+    """
+    alerts = stall_alerts(source, idle_minutes, as_of)
+    table = f"{out_dir}/alerts"
+    runner.init_sink(source.sparkSession, table, alerts.schema)
+    return runner.start(alerts, "stall_alerts", f"{out_dir}/checkpoint",
+                        lambda df, bid: runner.write_batch(df, table, bid), "append", as_of is not None, interval)
+
+
+def read_stall_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts and withdrawals written so far, with the batch that wrote them."""
+    table = f"{out_dir}/alerts"
+    return runner.read_batches(spark, table, spark.read.parquet(runner.batch_folder(table, -1)).schema)
+
+
+def open_stalls(alerts: DataFrame) -> DataFrame:
+    """The alerts that still hold: the newest of each load, unless it was withdrawn."""
+    newest = latest_per_key(alerts, ["load_id"], [F.col("batch_id").desc(), F.col("last_log_id").desc()])
+    return newest.where(F.col("alert") == "stalled").drop("alert", "batch_id")
+
+
 def run_ingest(source: DataFrame, tenants: DataFrame, periods: DataFrame, out_dir: str,
                available_now: bool = True):
     """Ingest selection files into ``out_dir/clean`` and ``out_dir/quarantine``.

@@ -8,11 +8,14 @@ written twice. Progress, offsets and aggregation state live in the query's
 checkpoint folder, so a stopped query resumes where it left off.
 
 Update tables hold, for every key, the row written by each batch that
-changed it; ``read_latest`` returns each key's row from its highest batch.
+changed it; ``read_latest`` returns each key's row from its highest batch. Every
+``BATCHES_PER_SNAPSHOT`` batches the stream writes a snapshot with one row per key. A commit record
+switches readers to it at once, and they read no batch from before it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +24,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators.relational import latest_per_key
+from ledgerlake.sources.commits import commit, committed, read_if_present
 from ledgerlake.sources.tables import SCHEMAS
 
+# Micro-batches of an update table between two snapshots.
+BATCHES_PER_SNAPSHOT = 100
+
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Merge session windows inside each partition before the shuffle, so a load
@@ -77,12 +84,36 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
+def era_folder(path: str, era: int) -> str:
+    return f"{path.rstrip('/')}/era={era}"
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The era that the newest complete snapshot opens, and its folder; era 0 has none."""
+    newest = committed(spark, path).select(F.col("part").cast("int").alias("era"), "folder").orderBy(F.desc("era")).first()
+    return tuple(newest) if newest else (0, None)
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the highest batch that wrote it."""
-    rows = read_batches(spark, path, schema)
+    """Each key's row from the highest batch that wrote it: the newest snapshot and the batches after it."""
+    era, snapshot = newest_snapshot(spark, path)
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    rows = read_if_present(spark, era_folder(path, era), full)
+    if snapshot:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(snapshot).withColumn("batch_id", F.lit(-1).cast("long")))
     return latest_per_key(rows, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
+def write_update(df: DataFrame, path: str, batch_id: int, schema: T.StructType, keys: Sequence[str]) -> None:
+    """Write one micro-batch of an update table, after a snapshot of all before it where an era begins."""
+    spark, era = df.sparkSession, batch_id // BATCHES_PER_SNAPSHOT
+    if era > newest_snapshot(spark, path)[0]:
+        folder = f"{path.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
+        read_latest(spark, path, schema, keys).write.mode("errorifexists").parquet(folder)
+        commit(spark, path, str(era), folder)
+    write_batch(df, era_folder(path, era), batch_id)
+
+
 def init_sink(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty sink so that readers work before the first batch lands."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(batch_folder(path, -1))

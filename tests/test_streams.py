@@ -2,13 +2,16 @@
 also when the input arrives as several files in scrambled order, one file per
 micro-batch, with a stop and restart from the checkpoint in between."""
 
+import datetime as dt
 import glob
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.timecols import ntz
 from ledgerlake.plans import streams
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import jobs, runner
@@ -52,7 +55,7 @@ def test_load_status_survives_scrambled_arrival_and_restart(spark, small_dir, tm
     runner.run_until_done(jobs.run_load_status(runner.read_stream(spark, landing, "load_events", max_files=1), out))
     land(files[2:], landing)
     runner.run_until_done(jobs.run_load_status(runner.read_stream(spark, landing, "load_events", max_files=1), out))
-    assert spark.read.parquet(f"{out}/status").select("batch_id").distinct().count() >= 5
+    assert spark.read.parquet(f"{out}/status/era=0").select("batch_id").distinct().count() >= 5
     assert_same_as_sql(jobs.read_load_status(spark, out), small_dir, streams.STREAM_LOAD_STATUS_SQL)
 
 
@@ -149,3 +152,79 @@ def test_silent_loads_count_events_that_arrive_late(spark):
     ).withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
     now = F.lit("2026-01-01 12:00:00").cast("timestamp_ntz")
     assert [r.load_id for r in jobs.silent_loads(status, now).collect()] == [1]
+
+
+def test_status_is_read_from_snapshots_and_recent_batches(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
+    files = split_into_files(spark, small_dir, "load_events", "log_id", 5, tmp_path / "staging")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(files, landing)
+    runner.run_until_done(jobs.run_load_status(runner.read_stream(spark, landing, "load_events", max_files=1), out))
+    assert_same_as_sql(jobs.read_load_status(spark, out), small_dir, streams.STREAM_LOAD_STATUS_SQL)
+    era, snapshot = runner.newest_snapshot(spark, f"{out}/status")
+    assert era == 2
+    read = jobs.read_load_status(spark, out).inputFiles()
+    assert read and all(snapshot in f or "era=2" in f for f in read)
+    # A batch that is replayed, or a snapshot whose commit record was never written, changes nothing.
+    shutil.copytree(snapshot, f"{out}/status/snapshots/stopped")
+    last = spark.read.parquet(f"{out}/status/era=2/batch_id=4")
+    runner.write_update(spark.createDataFrame(last.collect(), last.schema), f"{out}/status", 4, jobs.LOAD_STATUS_SCHEMA, ["load_id"])
+    assert_same_as_sql(jobs.read_load_status(spark, out), small_dir, streams.STREAM_LOAD_STATUS_SQL)
+
+
+def log_rows(spark, rows):
+    from ledgerlake.sources.tables import SCHEMAS
+
+    return spark.createDataFrame([(log_id, at, load_id, 1, 1, state, stage, None, None) for log_id, load_id, state, stage, at in rows],
+                                 SCHEMAS["load_events"])
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_stalls_of_a_past_log_equal_the_status_table(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    columns = ["load_id", "tenant_id", "last_event_at", "quiet_since", "last_stage", "last_log_id", "events"]
+    expected = jobs.silent_loads(jobs.load_status(read_table(spark, data_dir, "load_events")), ntz(streams.AS_OF))
+    got = streams.stream_stalled_loads(spark, data_dir)
+    assert sorted(got.select(columns).collect()) == sorted(expected.select(columns).collect()) != []
+
+
+def test_running_stream_raises_withdraws_and_does_not_repeat_alerts(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    log = log_rows(spark, [])
+    log.write.parquet(landing)
+
+    def utc(seconds=0):
+        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=seconds)
+
+    def arrive(*rows):
+        log_rows(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+
+    def alerts():
+        return [(r.load_id, r.alert, r.last_log_id) for r in jobs.read_stall_alerts(spark, out).orderBy("batch_id", "load_id", "alert").collect()]
+
+    def wait_for(count):
+        until = time.time() + 90
+        while len(alerts()) < count and time.time() < until:
+            assert query.isActive, query.exception()
+            time.sleep(1)
+        return alerts()
+
+    def start():
+        source = runner.read_stream(spark, landing, "load_events")
+        return jobs.run_stall_alerts(source, out, idle_minutes=0.25, interval="1 second")
+
+    query = start()
+    try:
+        arrive((1, 7, "LOADING", "SYNC", utc()), (2, 8, "LOADING", "SYNC", utc(-60)), (3, 9, "COMPLETE", "LOAD_END", utc(-60)))
+        first = wait_for(1)
+        assert first[0] == (8, "stalled", 2)
+        assert wait_for(2) == [(8, "stalled", 2), (7, "stalled", 1)]  # nothing arrived in between: the timer raised it
+        query.stop()
+        query = start()
+        arrive((5, 7, "COMPLETE", "LOAD_END", utc(-70)), (4, 7, "LOADING", "DETAIL", utc(-80)))
+        assert wait_for(3)[2:] == [(7, "resumed", 5)]
+        time.sleep(3)
+        assert len(alerts()) == 3
+        assert [r.load_id for r in jobs.open_stalls(jobs.read_stall_alerts(spark, out)).collect()] == [8]
+    finally:
+        query.stop()
