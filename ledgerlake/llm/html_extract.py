@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +19,7 @@ from ledgerlake.session import cut_lineage
 
 # Elements whose content is never shown as text, and those that hold page furniture.
 UNREAD = frozenset("""script style noscript template iframe object svg canvas button select textarea input head title audio
-    video map math""".split())
+    video map""".split())
 SKIPPED = UNREAD | frozenset("nav header footer aside form menu dialog".split())
 
 # Words that mark page furniture, adverts, notices and reader comments when a class, id or role consists of them.
@@ -27,6 +29,9 @@ FURNITURE = frozenset("""ad ads adv advert adverts advertisement advertising ban
     recommended recommendations comment comments commentlist disqus replies respond widget widgets toolbar pagination pager
     complementary contentinfo search hidden""".split())
 
+# A search box is furniture; a text about searching is not. What tells them apart is a field to type in.
+FIELDS = frozenset("input select textarea button".split())
+
 # Words that say nothing of the content and may stand beside a furniture word, as in "site-footer" or "ad-slot".
 NEUTRAL = frozenset("""area bar block bottom box button buttons container global inner items left links list outer
     panel posts right section site slot top unit wrap wrapper""".split())
@@ -45,31 +50,94 @@ CONTAINERS = frozenset("article body div main section td".split())
 _CLOSED_BY_BLOCK = frozenset(("p",))
 _CLOSES_ITSELF = {"li": ("ul", "ol"), "td": ("tr", "table"), "th": ("tr", "table"), "tr": ("table",), "dd": ("dl",),
                   "dt": ("dl",)}
-# Most container paths of a host, the commonest first, that its pages decide together; each page decides on others alone.
-SHARED_PATHS = 50
+
+# Elements whose content is no markup, and those that a slash closes.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in "script style textarea title iframe noembed noframes".split()}
+_SLASH_CLOSES = frozenset("svg math".split())
+
+# Elements nested deeper count as parts of the one around them, as in browsers.
+MOST_DEPTH = 256
+
+# Disagreements between pages and their host that are sent to every task; more are joined by a shuffle.
+BROADCAST_CHANGES = 1_000_000
+
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>""")
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+_MARKING = re.compile("class|id|role|hidden", re.IGNORECASE)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile(r"[a-z]{2,}")
 _SPACE = re.compile(r"\s+")
 
 
+def attributes(text: str) -> dict[str, str]:
+    """Attributes by lower-case name; of repeated ones, the first."""
+    found: dict[str, str] = {}
+    if _MARKING.search(text):
+        for name, *values in _ATTRIBUTE.findall(text):
+            found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def markup(html: str) -> Iterator[tuple[str, str, str]]:
+    """The parts of a page in order: ``text``, and ``start`` and ``end`` tags with their name and attributes.
+
+    Takes any input, in time proportional to its length: what is no tag or comment is text, a declaration ends at its first ``>``, and a
+    tag, comment or script that never ends takes the rest of the page.
+    """
+    at, quotes = 0, True
+    while (tag := html.find("<", at)) >= 0:
+        if tag > at:
+            yield "text", unescape(html[at:tag]), ""
+        found = _TAG.match(html, tag) if quotes else None
+        if found is None and (name := _NAME.match(html, tag)):
+            # Quotes that do not pair up are not believed in the rest of the page.
+            quotes, end = False, html.find(">", tag)
+            if end < 0:
+                return
+            closing, name, rest, at = *name.groups(), html[name.end():end], end + 1
+        elif found:
+            closing, name, rest, at = *found.groups(), found.end()
+        elif html.startswith(("<!", "<?", "</"), tag):
+            ends = "-->" if html.startswith("<!--", tag) else ">"
+            end = html.find(ends, tag + 2)
+            if end < 0:
+                return
+            at = end + len(ends)
+            continue
+        else:
+            yield "text", "<", ""
+            at = tag + 1
+            continue
+        name = name.lower()
+        yield "end" if closing else "start", name, rest
+        if name in _RAW and not closing:
+            end_tag = _RAW[name].search(html, at)
+            if end_tag is None:
+                return
+            at = end_tag.start()
+    if at < len(html):
+        yield "text", unescape(html[at:]), ""
+
+
 class Element:
-    __slots__ = ("tag", "path", "skipped", "above", "link_chars", "furniture", "in_body")
+    __slots__ = ("tag", "path", "skipped", "above", "furniture", "in_body", "depth")
 
     def __init__(self, tag: str, path: str, skipped: bool, above: Element | None, furniture: Furniture | None = None):
         self.tag, self.path, self.skipped, self.above = tag, path, skipped, above
-        self.link_chars = 0
         self.furniture = furniture
         self.in_body = tag in ("article", "main") or above is not None and above.in_body
+        self.depth = above.depth + 1 if above is not None else 0
 
 
 class Furniture:
     """An element marked as furniture, and what speaks against the mark."""
 
-    __slots__ = ("above", "aside", "chars", "holds")
+    __slots__ = ("above", "aside", "search", "chars", "holds")
 
-    def __init__(self, above: Furniture | None, aside: bool):
-        self.above, self.aside = above, aside
+    def __init__(self, above: Furniture | None, words: frozenset[str]):
+        self.above, self.aside, self.search = above, not words.isdisjoint(ASIDES), words == {"search"}
         self.chars = 0
         self.holds: set[str] = set()
 
@@ -91,59 +159,65 @@ def step_name(tag: str, classes: str) -> str:
     return ".".join([tag, *names])
 
 
-class Page(HTMLParser):
-    """The text blocks of a page, each with the element that holds it."""
+class Page:
+    """The text blocks of a page, each with the element that holds it and the length of its links."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.here = Element("", "", False, None)
-        self.blocks: list[tuple[Element, str]] = []
-        self.pending: list[str] = []
-        self.links = 0
-        self.feed(html)
-        self.close()
+        self.open: Counter[str] = Counter()
+        self.blocks: list[tuple[Element, str, int]] = []
+        self.pending: list[tuple[Element, str, bool]] = []
+        for kind, text, rest in markup(html):
+            if kind == "text":
+                if not self.here.skipped:
+                    self.pending.append((self.here, text, self.open["a"] > 0))
+            elif kind == "start":
+                self._start(text, rest)
+            else:
+                self._end(text)
         self._end_block()
         self._drop_furniture()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, rest: str) -> None:
         if tag in BLOCKS:
             self._end_block()
             self._close_open(tag)
         elif tag == "br":
-            self.pending.append(" ")
-        if tag in VOID:
+            self.pending.append((self.here, " ", False))
+        above = self.here.furniture
+        if tag in FIELDS or tag in ("article", "main"):
+            x = above
+            while x is not None:
+                x.holds.add("field" if tag in FIELDS else tag)
+                x = x.above
+        if tag in VOID or self.here.depth >= MOST_DEPTH or tag in _SLASH_CLOSES and rest.endswith("/"):
             return
-        found = dict(attrs) if attrs else {}
-        names = found.get("class") or ""
+        found = attributes(rest)
+        names = found.get("class", "")
         skipped = self.here.skipped or tag in UNREAD or "hidden" in found
-        furniture = self.here.furniture
-        if not skipped:
-            words = self._marks(tag, names, found)
-            if words:
-                furniture = Furniture(furniture, not words.isdisjoint(ASIDES))
-            elif tag in ("article", "main"):
-                x = furniture
-                while x is not None:
-                    x.holds.add(tag)
-                    x = x.above
-        if skipped and not self.here.skipped or furniture is not self.here.furniture:
-            self._end_block()
+        words = self._marks(tag, names, found) if not skipped else None
         path = f"{self.here.path}/{step_name(tag, names)}" if tag in BLOCKS else self.here.path
-        self.here = Element(tag, path, skipped, self.here, furniture)
-        self.links += tag == "a"
+        self.here = Element(tag, path, skipped, self.here, Furniture(above, words) if words else above)
+        self.open[tag] += 1
 
-    @staticmethod
-    def _marks(tag: str, names: str, found: dict[str, str | None]) -> frozenset[str]:
-        """What marks an element as furniture. Headings and paragraphs often have ids made from their words."""
+    def _marks(self, tag: str, names: str, found: dict[str, str]) -> frozenset[str]:
+        """What marks an element as furniture. Headings and paragraphs often have ids made from their words.
+
+        The header of an article or of the main element holds its headline.
+        """
+        if tag == "header" and self.here.in_body:
+            return frozenset()
         if tag in SKIPPED:
             return frozenset((tag,))
         if not found or tag in ("body", "html", "article", "main") or tag in _HEADINGS:
             return frozenset()
-        return furniture_words(f"{names} {'' if tag == 'p' else found.get('id') or ''} {found.get('role') or ''}")
+        return furniture_words(f"{names} {'' if tag == 'p' else found.get('id', '')} {found.get('role', '')}")
 
     def _close_open(self, tag: str) -> None:
         """End the paragraph, list item or cell that the start of ``tag`` implies is over."""
         ends = _CLOSES_ITSELF.get(tag, ())
+        if not any(self.open[t] for t in _CLOSED_BY_BLOCK) and not (ends and self.open[tag]):
+            return
         x: Element | None = self.here
         while x is not None and x.above is not None and x.tag not in CONTAINERS - {"td"} and x.tag not in ends:
             if x.tag in _CLOSED_BY_BLOCK or x.tag == tag and ends:
@@ -151,13 +225,13 @@ class Page(HTMLParser):
             x = x.above
 
     def _leave(self, element: Element) -> None:
-        while self.here is not element:
-            self.links -= self.here.tag == "a"
+        while self.here is not element.above:
+            self.open[self.here.tag] -= 1
             self.here = self.here.above
-        self.links -= element.tag == "a"
-        self.here = element.above
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         x: Element | None = self.here
         while x is not None and x.tag != tag:
             if x.tag in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED:
@@ -165,22 +239,21 @@ class Page(HTMLParser):
             x = x.above
         if x is None or x.above is None:
             return
-        if tag in BLOCKS or x.skipped or x.furniture is not x.above.furniture:
+        if tag in BLOCKS:
             self._end_block()
         self._leave(x)
 
-    def handle_data(self, data: str) -> None:
-        if not self.here.skipped:
-            self.pending.append(data)
-            if self.links > 0:
-                self.here.link_chars += len(data)
-
     def _end_block(self) -> None:
-        if self.pending:
-            text = _SPACE.sub(" ", "".join(self.pending)).strip()
-            self.pending.clear()
+        """Close the block in hand. Furniture inside it, such as an advert in a paragraph, becomes a block of its own."""
+        parts: dict[Furniture | None, list[tuple[Element, str, bool]]] = {}
+        for part in self.pending:
+            parts.setdefault(part[0].furniture, []).append(part)
+        self.pending.clear()
+        for furniture, held in parts.items():
+            text = _SPACE.sub(" ", "".join(data for _, data, _ in held)).strip()
             if text:
-                self.blocks.append((self.here, text))
+                element = self.here if furniture is self.here.furniture else held[0][0]
+                self.blocks.append((element, text, sum(len(data) for _, data, linked in held if linked)))
 
     def _drop_furniture(self) -> None:
         """Leave out the blocks in furniture, but believe no mark on an element that holds the page's main text.
@@ -189,7 +262,7 @@ class Page(HTMLParser):
         around an article or more than half of the text; ``ASIDES`` must hold both.
         """
         has_body, total = False, 0
-        for element, text in self.blocks:
+        for element, text, _ in self.blocks:
             total += len(text)
             has_body |= element.furniture is None and element.in_body
             x = element.furniture
@@ -199,13 +272,16 @@ class Page(HTMLParser):
 
         def dropped(x: Furniture | None) -> bool:
             while x is not None:
+                if x.search and "field" not in x.holds:
+                    x = x.above
+                    continue
                 signs = ("article" in x.holds) + (2 * x.chars > total)
                 if "main" not in x.holds and (has_body or signs < (2 if x.aside else 1)):
                     return True
                 x = x.above
             return False
 
-        self.blocks = [(element, text) for element, text in self.blocks if not dropped(element.furniture)]
+        self.blocks = [block for block in self.blocks if not dropped(block[0].furniture)]
 
     def containers(self) -> tuple[list[str], set[str]]:
         """The container path of every block, and the paths that hold main text as far as this page shows.
@@ -217,10 +293,9 @@ class Page(HTMLParser):
         scores: dict[str, float] = {}
         worths: dict[str, int] = {}
         places: list[str] = []
-        for element, text in self.blocks:
+        for element, text, link_chars in self.blocks:
             share, x, nearest, article = 1.0, element, None, None
-            worth = len(text) - min(len(text), 2 * element.link_chars)
-            element.link_chars = 0
+            worth = len(text) - min(len(text), 2 * link_chars)
             while x is not None:
                 if x.tag in CONTAINERS:
                     if share > 0.1:
@@ -257,64 +332,75 @@ def best_path(scores: dict[str, float]) -> str | None:
     return "/".join(steps)
 
 
+def path_code(path: str) -> int:
+    return int.from_bytes(hashlib.blake2b(path.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def container_votes(html: str | None) -> list[dict]:
+    """For each container path of a page: whether the page names it, and checksums of its text and of all text."""
+    if not html:
+        return []
+    page = Page(html)
+    places, named = page.containers()
+    sums: dict[str, int] = {}
+    whole = 0
+    for path, (_, text, _) in zip(places, page.blocks):
+        data = text.encode("utf-8", "surrogatepass")
+        sums[path], whole = zlib.crc32(data, sums.get(path, 0)), zlib.crc32(data, whole)
+    return [{"path": path_code(path), "named": path in named, "sum": value, "whole": whole} for path, value in sums.items()]
+
+
+def main_text(html: str | None, changes: list[dict] | None) -> str:
+    """The text in the containers that the page names, as changed by its host."""
+    if not html:
+        return ""
+    page = Page(html)
+    places, named = page.containers()
+    verdicts = {c["path"]: c["keep"] for c in changes or ()}
+    chosen = {p for p in set(places) if verdicts.get(path_code(p), p in named)} if verdicts else named
+    own, shared = ([text for path, (_, text, _) in zip(places, page.blocks) if path in held] for held in (named, chosen))
+    return "\n".join(shared if 2 * sum(map(len, shared)) >= sum(map(len, own)) else own)
+
+
+def host_changes(votes: DataFrame) -> DataFrame:
+    """Where a host overrules its pages: ``page``, ``path`` and whether to ``keep`` what lies there.
+
+    ``votes`` has a row per ``page`` and container ``path``. A path stays when most pages of the host that have it name it, and goes when most do not, or
+    when three pages or more, not all copies of one page, have it with the same text. On a tie each page decides.
+    """
+    repeated = (F.min("sum") == F.max("sum")) & (F.min("whole") < F.max("whole")) & (F.count(F.lit(1)) >= 3)
+    margin = 2 * F.count_if("named") - F.count(F.lit(1))
+    verdicts = votes.groupBy("host", "path").agg(
+        F.when(repeated, False).when(margin > 0, True).when(margin < 0, False).alias("keep")).where("keep IS NOT NULL")
+    return votes.join(verdicts, ["host", "path"]).where("keep <> named").select("page", "path", "keep").distinct()
+
+
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                       carry: Sequence[str] | None = None) -> DataFrame:
     """The main text of every page.
 
     First every page names the containers that hold its text, less links and
     furniture (menus, headers, footers, sidebars, notices, adverts, forms,
-    comments), by their paths of tags and classes. A path wins its host when most pages that have it name it,
-    and is furniture when three pages or more, not all copies of one page, have it with the same text. Pages are then read again: their text is
-    what lies in winning containers and in those that the page itself names, without the host's furniture. Where that
-    leaves less than half of what the page names, the page's own containers hold.
+    comments), by their paths of tags and classes. The pages of a host then vote on all of its paths (see ``host_changes``), and
+    every page is read again by the winning ones. Where the vote would take more than half of what a page names, the page's own
+    containers hold. Only votes are shuffled, and pages meet the few changes that concern them.
 
     Returns ``doc`` (columns in ``carry``) and ``text``: blocks in page order joined by line feeds,
     white space inside a block reduced to single spaces, character references decoded. Null or empty html gives
-    an empty text. Pages without a url form one host.
+    an empty text, and malformed markup is read as far as it goes. Pages without a url form one host. Repeated rows vote each and get the same text. An empty table gives no rows.
     """
-    host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url_col}`"), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)),
-                      F.lit(""))
-
-    def vote():
-        def votes_of(html: str | None) -> list[dict]:
-            if not html:
-                return []
-            page = Page(html)
-            places, named = page.containers()
-            sums: dict[str, int] = {}
-            whole = 0
-            for path, (_, text) in zip(places, page.blocks):
-                data = text.encode("utf-8", "surrogatepass")
-                sums[path], whole = zlib.crc32(data, sums.get(path, 0)), zlib.crc32(data, whole)
-            return [{"path": path, "named": path in named, "sum": value, "whole": whole} for path, value in sums.items()]
-        return lambda batch: {"vote": [votes_of(h) for h in batch["html"]]}
-
-    votes = map_batches(pages.select(host.alias("host"), F.col(f"`{html_col}`").alias("html")), vote, T.StructType([
-        T.StructField("vote", T.ArrayType(T.StructType([
-            T.StructField("path", T.StringType()), T.StructField("named", T.BooleanType()),
-            T.StructField("sum", T.LongType()), T.StructField("whole", T.LongType())])))]), keep=("host",))
-    counted = votes.select("host", F.inline("vote")).groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if("named").alias("votes"),
-        ((F.min("sum") == F.max("sum")) & (F.min("whole") < F.max("whole"))).alias("same")).where("pages > 1")
-    order = Window.partitionBy("host").orderBy(F.desc("pages"), F.length("path"), "path")
-    repeated = F.col("same") & (F.col("pages") >= 3)
-    winners = cut_lineage(counted.withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= SHARED_PATHS).groupBy("host").agg(
-        F.collect_list(F.when(~repeated & (2 * F.col("votes") > F.col("pages")), F.col("path"))).alias("winners"),
-        F.collect_list(F.when(repeated, F.col("path"))).alias("furniture")))
-
-    def read():
-        def main_text(html: str | None, winners: list[str] | None, furniture: list[str] | None) -> str:
-            if not html:
-                return ""
-            page = Page(html)
-            places, named = page.containers()
-            chosen = named.union(winners or ()).difference(furniture or ())
-            own = [text for path, (_, text) in zip(places, page.blocks) if path in named]
-            shared = [text for path, (_, text) in zip(places, page.blocks) if path in chosen]
-            return "\n".join(shared if 2 * sum(map(len, shared)) >= sum(map(len, own)) else own)
-        return lambda batch: {"text": [main_text(*row) for row in zip(batch["html"], batch["winners"], batch["furniture"])]}
-
-    rows = with_doc(pages, carry or pages.columns, host=host, html=F.col(f"`{html_col}`"))
-    return map_batches(rows.join(winners, "host", "left").drop("host"), read,
+    url, html = F.col(f"`{url_col}`"), F.col(f"`{html_col}`")
+    host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
+    page = F.xxhash64(url, html)
+    votes = map_batches(pages.select(page.alias("page"), host.alias("host"), html.alias("html")),
+                        lambda: lambda batch: {"vote": [container_votes(h) for h in batch["html"]]},
+                        T.StructType([T.StructField("vote", T.ArrayType(T.StructType([
+                            T.StructField("path", T.LongType()), T.StructField("named", T.BooleanType()),
+                            T.StructField("sum", T.LongType()), T.StructField("whole", T.LongType())])))]), keep=("page", "host"))
+    changes = cut_lineage(host_changes(cut_lineage(votes.select("page", "host", F.inline("vote")))))
+    by_page = changes.groupBy("page").agg(F.collect_list(F.struct("path", "keep")).alias("changes"))
+    if changes.count() <= BROADCAST_CHANGES:
+        by_page = F.broadcast(by_page)
+    rows = with_doc(pages, carry or pages.columns, page=page, html=html).join(by_page, "page", "left").drop("page")
+    return map_batches(rows, lambda: lambda batch: {"text": [main_text(*row) for row in zip(batch["html"], batch["changes"])]},
                        T.StructType([T.StructField("text", T.StringType())]))

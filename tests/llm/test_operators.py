@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -13,10 +14,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import chat, jaccard_join, language_id, quality_rules
+from ledgerlake.llm import chat, html_extract, jaccard_join, language_id, quality_rules
 from ledgerlake.llm.chat_template import TemplateError, compile_template
 from ledgerlake.llm.exact_dedup import exact_duplicates
-from ledgerlake.llm.html_extract import extract_main_text
+from ledgerlake.llm.html_extract import extract_main_text, main_text
 from ledgerlake.llm.language_id import identify_language
 from ledgerlake.llm.mixing import leaf_budgets, mix_sources
 from ledgerlake.llm.packing import Limits, load_encoding, pack_documents, token_ids
@@ -208,6 +209,59 @@ def test_text_spread_over_several_containers(spark):
     assert got[5] == "Short\n" + ("Story " * 50).strip()
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<p>a<![hello[x]]>b</p>", "ab"), ("<p>Left <svg/>right <script>x</script>and <button>no</button>on<span class=ad>buy</span></p>", "Left right and on"),
+    ("<article><header><h1>Headline</h1></header><p>T <math><mi>x</mi></math></p><section class=search><p>On searching</p></section></article>"
+     "<header>Site</header>", "Headline\nT x\nOn searching"),
+    ("<article><p>Text</article><div class=search>Find: <input></div>", "Text"), ('<p>1 < 2 &amp; 3 <a title="x>y">z</a>', "1 < 2 & 3 z"),
+    ("<p>a</p><!-- never closed", "a"), ("<p>a</p><a href='x>b</a><p>c", "a\nb\nc")])
+def test_odd_markup(html, text):
+    assert main_text(html, None) == text
+
+
+@pytest.mark.parametrize("html", ["<a " * 30_000, "<a x='>' " * 10_000, "<div>" * 60_000 + "x", "<b>" * 30_000 + "<h1>x" * 30_000, "<p>" + "</x>" * 60_000])
+def test_malformed_pages_take_no_longer_than_others(html):
+    begin = time.process_time()
+    main_text(html, None)
+    assert time.process_time() - begin < 10
+
+
+@given(st.text(alphabet="<>/!-= 'ap&;\"", max_size=60))
+@settings(max_examples=300, deadline=None)
+def test_any_text_is_read_as_a_page(html):
+    main_text(html, None)
+
+
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_pages_follow_a_plain_vote(spark, monkeypatch, broadcast):
+    # Invented pages: containers that hold text on some pages and links on others, and one notice that all share.
+    monkeypatch.setattr(html_extract, "BROADCAST_CHANGES", broadcast)
+    rng = np.random.default_rng(10)
+    rows = []
+    for k in range(40):
+        parts = [f"<div class=c{c}>" + (f"<a>link {k} {c}</a>" if rng.random() < .4 else f"<p>text {k} {c} " + "w " * int(rng.integers(1, 30))) + "</div>"
+                 for c in rng.permutation([chr(97 + x) for x in range(6)])]
+        others = "".join(f"<div class=x{chr(97 + x // 26)}{chr(97 + x % 26)}>other {k} {x}</div>" for x in range(60 if k % 3 == 0 else 0))
+        rows.append((f"http://h{k % 3}.example/{k}", "<body>" + "".join(parts) + others + "<div class=note>All rights reserved</div></body>"))
+    got = {r.doc.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "url string, html string"), carry=["url"]).collect()}
+    for host in range(3):
+        held = [(url, html, html_extract.container_votes(html)) for url, html in rows if url.startswith(f"http://h{host}.")]
+        by_path = {}
+        for _, _, votes in held:
+            for v in votes:
+                by_path.setdefault(v["path"], []).append(v)
+        keep = {}
+        for path, votes in by_path.items():
+            share = np.mean([v["named"] for v in votes])
+            if len(votes) > 2 and len({v["sum"] for v in votes}) == 1 and len({v["whole"] for v in votes}) > 1:
+                keep[path] = False
+            elif share != .5:
+                keep[path] = bool(share > .5)
+        for url, html, _ in held:
+            assert got[url] == main_text(html, [{"path": p, "keep": k} for p, k in keep.items()])
+            assert "reserved" not in got[url]
+
+
 # Language
 
 def test_language_of_held_out_texts(spark):
