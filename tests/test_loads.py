@@ -158,7 +158,8 @@ def test_rerun_on_one_target_adds_nothing_until_forced(spark, small_dir, tmp_pat
 
 @pytest.mark.parametrize("header", [False, True])
 def test_export_keeps_line_breaks_and_quotes(spark, tmp_path, header):
-    rows = [(1, 'one\ntwo, "three"'), (2, None), (3, "plain"), (4, "a\r\nb")]
+    rows = [(1, 'one\ntwo, "three"'), (2, None), (3, "plain"), (4, "a\r\nb"), (5, "NULL"), (6, 'x,"NULL",y'), (7, ""), (8, ',NULL,\n"'),
+            (9, "NULL\nNULL")]
     path = str(tmp_path / "out")
     loads.write_export(spark.createDataFrame(rows, "id long, note string").coalesce(1), path, header=header)
     back = loads.read_export(spark, path, spark.createDataFrame([], "id long, note string").schema, header=header)
@@ -205,3 +206,32 @@ def test_load_stopped_at_any_step_gives_each_result_once(spark, small_dir, tmp_p
     # Also the rows of stopped runs, read past the commit records, share no load id with finished ones.
     left = spark.read.parquet(f"{target}/summary").groupBy("load_id").agg({"run_id": "approx_count_distinct"})
     assert left.where("`approx_count_distinct(run_id)` > 1").isEmpty()
+
+
+def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up notes with quotes and line breaks, in a single file that is cut at any byte.
+    rows = [(k, f"line {k}\n" * (k % 4) + 'a "word", ' * (k % 3)) for k in range(500)]
+    path = str(tmp_path / "out")
+    schema = "id long, note string"
+    loads.write_export(spark.createDataFrame(rows, schema).coalesce(1), path)
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+        back = loads.read_export(spark, path, spark.createDataFrame([], schema).schema)
+        assert sorted(tuple(r) for r in back.collect()) == rows
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+
+
+def test_export_times_of_any_precision_and_values_of_another_type(spark, tmp_path):
+    import datetime as dt
+
+    schema = spark.createDataFrame([], "id long, at timestamp_ntz, done boolean").schema
+    (tmp_path / "times.csv").write_bytes("\ufeff1,2026-05-17 00:00,1\r\n2,2026-05-17 10:20:30,0\r\n3,2026-05-17 10:20:30.123,NULL\r\n4,NULL,1".encode())
+    got = {r.id: (r.at, r.done) for r in loads.read_export(spark, str(tmp_path / "times.csv"), schema).collect()}
+    assert got == {1: (dt.datetime(2026, 5, 17), True), 2: (dt.datetime(2026, 5, 17, 10, 20, 30), False),
+                   3: (dt.datetime(2026, 5, 17, 10, 20, 30, 123000), None), 4: (None, True)}
+    (tmp_path / "bad.csv").write_text("1,soon,1\r\n")
+    with pytest.raises(Exception, match="at is no timestamp_ntz: soon"):
+        loads.read_export(spark, str(tmp_path / "bad.csv"), schema).collect()
