@@ -33,21 +33,35 @@ def grant_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("kind") == "grant").select("seq", "tenant_id", "role_id", "menu_search")
 
 
+def path_pieces(nodes: DataFrame) -> DataFrame:
+    """Every distinct run of up to three characters in each node's ``path``, as ``piece``."""
+    places = F.sequence(F.lit(1), F.greatest(F.length("path"), F.lit(1)))
+    pieces = F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(
+        *[F.substring("path", at, F.lit(size)) for size in range(4)]))))
+    return nodes.select("menu_id", "path", F.explode(pieces).alias("piece"))
+
+
+def rarest_pieces(searches: DataFrame, index: DataFrame) -> DataFrame:
+    """For each search ``text``, that run of three characters which the fewest paths hold; none if one is in no path."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - 2, F.lit(1))), lambda at: F.substring("text", at, F.lit(3)))
+    held = index.groupBy("piece").agg(F.count(F.lit(1)).alias("held"))
+    counted = searches.select("text", F.explode(runs).alias("piece")).join(held, "piece", "left")
+    return counted.groupBy("text").agg(F.min_by("piece", F.coalesce("held", F.lit(0))).alias("piece"), F.count_if(
+        F.col("held").isNull()).alias("unheard")).where("unheard = 0").select("text", "piece")
+
+
 def resolve_menu(requests: DataFrame, menus: DataFrame) -> DataFrame:
     """The active node each grant request names: a path fragment match wins over a name match, then the lowest id.
 
-    Each distinct search is matched once. A fragment is compared only with the paths that hold its first three
-    characters, so neither match pairs all searches with all nodes.
+    Each distinct search is matched once, and only with the paths that hold its rarest three characters: a
+    search that starts like every path still meets few of them.
     """
     reqs = grant_requests(requests).withColumn("text", F.lower("menu_search"))
     searches = reqs.select("text", F.trim("text").alias("name")).where("text IS NOT NULL").distinct()
     nodes = menus.where(F.col("status") == 1).select(
         "menu_id", normalize_path("path").alias("path"), F.lower(F.trim("menu_name")).alias("name"))
-    places = F.sequence(F.lit(1), F.greatest(F.length("path"), F.lit(1)))
-    starts = F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(
-        *[F.substring("path", at, F.lit(size)) for size in range(4)]))))
-    by_path = nodes.select("menu_id", "path", F.explode(starts).alias("start")).join(
-        searches.withColumn("start", F.substring("text", 1, 3)), "start").where(
+    index = path_pieces(nodes)
+    by_path = index.join(rarest_pieces(searches, index), "piece").where(
         F.contains("path", "text")).groupBy("text").agg(F.min("menu_id").alias("of_path"))
     by_name = searches.join(nodes.groupBy("name").agg(F.min("menu_id").alias("of_name")), "name").select("text", "of_name")
     found = F.coalesce("of_path", "of_name")

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from ledgerlake.session import cut_lineage
 
 
-# Largest dimension, in rows, that is hinted for broadcast (narrow rows, so
-# well under the memory a broadcast may take on every executor).
-DIMENSION_ROW_LIMIT = 1_000_000
-
+# Largest dimension that is hinted for broadcast, in rows and in bytes of their text form, so that wide rows are not
+# sent to every executor because they are few.
+DIMENSION_ROW_LIMIT, DIMENSION_BYTE_LIMIT = 1_000_000, 128 << 20
 
 # A plan whose estimated size in bytes is within this needs no count.
 DIMENSION_BYTES = 32 << 20
@@ -37,10 +36,13 @@ def is_dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
     """Whether ``df`` is small enough to send to every executor.
 
     Spark's own estimate, from the sizes of the files behind ``df``, settles most cases without a job. It
-    overrates joins, so a larger estimate is checked by counting at most ``max_rows + 1`` rows.
+    overrates joins, so a larger estimate is checked by measuring at most ``max_rows + 1`` rows.
     """
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= DIMENSION_BYTES or df.limit(max_rows + 1).count() <= max_rows
+    if estimate <= DIMENSION_BYTES:
+        return True
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(F.length(F.to_json(F.struct("*"))))).first()
+    return rows <= max_rows and (size or 0) <= DIMENSION_BYTE_LIMIT
 
 
 def broadcast_dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:

@@ -13,14 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: timestamps are zone-less and compared
-# in UTC, adaptive execution re-plans joins and coalesces small shuffles, and
-# skewed join partitions are split at run time.
+# in UTC, adaptive execution re-plans joins and coalesces small shuffles,
+# skewed join partitions are split at run time, and a checkpoint is removed once no result needs it any more.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -70,7 +71,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
     Used where a result feeds several consumers or a long plan: a lost
-    executor then costs recomputing from the copy, not from the sources.
+    executor then costs recomputing from the copy, not from the sources. The copy
+    belongs to the result: it goes when nothing in the session refers to it any more.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()

@@ -143,3 +143,11 @@ def test_administrators_need_three_active_rows(spark):
                                  "assignment_id long, administrator_id long, tenant_id long, role_id long, status int")
     assert [tuple(r) for r in ops.tenant_administrators(held, people, roles).collect()] == [
         (7, 1, "Ana", "Paz", None, None, 1, "ad", "admin", True)]
+
+
+def test_menu_search_meets_only_paths_with_its_rarest_part(spark):
+    nodes = spark.createDataFrame([(k, f"/app/menu/page{k:03}") for k in range(200)] + [(900, None)], "menu_id long, path string")
+    index = ops.path_pieces(nodes)
+    searches = spark.createDataFrame([("/app/menu/page123",), ("/app/menu/none",), ("/",), ("",)], "text string")
+    met = index.join(ops.rarest_pieces(searches, index), "piece").groupBy("text").count().collect()
+    assert {r.text: r["count"] for r in met} == {"/app/menu/page123": 1, "/": 200, "": 200}
