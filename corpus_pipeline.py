@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: each stage reads what the one before it wrote."""
+"""From raw documents to packed training sequences: each stage reads what the one before it wrote.
+
+Null and empty texts fail the quality rules and go no further, so do texts of fewer than 50 words. Of repeated
+rows one stays. Null languages and sources are branches of the mix like others. Empty tables give no sequences.
+"""
 
 from __future__ import annotations
 
@@ -24,12 +28,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with identical text."""
+    """One document of each group with identical text: the one with the smallest id."""
     return exact_duplicates(docs).where("kept").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 percent of its 5-word shingles."""
+    """One document of each group that links by sharing at least 80 percent of 5-word shingles: the one with the smallest id."""
     return drop_near_duplicates(docs)
 
 

@@ -167,7 +167,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     cluster, and one prefix tree finds its links. Clusters above ``TREE_ITEMS`` are solved in several trees.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id`` (smallest id of the group). Null texts and texts
-    without words have no shingles and link with nothing. Repeated rows stay repeated.
+    without words have no shingles and link with nothing. Repeated rows stay repeated. An empty table gives no rows.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sets = cut_lineage(set_starts(texts, width, percent))

@@ -105,7 +105,7 @@ def identify_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", te
 
     Returns ``id_col``, ``learned_from``, ``lang_pred`` and ``score`` (its probability). Texts that
     are null or hold no letter get ``und`` with score 0, as do all texts when no row names a language.
-    Repeated rows get equal predictions.
+    Repeated rows get equal predictions. An empty table gives no rows.
     """
     key, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
     learnable = docs.where(learn)

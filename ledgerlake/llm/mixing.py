@@ -80,6 +80,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     a branch named ``(none)``. Documents without words come with each whole
     epoch and where they fall inside the prefix; a leaf without any words is
     left out. Rows that repeat an id share their place and are drawn together.
+    An empty table gives no rows.
     """
     names = list(levels)
     key, tokens = F.col(f"`{id_col}`"), word_count(F.col(f"`{text_col}`"))

@@ -108,7 +108,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     least ``LEAST_RATIO``. Without trusted rows every ratio is 0, and the base rules decide.
 
     Returns ``doc`` (columns in ``carry``), the counts, ``base_failed``, ``ratio`` and
-    ``kept``. Null texts count as empty and fail. Repeated rows get equal verdicts.
+    ``kept``. Null texts count as empty and fail. Repeated rows get equal verdicts. An empty table gives no rows.
     """
     table = ratio_table(docs, trusted, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(table)

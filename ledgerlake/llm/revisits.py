@@ -45,6 +45,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``outcome`` (``resolved``, ``changed``, ``unverified``: nothing to compare, ``missing``: no earlier response),
     ``status`` and ``headers`` (of the resolved response, else null). Only responses with a 2xx status count.
     A null url or time matches nothing. Of responses at one time the largest id counts. Repeated rows stay repeated.
+    An empty table gives no rows.
     """
     rows = records.select(
         "record_id", canonical_url(F.col("url")).alias("url_key"),

@@ -1,5 +1,6 @@
 """Each training-data operator against a brute-force answer on small made-up rows, odd ones included."""
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -93,6 +94,62 @@ def test_mix_meets_budgets_and_shares_shortage_among_siblings(spark):
     assert mix_sources(docs.limit(0), levels, {}, 1.0, 1, 3).count() == 0
 
 
+def poured(budget, tree):
+    """Leaf budgets of a tree of (weight, tokens) leaves and (weight, subtree) branches, child after child."""
+    def room(node):
+        weight, held = node
+        return 0 if weight == 0 else held if not isinstance(held, dict) else sum(map(room, held.values()))
+
+    open_nodes, given = {k: n for k, n in tree.items() if room(n) > 0}, dict.fromkeys(tree, 0.0)
+    while open_nodes:
+        whole = sum(n[0] for n in open_nodes.values())
+        full = [k for k, n in open_nodes.items() if budget * n[0] / whole >= room(n)]
+        for k in full or open_nodes:
+            given[k] = room(tree[k]) if full else budget * tree[k][0] / whole
+        budget -= sum(given[k] for k in full)
+        open_nodes = {k: n for k, n in open_nodes.items() if full and k not in full}
+    leaves = {}
+    for k, (_, held) in tree.items():
+        leaves |= {(k, *path): b for path, b in poured(given[k], held).items()} if isinstance(held, dict) else {(k,): given[k]}
+    return leaves
+
+
+def test_three_level_budgets_equal_a_plain_pour(spark):
+    rng = np.random.default_rng(13)
+    rows, tree = [], {}
+    for a in "ab":
+        for b in "cde":
+            for c in "fghi"[:int(rng.integers(1, 5))]:
+                tokens, weights = int(rng.integers(1, 300)), {x: [0.0, 1.0, 2.0, 5.0][ord(x) % 4] for x in (a, b, c)}
+                rows.append((a, b, c, tokens, *weights.values()))
+                tree.setdefault(a, (weights[a], {}))[1].setdefault(b, (weights[b], {}))[1][c] = (weights[c], 2 * tokens)
+    supply = spark.createDataFrame(rows, "top string, mid string, leaf string, tokens long, top_weight double, mid_weight double, leaf_weight double")
+    for total in (0, 50, 400, 1500, 100_000):
+        got = {(r.top, r.mid, r.leaf): r.budget for r in leaf_budgets(supply, ["top", "mid", "leaf"], total, 2).collect()}
+        expected = poured(total, tree)
+        assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) <= 1 for k in got)
+
+
+def test_drawn_prefix_equals_a_plain_cut(spark):
+    rng = np.random.default_rng(14)
+    rows = [(k, "w " * int(rng.integers(0, 20)), "en", f"s{k % 2}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    drawn = mix_sources(docs, {"source": F.col("source")}, {"source": {"s0": 3.0}}, total_share=1.0, max_epochs=4, seed=5).collect()
+    for source in ("s0", "s1"):
+        own = {k: len(t.split()) for k, t, _, s in rows if s == source}
+        budget = next(r.budget for r in drawn if r.source == source)
+        whole, rest = divmod(budget, sum(own.values()))
+        places = {r.doc_id: r.place for r in docs.where(F.col("source") == source).select(
+            "doc_id", F.xxhash64("doc_id", F.lit(whole).cast("int"), F.lit(5)).alias("place")).collect()}
+        expected = [(k, e) for k in own for e in range(whole)]
+        for k in sorted(own, key=lambda k: (places[k], k)):
+            if rest <= 0:
+                break
+            expected.append((k, whole))
+            rest -= own[k]
+        assert sorted((r.doc.doc_id, r.epoch) for r in drawn if r.source == source) == sorted(expected)
+
+
 # Quality
 
 def test_room_of_all_leaves_is_summed_without_a_window(spark):
@@ -412,6 +469,23 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(df.limit(0)).count() == 0
 
 
+def test_revisits_equal_a_plain_search(spark):
+    rng = np.random.default_rng(15)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(k, f"http://{'abc'[rng.integers(0, 3)]}.example/", start + dt.timedelta(hours=int(rng.integers(0, 60))),
+             "response" if rng.random() < .4 else "revisit", int(rng.choice([200, 200, 404])), "xy"[rng.integers(0, 2)]) for k in range(300)]
+    df = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp_ntz, kind string, status int, digest string").withColumn(
+        "headers", F.expr("cast(array() AS array<struct<name:string,value:string>>)"))
+    got = {r.record_id: (r.source_id, r.outcome) for r in resolve_revisits(df).collect()}
+    expected = {}
+    for k, url, at, kind, _, digest in rows:
+        if kind == "revisit":
+            _, source, known = max(((a, i, d) for i, u, a, t, s, d in rows if t == "response" and s == 200 and u == url and a < at),
+                                   default=(None, None, None))
+            expected[k] = (source, "missing" if source is None else "resolved" if known == digest else "changed")
+    assert got == expected
+
+
 def test_canonical_url(spark):
     urls = ["HTTP://user@WWW.A.example:80/Path/?b=2&a=1&utm_medium=x#top", "//a.example/Path?a=1&b=2", "not a url", None]
     df = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u")))
