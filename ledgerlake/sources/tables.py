@@ -7,10 +7,20 @@ lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
+
+# File footers that one task reads.
+FOOTERS_PER_TASK = 200
 
 _PARAM = T.StructType([
     T.StructField("name", T.StringType()),
@@ -82,22 +92,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def describe(schema: T.StructType) -> str:
+    """Column names and types, nullability aside."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def footer_schema(path: str) -> str | None:
+    """The schema in a file's footer; None where only Spark can open the file."""
+    try:
+        system, place = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+        with system.open_input_file(place) as file:
+            return describe(from_arrow_schema(pq.read_schema(file), prefer_timestamp_ntz=True))
+    except (OSError, ImportError, pa.ArrowException, PySparkTypeError):
+        return None
+
+
 def check_file_schemas(spark: SparkSession, files: list[str], name: str, threads: int = 16) -> None:
     """Fail unless every file's own schema equals the declared schema of ``name``.
 
-    Column names and types must match exactly (nullability aside). Footers
-    are read a few at a time in parallel; each file is checked on its own,
-    so a file with a missing, extra or retyped column is found.
+    Column names and types must match exactly (nullability aside). Each file is checked on its own,
+    so a file with a missing, extra or retyped column is found. The footers of many files are read by the executors. Spark itself
+    looks up those that did not match there, or could not be opened, and its answer counts.
     """
-    want = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name].fields]
+    want = describe(SCHEMAS[name])
+    if len(files) > threads:
+        def unlike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([footer_schema(p) != want for p in batch.column(0).to_pylist()], pa.bool_()))
 
-    def found(path: str) -> list[tuple[str, str]]:
-        return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+        paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(-(-len(files) // FOOTERS_PER_TASK))
+        files = [row.path for row in paths.mapInArrow(unlike, "path string").collect()]
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for path, got in zip(files, pool.map(found, files)):
+        for path, got in zip(files, pool.map(lambda f: describe(spark.read.parquet(f).schema), files)):
             if got != want:
-                raise ValueError(f"{path}: schema {got} does not match the declared {name} schema {want}")
+                raise ValueError(f"{path}: schema ({got}) does not match the declared {name} schema ({want})")
 
 
 def read_strict(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -107,7 +136,7 @@ def read_strict(spark: SparkSession, path: str, name: str) -> DataFrame:
     NULLs or being silently cast.
     """
     reader = spark.read.schema(SCHEMAS[name])
-    check_file_schemas(spark, reader.parquet(path).inputFiles(), name)
+    check_file_schemas(spark, [unquote(f) for f in reader.parquet(path).inputFiles()], name)
     return reader.parquet(path)
 
 

@@ -104,3 +104,21 @@ def test_strict_read_rejects_a_file_missing_a_column(spark, small_dir, tmp_path)
     good.limit(5).drop("option_name").coalesce(1).write.mode("append").parquet(folder)
     with pytest.raises(ValueError):
         read_strict(spark, folder, "selections")
+
+
+def test_footers_of_many_files_are_read_by_the_executors(spark, small_dir, tmp_path, monkeypatch):
+    from ledgerlake.sources import tables
+
+    rows = tables.read_table(spark, small_dir, "tenants")
+    folder = str(tmp_path / "a folder")
+    rows.repartition(30).write.parquet(folder)
+    looked_up = []
+    describe = tables.describe
+    monkeypatch.setattr(tables, "describe", lambda schema: looked_up.append(1) or describe(schema))
+    assert tables.read_strict(spark, folder, "tenants").count() == rows.count()
+    assert len(looked_up) == 1  # the declared schema alone: no file was looked up from the driver
+    rows.drop("status").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match="does not match the declared tenants schema"):
+        tables.read_strict(spark, folder, "tenants")
+    assert len(looked_up) == 3
+    assert tables.footer_schema("viewfs://store/file.parquet") is None
