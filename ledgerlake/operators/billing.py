@@ -352,9 +352,10 @@ def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
     """Recorded versus actual summary and detail rows of every complete load.
 
     A period that is reloaded daily has many overlapping windows. A member counts in a window where a selection of
-    theirs lies inside it and the one before lies before its start; a selection id sent several times
-    counts likewise. So every selection is linked to the member's previous one and to its own previous copy, and placed
-    among the window bounds of its period. It moves once, and what remains per period is a count for each set of places, from which all windows are summed.
+    theirs lies inside it and the one before lies before its start; a selection id sent several times counts likewise.
+    So every selection is linked to the member's previous one and to its own previous copy, and placed among the
+    window bounds of its period. It moves once, and what remains per period is a count for each set of places, from
+    which all windows are summed.
     """
     complete = headers.where(F.col("state") == "COMPLETE").select(
         "load_id", "tenant_id", "period_id", "window_from", "window_to", "summary_rows", "detail_rows"
@@ -391,9 +392,11 @@ def reconcile_counts(headers: DataFrame, selections: DataFrame) -> DataFrame:
             p[link] < F.col("start_place")))
         return F.aggregate(found, F.lit(0).cast("long"), lambda total, p: total + p["n"])
 
-    actual = bounded.join(bounds, keys).select(
-        "load_id", *keys, passed("starts", F.col("window_from")).alias("start_place"), passed("ends", F.col("end")).alias("end_place")).join(
-        counted, keys).select("load_id", inside("member_before").alias("actual_summary"), inside("copy_before").alias("actual_detail"))
+    placed = bounded.join(bounds, keys).select(
+        "load_id", *keys, passed("starts", F.col("window_from")).alias("start_place"),
+        passed("ends", F.col("end")).alias("end_place"))
+    actual = placed.join(counted, keys).select(
+        "load_id", inside("member_before").alias("actual_summary"), inside("copy_before").alias("actual_detail"))
     out = complete.join(actual, "load_id", "left").select(
         "load_id", "summary_rows", "detail_rows",
         F.coalesce("actual_summary", F.lit(0)).alias("actual_summary"),

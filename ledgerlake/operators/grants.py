@@ -43,7 +43,8 @@ def path_pieces(nodes: DataFrame) -> DataFrame:
 
 def rarest_pieces(searches: DataFrame, index: DataFrame) -> DataFrame:
     """For each search ``text``, that run of three characters which the fewest paths hold; none if one is in no path."""
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - 2, F.lit(1))), lambda at: F.substring("text", at, F.lit(3)))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - 2, F.lit(1))),
+                       lambda at: F.substring("text", at, F.lit(3)))
     held = index.groupBy("piece").agg(F.count(F.lit(1)).alias("held"))
     counted = searches.select("text", F.explode(runs).alias("piece")).join(held, "piece", "left")
     return counted.groupBy("text").agg(F.min_by("piece", F.coalesce("held", F.lit(0))).alias("piece"), F.count_if(

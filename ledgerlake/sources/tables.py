@@ -110,9 +110,9 @@ def footer_schema(path: str) -> str | None:
 def check_file_schemas(spark: SparkSession, files: list[str], name: str, threads: int = 16) -> None:
     """Fail unless every file's own schema equals the declared schema of ``name``.
 
-    Column names and types must match exactly (nullability aside). Each file is checked on its own,
-    so a file with a missing, extra or retyped column is found. The footers of many files are read by the executors. Spark itself
-    looks up those that did not match there, or could not be opened, and its answer counts.
+    Column names and types must match exactly (nullability aside). Each file is checked on its own, so a file with a
+    missing, extra or retyped column is found. The footers of many files are read by the executors. Spark itself looks
+    up those that did not match there, or could not be opened, and its answer counts.
     """
     want = describe(SCHEMAS[name])
     if len(files) > threads:

@@ -170,7 +170,8 @@ def run_load_status(source: DataFrame, out_dir: str, available_now: bool = True)
     """Keep the status table at ``out_dir/status`` up to date from a load-log stream."""
     table = f"{out_dir}/status"
     return runner.start(load_status(source), "load_status", f"{out_dir}/checkpoint",
-                        lambda df, bid: runner.write_update(df, table, bid, LOAD_STATUS_SCHEMA, ["load_id"]), "update", available_now)
+                        lambda df, bid: runner.write_update(df, table, bid, LOAD_STATUS_SCHEMA, ["load_id"]),
+                        "update", available_now)
 
 
 def read_load_status(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -181,7 +182,8 @@ def run_stage_counts(source: DataFrame, out_dir: str, available_now: bool = True
     """Keep hourly per-stage debug counts at ``out_dir/counts`` up to date."""
     table = f"{out_dir}/counts"
     return runner.start(stage_hour_counts(source), "debug_stage_counts", f"{out_dir}/checkpoint",
-                        lambda df, bid: runner.write_update(df, table, bid, STAGE_COUNT_SCHEMA, ["window_start", "stage"]), "update", available_now)
+                        lambda df, bid: runner.write_update(df, table, bid, STAGE_COUNT_SCHEMA, ["window_start", "stage"]),
+                        "update", available_now)
 
 
 def read_stage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -212,7 +214,8 @@ def stall_alerts(events: DataFrame, idle_minutes: float = STALL_MINUTES, as_of:
     def time(name: str) -> Column:
         return F.timestamp_add("MICROSECOND", F.col(name), ntz(EPOCH)).alias(name)
 
-    return found.select("load_id", "tenant_id", "alert", time("last_event_at"), time("quiet_since"), "last_stage", "last_log_id", "events")
+    return found.select("load_id", "tenant_id", "alert", time("last_event_at"), time("quiet_since"), "last_stage",
+                        "last_log_id", "events")
 
 
 def run_stall_alerts(source: DataFrame, out_dir: str, idle_minutes: float = STALL_MINUTES, as_of: dt.datetime | None = None,

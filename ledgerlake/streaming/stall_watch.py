@@ -15,8 +15,9 @@ _L, _S = T.LongType(), T.StringType()
 
 # Times are microseconds since 1970.
 ALERT_SCHEMA = T.StructType([
-    T.StructField("load_id", _L), T.StructField("tenant_id", _L), T.StructField("alert", _S), T.StructField("last_event_at", _L),
-    T.StructField("quiet_since", _L), T.StructField("last_stage", _S), T.StructField("last_log_id", _L), T.StructField("events", _L)])
+    T.StructField("load_id", _L), T.StructField("tenant_id", _L), T.StructField("alert", _S),
+    T.StructField("last_event_at", _L), T.StructField("quiet_since", _L), T.StructField("last_stage", _S),
+    T.StructField("last_log_id", _L), T.StructField("events", _L)])
 
 # The event with the highest log id, the number of events, and the log id that an open alert was raised on.
 LOAD_STATE = T.StructType([
@@ -27,9 +28,10 @@ LOAD_STATE = T.StructType([
 class StallWatch(StatefulProcessor):
     """Raises ``stalled`` for a load whose newest event says that it is loading, once that event is old enough.
 
-    The newest event is the one with the highest log id, however late it arrives. When a newer one turns up after an alert, the alert is
-    withdrawn (``resumed``), and raised again if the load is quiet for as long once more. A timer per load waits for that moment, so
-    nothing has to arrive for an alert. ``as_of`` sets a fixed clock for reading a past log; otherwise time is the stream's own.
+    The newest event is the one with the highest log id, however late it arrives. When a newer one turns up after an
+    alert, the alert is withdrawn (``resumed``), and raised again if the load is quiet for as long once more. A timer
+    per load waits for that moment, so nothing has to arrive for an alert. ``as_of`` sets a fixed clock for reading a
+    past log; otherwise time is the stream's own.
     """
 
     def __init__(self, idle_minutes: float = STALL_MINUTES, as_of: dt.datetime | None = None):
