@@ -73,16 +73,19 @@ def audit_filters(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     has the same text. A sketch of all texts clears those that are surely unique; only the rest is shuffled to compare
     texts in full. Documents are then counted by the set of filters they fail, and all figures are sums of those counts.
 
-    Returns a row per part, order of the filters (``filter_order``) and ``step``: documents ``kept`` after the step, ``removed``
-    by it, ``redundant`` (failing the step's filter, removed before), ``unique_fails`` (failing it alone), ``good_lost`` and
-    ``toxic_lost`` (removed here, labelled so), and ``shapley``: what the filter removes, summed over all orders.
+    Returns a row per part, order of the filters (``filter_order``) and ``step``: documents ``kept`` after the step,
+    ``removed`` by it, ``redundant`` (failing the step's filter, removed before), ``unique_fails`` (failing it alone),
+    ``good_lost`` and ``toxic_lost`` (removed here, labelled so), and ``shapley``: what the filter removes, summed
+    over all orders.
 
     Null texts are empty ones, and null parts form the part "". A null id has no smaller or larger ones. Repeated rows
-    count each and are not copies of each other; a label holds when any of a document's label rows says so. An empty table gives no rows.
+    count each and are not copies of each other; a label holds when any of a document's label rows says so. An empty
+    table gives no rows.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"),
-                        F.coalesce(F.col(f"`{part_col}`"), F.lit("")).alias("part"), text.alias("text"), F.xxhash64(text).alias("code"))
+                        F.coalesce(F.col(f"`{part_col}`"), F.lit("")).alias("part"), text.alias("text"),
+                        F.xxhash64(text).alias("code"))
     known = labels.groupBy(F.col(f"`{id_col}`").cast("long").alias("id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     counts = filter_masks(texts).join(known, "id", "left").groupBy("part", "mask").agg(
@@ -122,4 +125,5 @@ def audit_filters(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         total(lambda x: x["good"], removed).alias("good_lost"),
         total(lambda x: x["toxic"], removed).alias("toxic_lost"),
         # Each filter that a document fails comes first in an equal share of the orders.
-        total(lambda x: x["docs"] * (F.lit(every_order) / F.bit_count(x["mask"])).cast("long"), lambda x: fails(x, "own")).alias("shapley"))
+        total(lambda x: x["docs"] * (F.lit(every_order) / F.bit_count(x["mask"])).cast("long"),
+              lambda x: fails(x, "own")).alias("shapley"))

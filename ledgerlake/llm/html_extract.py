@@ -52,7 +52,8 @@ _CLOSES_ITSELF = {"li": ("ul", "ol"), "td": ("tr", "table"), "th": ("tr", "table
                   "dt": ("dl",)}
 
 # Elements whose content is no markup, and those that a slash closes.
-_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in "script style textarea title iframe noembed noframes".split()}
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
+        for tag in "script style textarea title iframe noembed noframes".split()}
 _SLASH_CLOSES = frozenset("svg math".split())
 
 # Elements nested deeper count as parts of the one around them, as in browsers.
@@ -83,8 +84,8 @@ def attributes(text: str) -> dict[str, str]:
 def markup(html: str) -> Iterator[tuple[str, str, str]]:
     """The parts of a page in order: ``text``, and ``start`` and ``end`` tags with their name and attributes.
 
-    Takes any input, in time proportional to its length: what is no tag or comment is text, a declaration ends at its first ``>``, and a
-    tag, comment or script that never ends takes the rest of the page.
+    Takes any input, in time proportional to its length: what is no tag or comment is text, a declaration ends at its
+    first ``>``, and a tag, comment or script that never ends takes the rest of the page.
     """
     at, quotes = 0, True
     while (tag := html.find("<", at)) >= 0:
@@ -365,8 +366,9 @@ def main_text(html: str | None, changes: list[dict] | None) -> str:
 def host_changes(votes: DataFrame) -> DataFrame:
     """Where a host overrules its pages: ``page``, ``path`` and whether to ``keep`` what lies there.
 
-    ``votes`` has a row per ``page`` and container ``path``. A path stays when most pages of the host that have it name it, and goes when most do not, or
-    when three pages or more, not all copies of one page, have it with the same text. On a tie each page decides.
+    ``votes`` has a row per ``page`` and container ``path``. A path stays when most pages of the host that have it
+    name it, and goes when most do not, or when three pages or more, not all copies of one page, have it with the same
+    text. On a tie each page decides.
     """
     repeated = (F.min("sum") == F.max("sum")) & (F.min("whole") < F.max("whole")) & (F.count(F.lit(1)) >= 3)
     margin = 2 * F.count_if("named") - F.count(F.lit(1))
@@ -379,15 +381,16 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                       carry: Sequence[str] | None = None) -> DataFrame:
     """The main text of every page.
 
-    First every page names the containers that hold its text, less links and
-    furniture (menus, headers, footers, sidebars, notices, adverts, forms,
-    comments), by their paths of tags and classes. The pages of a host then vote on all of its paths (see ``host_changes``), and
-    every page is read again by the winning ones. Where the vote would take more than half of what a page names, the page's own
-    containers hold. Only votes are shuffled, and pages meet the few changes that concern them.
+    First every page names the containers that hold its text, less links and furniture (menus, headers, footers,
+    sidebars, notices, adverts, forms, comments), by their paths of tags and classes. The pages of a host then vote on
+    all of its paths (see ``host_changes``), and every page is read again by the winning ones. Where the vote would
+    take more than half of what a page names, the page's own containers hold. Only votes are shuffled, and pages meet
+    the few changes that concern them.
 
-    Returns ``doc`` (columns in ``carry``) and ``text``: blocks in page order joined by line feeds,
-    white space inside a block reduced to single spaces, character references decoded. Null or empty html gives
-    an empty text, and malformed markup is read as far as it goes. Pages without a url form one host. Repeated rows vote each and get the same text. An empty table gives no rows.
+    Returns ``doc`` (columns in ``carry``) and ``text``: blocks in page order joined by line feeds, white space inside
+    a block reduced to single spaces, character references decoded. Null or empty html gives an empty text, and
+    malformed markup is read as far as it goes. Pages without a url form one host. Repeated rows vote each and get the
+    same text. An empty table gives no rows.
     """
     url, html = F.col(f"`{url_col}`"), F.col(f"`{html_col}`")
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))

@@ -81,7 +81,8 @@ def marked_only(sets: DataFrame, sketch: np.ndarray) -> DataFrame:
             before = np.concatenate([[0], np.cumsum(marked)])
             ends = np.concatenate([[0], np.cumsum(heads.value_lengths().to_numpy(zero_copy_only=False))])
             left = pa.ListArray.from_arrays(pa.array(before[ends], pa.int32()), items.filter(pa.array(marked)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("need"), left.cast(schema.field("head").type)], schema=schema)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("need"), left.cast(schema.field("head").type)], schema=schema)
 
     return sets.mapInArrow(run, sets.schema)
 
@@ -89,7 +90,8 @@ def marked_only(sets: DataFrame, sketch: np.ndarray) -> DataFrame:
 def _likely(sets: DataFrame, same: DataFrame) -> DataFrame:
     """``id`` and ``n`` of the candidates whose set starts hold enough shingles that starts of other sets hold too.
 
-    Copies of one set do not count as others. A sketch of the shared shingles clears most sets before theirs are shuffled.
+    Copies of one set do not count as others. A sketch of the shared shingles clears most sets before theirs are
+    shuffled.
     """
     starts = sets.where("n > 0")
     repeated = cut_lineage(starts.select(F.explode("head").alias("item"), "s1").groupBy("item").agg(

@@ -96,10 +96,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     partition; one in four of them is left out there and calibrates the scores with a
     rising step function. Only the text enters a score.
 
-    Returns ``id_col``, ``learned_from`` (the value of ``learn``), ``score`` from 0 to 1
-    and ``predicted`` (1 from ``threshold`` on). Null texts score as empty ones; null labels
-    teach nothing; ids labelled more than once count each label. Without any labelled row every score is 0.5. An empty table
-    gives no rows.
+    Returns ``id_col``, ``learned_from`` (the value of ``learn``), ``score`` from 0 to 1 and ``predicted`` (1 from
+    ``threshold`` on). Null texts score as empty ones; null labels teach nothing; ids labelled more than once count
+    each label. Without any labelled row every score is 0.5. An empty table gives no rows.
     """
     key = F.col(f"`{id_col}`")
 

@@ -85,7 +85,8 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str)
     counts = []
     for k in range(passes):
         part = known.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == k).withColumn("known", F.lit(True))
-        flagged = rows.join(F.broadcast(part), "id", "inner" if k else "left").select("text", "known", F.lit(k == 0).alias("first_pass"))
+        flagged = rows.join(F.broadcast(part), "id", "inner" if k else "left").select(
+            "text", "known", F.lit(k == 0).alias("first_pass"))
         counts.append(summarise_partitions(flagged, count, _COUNTS))
     sums = reduce(DataFrame.unionByName, counts).groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).collect()

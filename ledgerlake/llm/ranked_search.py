@@ -36,9 +36,10 @@ def terms_of(text: str | None) -> list[bytes]:
 def shared_sums(queries: list[list[int]], terms: int) -> tuple[list[tuple[int, int]], list[list[int]]]:
     """Replace terms that several queries hold together by common sums.
 
-    ``queries`` are lists of distinct term numbers below ``terms``. Returns the sums, each of two earlier terms or sums and numbered on from ``terms``, and what
-    remains to be added for every query. Terms are ordered by how many queries hold them, so that
-    shared ones are neighbours; neighbours that two queries share are merged until none are left.
+    ``queries`` are lists of distinct term numbers below ``terms``. Returns the sums, each of two earlier terms or
+    sums and numbered on from ``terms``, and what remains to be added for every query. Terms are ordered by how many
+    queries hold them, so that shared ones are neighbours; neighbours that two queries share are merged until none are
+    left.
     """
     held = Counter(t for q in queries for t in q)
     rest = [sorted(q, key=lambda t: (-held[t], t)) for q in queries]
@@ -102,6 +103,11 @@ def corpus_totals(texts: DataFrame, vocabulary: dict[bytes, int]) -> dict[int, i
     return dict(summarise_partitions(texts.select("text"), count, _TOTALS).groupBy("term").agg(F.sum("n")).collect())
 
 
+def match_schema(id_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("item", id_type), T.StructField("doc", T.LongType()),
+                         T.StructField("score", T.LongType())])
+
+
 def _rank(texts: DataFrame, queries: dict, k: int, id_type: T.DataType) -> DataFrame:
     """The best documents of each task for ``queries``, a mapping of ids to sets of terms."""
     vocabulary = {t: i for i, t in enumerate(sorted(set().union(*queries.values())))}
@@ -111,7 +117,7 @@ def _rank(texts: DataFrame, queries: dict, k: int, id_type: T.DataType) -> DataF
                        dtype=np.int64)
     sums, rest = shared_sums([[vocabulary[t] for t in held] for held in queries.values()], len(vocabulary))
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights, sums, rest, list(queries)))
-    schema = T.StructType([T.StructField("item", id_type), T.StructField("doc", T.LongType()), T.StructField("score", T.LongType())])
+    schema = match_schema(id_type)
 
     def search(batches: Iterator[dict]) -> Iterator[dict]:
         known, weight, pairs, left, names = shared.value
@@ -150,13 +156,15 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str =
     is integer arithmetic, so ranks do not depend on how the corpus is partitioned.
 
     Items are read in blocks of about ``QUERIES_AT_ONCE``. Term sets that items of a block share become common partial
-    sums; a task computes each sum once per document, adds up the items along them, and hands on only its ``k`` best documents per item.
+    sums; a task computes each sum once per document, adds up the items along them, and hands on only its ``k`` best
+    documents per item.
 
-    Returns ``item_id``, ``rank`` (from 1; equal scores by ascending id, null ids last), ``doc_id`` and ``score``, above 0. Rows that
-    repeat an item's id add their terms to it; items without terms, or whose terms no document holds, have no rows. Repeated
-    documents are ranked each. An empty table on either side gives no rows.
+    Returns ``item_id``, ``rank`` (from 1; equal scores by ascending id, null ids last), ``doc_id`` and ``score``,
+    above 0. Rows that repeat an item's id add their terms to it; items without terms, or whose terms no document
+    holds, have no rows. Repeated documents are ranked each. An empty table on either side gives no rows.
     """
-    texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(_NO_ID)).alias("id"), F.col(f"`{text_col}`").alias("text"))
+    texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(_NO_ID)).alias("id"),
+                        F.col(f"`{text_col}`").alias("text"))
     asked = items.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{item_text_col}`").alias("text"))
     id_type = asked.schema["item"].dataType
     blocks = max(1, -(-asked.count() // QUERIES_AT_ONCE))
@@ -169,8 +177,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str =
         if queries:
             found.append(_rank(texts, queries, k, id_type))
     if not found:
-        found.append(docs.sparkSession.createDataFrame([], T.StructType([
-            T.StructField("item", id_type), T.StructField("doc", T.LongType()), T.StructField("score", T.LongType())])))
+        found.append(docs.sparkSession.createDataFrame([], match_schema(id_type)))
     order = Window.partitionBy("item").orderBy(F.desc("score"), "doc")
     ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(F.col("item").alias("item_id"), "rank", F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "score")

@@ -33,9 +33,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every revisit with the latest earlier full response of its address, if the two agree.
 
     ``records`` has ``record_id``, ``url``, ``captured_at``, ``kind`` (``response`` or ``revisit``), ``status``,
-    ``digest`` of the payload and ``headers`` (array of ``name``, ``value``). The join is as of the revisit's time: within
-    a span of ``SPAN_SECONDS`` by a running maximum, across spans through one
-    latest response per span, so that an address holding a large share of the archive is worked on in many tasks.
+    ``digest`` of the payload and ``headers`` (array of ``name``, ``value``). The join is as of the revisit's time:
+    within a span of ``SPAN_SECONDS`` by a running maximum, across spans through one latest response per span, so that
+    an address holding a large share of the archive is worked on in many tasks.
 
     The two agree when their entity tags are equal (weak marks aside), without tags on both sides their
     last-modified headers, and without those their digests. The merged headers

@@ -37,7 +37,8 @@ _LONG = T.LongType()
 PASSAGE = T.StructType([T.StructField("shard", _LONG), T.StructField("body", T.BinaryType()), T.StructField("id", _LONG),
                         T.StructField("row", _LONG), T.StructField("start", _LONG)])
 FIRST = T.StructType([T.StructField("row", _LONG), T.StructField("start", _LONG), T.StructField("windows", _LONG)])
-KEPT = T.StructType([T.StructField("n_words", _LONG), T.StructField("n_removed", _LONG), T.StructField("kept_text", T.StringType())])
+KEPT = T.StructType([T.StructField("n_words", _LONG), T.StructField("n_removed", _LONG),
+                     T.StructField("kept_text", T.StringType())])
 
 
 def anchor_runs(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +58,8 @@ def text_anchors(texts: DataFrame, width: int) -> DataFrame:
     def start():
         return lambda batch: {"anchors": [anchor_runs(hashed_words((t or "").encode("utf-8", "surrogatepass"))[2], width)[0]
                                           for t in batch["text"]]}
-    return map_batches(texts.select("row", "text"), start, T.StructType([T.StructField("anchors", T.ArrayType(_LONG))]), keep=("row",))
+    added = T.StructType([T.StructField("anchors", T.ArrayType(_LONG))])
+    return map_batches(texts.select("row", "text"), start, added, keep=("row",))
 
 
 class FirstPlaces:
@@ -208,9 +210,10 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_
     the shard of their anchor, where backward search over a compressed index gives, for each word, the length of the
     longest phrase up to it that stands elsewhere; phrases of ``width`` words are repeats, and their first place stays.
 
-    Returns ``doc`` (the columns in ``carry``; the id by default), ``n_words``, ``n_removed`` and ``kept_text``: the words that stay, joined by single
-    spaces. Null texts, empty ones and texts shorter than a window lose nothing. Rows that repeat an id are one
-    document: an equal window at the same word is no repeat. A null id comes first. An empty table gives no rows.
+    Returns ``doc`` (the columns in ``carry``; the id by default), ``n_words``, ``n_removed`` and ``kept_text``: the
+    words that stay, joined by single spaces. Null texts, empty ones and texts shorter than a window lose nothing.
+    Rows that repeat an id are one document: an equal window at the same word is no repeat. A null id comes first. An
+    empty table gives no rows.
     """
     text = F.col(f"`{text_col}`")
     number = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(_NO_ID))
