@@ -317,14 +317,29 @@ def current_results(results: DataFrame, headers: DataFrame) -> DataFrame:
     return results.join(newest.select("load_id"), "load_id", "left_semi")
 
 
+def current_loads(headers: DataFrame) -> DataFrame:
+    """The newest complete universe load (highest id) of each tenant and period, with its window."""
+    done = headers.where((F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE"))
+    return done.groupBy("tenant_id", "period_id").agg(
+        F.max_by(F.struct("load_id", "window_from", "window_to"), "load_id").alias("h")).select("tenant_id", "period_id", "h.*")
+
+
+def loads_to_retry(tenants: DataFrame, headers: DataFrame) -> DataFrame:
+    """Failed universe loads of enabled tenants that no later one has replaced, where nothing is loading now."""
+    newest = headers.groupBy("tenant_id", "period_id").agg(
+        F.max_by(F.struct("load_id", "state", "request_type", "window_from", "window_to", "profile_key", "profile_hash"),
+                 F.when(F.col("is_universe"), F.col("load_id"))).alias("h"),
+        F.bool_or(F.col("state") == "LOADING").alias("busy"))
+    return newest.where((F.col("h.state") == "FAILED") & ~F.col("busy")).join(
+        enabled_tenants(tenants).select("tenant_id"), "tenant_id", "left_semi").select("tenant_id", "period_id", "h.*").drop("state")
+
+
 def results_in_force(headers: DataFrame, selections: DataFrame) -> DataFrame:
     """Member results covered by the newest complete universe load (highest id) of each tenant and period.
 
     A current load that covers nothing gives no rows, and no older load's rows take their place.
     """
-    current = headers.where((F.col("is_universe") == F.lit(True)) & (F.col("state") == "COMPLETE")).groupBy(
-        "tenant_id", "period_id").agg(F.max_by(F.struct("load_id", "window_from", "window_to"), "load_id").alias("h")).select(
-        "tenant_id", "period_id", "h.*")
+    current = current_loads(headers)
     counted = counted_selections(selections, current)
     sums = counted.groupBy("tenant_id", "period_id", "member_id").agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))

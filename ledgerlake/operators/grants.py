@@ -393,6 +393,21 @@ def role_menu_access(roles: DataFrame, grants: DataFrame, menus: DataFrame) -> D
         F.col("f.problem").alias("problem"), F.col("f.node").alias("blocked_at"))
 
 
+def administrator_menu_access(people: DataFrame, access: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:
+    """The menus that each administrator can open in each tenant, with the roles that open them.
+
+    ``people`` are the rows of ``tenant_administrators``, ``access`` those of ``role_menu_access``. Each role counts by
+    itself. ``own_role`` is false where all of the roles belong to other tenants.
+    """
+    homes = roles.select("role_id", F.col("tenant_id").alias("home"))
+    held = people.select("tenant_id", "administrator_id", "role_id").join(broadcast_dimension(homes), "role_id")
+    opened = held.join(access.where("reachable").select("role_id", "menu_id"), "role_id").groupBy(
+        "tenant_id", "administrator_id", "menu_id").agg(
+        F.array_sort(F.collect_set("role_id")).alias("role_ids"), F.bool_or(F.col("home") == F.col("tenant_id")).alias("own_role"))
+    return opened.join(broadcast_dimension(menus.select("menu_id", "menu_name", "path")), "menu_id").select(
+        "tenant_id", "administrator_id", "menu_id", "menu_name", "path", "role_ids", "own_role")
+
+
 def active_admin_roles(roles: DataFrame, tenants: DataFrame) -> DataFrame:
     """Active administrator roles of active tenants: the roles a grant request may name.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import pair_values
-from ledgerlake.functions.timecols import boundary_diff, epoch_micros, floor_div, ntz
+from ledgerlake.functions.timecols import UNIT_MICROS, boundary_diff, epoch_micros, floor_div, ntz
 from ledgerlake.operators.relational import number_rows, top_n_per_key
 
 ATTEMPT_MARKER = "ATTEMPT_START"
@@ -273,6 +273,70 @@ def idle_loads(headers: DataFrame, events: DataFrame, as_of: dt.datetime) -> Dat
     )
 
 
+def release_stalled(headers: DataFrame, stalled: DataFrame) -> DataFrame:
+    """The load headers with the ``stalled`` ones, as ``idle_loads`` lists them, failed at their last sign of life."""
+    ends = stalled.select("load_id", F.coalesce("last_event_at", "started_at").alias("last_seen"))
+    dead = F.col("last_seen").isNotNull()
+    return headers.join(ends, "load_id", "left").withColumn("state", F.when(dead, "FAILED").otherwise(F.col("state"))).withColumn(
+        "ended_at", F.when(dead, F.col("last_seen")).otherwise(F.col("ended_at"))).select(*headers.columns)
+
+
+def whole_spans(first: Column, last: Column) -> Column:
+    """The spans that fill the minutes between ``first`` and ``last``, both excluded, as an array of (level, span).
+
+    ``SPAN`` spans of one level make one of the next. Each level fills only what the next one leaves at either
+    end, so their number stays small however long the time is.
+    """
+    def between(low: Column, high: Column, level: int) -> Column:
+        spans = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<long>"))
+        return F.transform(spans, lambda span: F.struct(F.lit(level).alias("level"), span.alias("span")))
+
+    parts = []
+    for level in range(SPAN_LEVELS):
+        low, high = floor_div(first, SPAN ** level) + 1, floor_div(last, SPAN ** level) - 1
+        if level == SPAN_LEVELS - 1:
+            parts.append(between(low, high, level))
+        else:
+            # Up to the end of the larger span that holds the first minute, and from the start of the one with the last.
+            turn, back = (floor_div(first, SPAN ** (level + 1)) + 1) * SPAN, floor_div(last, SPAN ** (level + 1)) * SPAN
+            parts += [between(low, F.least(high, turn - 1), level), between(F.greatest(low, back, turn), high, level)]
+    return F.concat(*parts)
+
+
+def load_traces(headers: DataFrame, debug: DataFrame) -> DataFrame:
+    """Every load with the number of billing debug rows of its tenant while it ran, and the first by ``position``.
+
+    A row may belong to several loads, and a load without an end takes all rows since its start. Rows are therefore
+    counted once per tenant and span of time. A load reads the rows of its first and last minute and the counts of the
+    few spans between them, never all of its rows.
+    """
+    def minute(at: str) -> Column:
+        return floor_div(epoch_micros(at), UNIT_MICROS["minute"])
+
+    rows = debug.where(F.col("stage").startswith(BILLING_STAGE_PREFIX)).select(
+        F.explode(F.array_distinct(pair_values("detail", "tenant_id"))).alias("topic"), "logged_at",
+        F.struct("position", "stage", "detail", "logged_at").alias("row"))
+    newest = debug.agg(F.max("logged_at")).first()[0]
+    runs = headers.select("load_id", F.col("tenant_id").cast("string").alias("topic"), "started_at", F.coalesce(
+        "ended_at", F.lit(None).cast("timestamp_ntz") if newest is None else ntz(newest)).alias("until")).where("started_at <= until")
+
+    first, last = minute("started_at"), minute("until")
+    edges = runs.withColumn("minute", F.explode(F.array_distinct(F.array(first, last)))).join(
+        rows.withColumn("minute", minute("logged_at")), ["topic", "minute"]).where(
+        F.col("logged_at").between(F.col("started_at"), F.col("until"))).select("load_id", F.lit(1).cast("long").alias("n"), "row")
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), floor_div(minute("logged_at"), SPAN ** k).alias("span"))
+                       for k in range(SPAN_LEVELS)])
+    counts = rows.select("topic", "row", F.inline(levels)).groupBy("topic", "level", "span").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
+    inner = runs.select("load_id", "topic", F.inline(whole_spans(first, last))).join(
+        counts, ["topic", "level", "span"]).select("load_id", "n", "row")
+    found = edges.unionByName(inner).groupBy("load_id").agg(F.sum("n").alias("n"), F.min("row").alias("row"))
+    return headers.join(found, "load_id", "left").select(
+        "load_id", "tenant_id", "period_id", "window_from", "window_to", "state", "started_at", "ended_at", "message",
+        F.coalesce("n", F.lit(0)).alias("debug_rows"), F.col("row.stage").alias("last_stage"),
+        F.col("row.detail").alias("last_detail"), F.col("row.logged_at").alias("last_at"))
+
+
 def log_metrics(debug: DataFrame) -> DataFrame:
     """One row per key=value pair in the debug details, numbered in text order."""
     pairs = debug.select(

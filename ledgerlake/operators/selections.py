@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import upper_trim
-from ledgerlake.functions.timecols import boundary_diff, ntz
+from ledgerlake.functions.timecols import boundary_diff, in_window, ntz
 from ledgerlake.operators import billing
 from ledgerlake.operators.relational import broadcast_dimension
 from ledgerlake.session import cut_lineage
 
+# Sums of premiums.
+MONEY = "decimal(28,2)"
+
 # The plan codes of the wide plan report, in report order.
 REPORT_PLAN_CODES = ("MED-BASICO", "MED-PLUS", "DENTAL", "VISION", "VIDA-2X", "VIDA-4X", "GMM-ALTO", "FUNERARIO")
 
@@ -45,12 +48,14 @@ def premium_by_plan(selections: DataFrame) -> DataFrame:
 
 
 def tenant_periods_in_order(tenants: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each tenant's billing periods with the period before it (by start, then id)."""
+    """Each tenant's billing periods with their ``place`` (from 1) and both neighbours, by start, then id."""
     joined = broadcast_dimension(tenants.select("tenant_id", "config_id")).join(
         periods.where(F.col("business_type") == billing.BILLING_BUSINESS_TYPE).select(
-            "period_id", "config_id", "period_start"), "config_id")
+            "period_id", "config_id", "period_start", "period_end"), "config_id")
     w = Window.partitionBy("tenant_id").orderBy("period_start", "period_id")
-    return joined.select("tenant_id", "period_id", F.lag("period_id").over(w).alias("prev_period_id"))
+    return joined.select("tenant_id", "period_id", F.lag("period_id").over(w).alias("prev_period_id"),
+                         F.lead("period_id").over(w).alias("next_period_id"), F.row_number().over(w).alias("place"),
+                         "period_start", "period_end")
 
 
 def member_plan_changes(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
@@ -86,6 +91,90 @@ def member_plan_changes(selections: DataFrame, tenants: DataFrame, periods: Data
     return diff.where((F.size("added") > 0) | (F.size("removed") > 0))
 
 
+def coverage_runs(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
+    """The longest series of consecutive billing periods in which a member holds a plan.
+
+    Each member and plan gathers the places of its periods, at most as many as the tenant has, in a set: re-sent copies
+    merge before the shuffle, and the runs are cut without another one. In an ascending list of places, those of
+    one run are all equally far ahead of their position.
+    """
+    order = tenant_periods_in_order(tenants, periods)
+    held = selections.where((F.col("status") == 1) & F.col("plan_code").isNotNull()).join(
+        broadcast_dimension(order.select("tenant_id", "period_id", "place")), ["tenant_id", "period_id"])
+    places = held.groupBy("tenant_id", "member_id", plan_of().alias("plan")).agg(
+        F.array_sort(F.collect_set("place")).alias("places"))
+    runs = places.select("tenant_id", "member_id", "plan", F.posexplode("places").alias("position", "place")).groupBy(
+        "tenant_id", "member_id", "plan", (F.col("place") - F.col("position")).alias("run")).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"))
+    starts = order.select("tenant_id", F.col("place").alias("first"), F.col("period_id").alias("first_period_id"),
+                          F.col("period_start").alias("covered_from"))
+    ends = order.select("tenant_id", F.col("place").alias("last"), F.col("period_id").alias("last_period_id"),
+                        F.col("period_end").alias("covered_to"))
+    return runs.join(broadcast_dimension(starts), ["tenant_id", "first"]).join(
+        broadcast_dimension(ends), ["tenant_id", "last"]).select(
+        "tenant_id", "member_id", "plan", "first_period_id", "last_period_id",
+        (F.col("last") - F.col("first") + 1).alias("periods"), "covered_from", "covered_to")
+
+
+def premium_bridge(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
+    """How each tenant's premium moved from one billing period to the next, by cause.
+
+    The premium of a member's plan counts once as new in its own period and once as old in the period after, so a
+    plan's two amounts meet by grouping. Members and plans found on one side only are joiners, leavers, added
+    and dropped plans; the others were repriced. Selections without a plan code are a plan of their own.
+    """
+    order = tenant_periods_in_order(tenants, periods)
+    around = broadcast_dimension(order.select("tenant_id", "period_id", "prev_period_id", "next_period_id"))
+    rows = selections.where(F.col("status") == 1).select(
+        "selection_id", "tenant_id", "period_id", "member_id", plan_of().alias("plan"), "amount")
+    plan = ["tenant_id", "period_id", "member_id", "plan"]
+    sums = distinct_selections(rows.join(around, ["tenant_id", "period_id"])).groupBy(
+        *plan, "prev_period_id", "next_period_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+    amount, none = F.coalesce("amount", F.lit(0).cast(MONEY)), F.lit(None).cast(MONEY)
+    sides = sums.select("tenant_id", "member_id", "plan", F.inline(F.array(
+        F.struct(F.when(F.col("prev_period_id").isNotNull(), F.col("period_id")).alias("period_id"), amount.alias("new"), none.alias("old")),
+        F.struct(F.col("next_period_id").alias("period_id"), none.alias("new"), amount.alias("old"))))).where("period_id IS NOT NULL")
+    pairs = sides.groupBy(*plan).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    member = Window.partitionBy("tenant_id", "period_id", "member_id")
+    known = pairs.withColumn("stays", (F.count("new").over(member) > 0) & (F.count("old").over(member) > 0))
+
+    def total(value: Column, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast(MONEY)
+
+    new, old, stays = F.col("new"), F.col("old"), F.col("stays")
+    moved = known.groupBy("tenant_id", "period_id").agg(
+        total(old).alias("prev_total"), total(new, ~stays).alias("joined"), total(old, ~stays).alias("departed"),
+        total(new, stays & old.isNull()).alias("added"), total(old, stays & new.isNull()).alias("dropped"),
+        total(new - old, stays).alias("repriced"), total(new).alias("total"))
+    return moved.join(broadcast_dimension(order.select("tenant_id", "period_id", "prev_period_id")), ["tenant_id", "period_id"]).select(
+        "tenant_id", "period_id", "prev_period_id", "prev_total", "joined", "departed", "added", "dropped", "repriced", "total")
+
+
+def unbilled_selections(selections: DataFrame, tenants: DataFrame, periods: DataFrame, headers: DataFrame) -> DataFrame:
+    """Active selections that no billing results in force cover, each with the first reason that holds.
+
+    Covered rows leave in the scan's own tasks; only the rest is shuffled, to drop re-sent copies.
+    """
+    known = tenants.select("tenant_id", "config_id")
+    own = periods.select("period_id", "config_id", F.lit(True).alias("own_period"))
+    rows = selections.where(F.col("status") == 1).select(
+        "selection_id", "tenant_id", "period_id", "member_id", "selected_at", "amount").join(
+        broadcast_dimension(billing.current_loads(headers)), ["tenant_id", "period_id"], "left").where(
+        ~F.coalesce(in_window("selected_at", "window_from", "window_to"), F.lit(False)))
+    placed = rows.join(broadcast_dimension(known.withColumn("known", F.lit(True))), "tenant_id", "left").join(
+        broadcast_dimension(own), ["period_id", "config_id"], "left")
+    reason = (
+        F.when(F.col("known").isNull(), "unknown_tenant")
+        .when(F.col("own_period").isNull(), "foreign_period")
+        .when(F.col("load_id").isNull(), "no_load")
+        .when(F.col("window_from").isNull() | F.col("window_to").isNull(), "no_window")
+        .when(F.col("selected_at") < F.col("window_from"), "before_window")
+        .otherwise("after_window")
+    )
+    return distinct_selections(placed.select(
+        "selection_id", "tenant_id", "period_id", "member_id", "selected_at", "amount", "load_id", reason.alias("reason")))
+
+
 def orphan_selections(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
     """Rows per tenant naming an unknown tenant, an unknown period or a period of another configuration."""
     rows = (

@@ -148,6 +148,12 @@ def role_menu_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.role_menu_access(t.tenant_roles, t.menu_grants, t.menu_nodes)
 
 
+def administrator_menu_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access audit: the menus that each administrator can really open in each tenant, and through which roles."""
+    return ops.administrator_menu_access(tenant_administrators(spark, data_dir), role_menu_access(spark, data_dir),
+                                         Tables(spark, data_dir).tenant_roles, Tables(spark, data_dir).menu_nodes)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -326,3 +332,11 @@ FROM admin_assignments a JOIN administrators p ON p.administrator_id = a.adminis
 JOIN tenant_roles r ON r.role_id = a.role_id
 WHERE a.status = 1 AND p.status = 1 AND r.status = 1
 """
+
+ADMINISTRATOR_MENU_ACCESS_SQL = f"""
+SELECT p.tenant_id, p.administrator_id, m.menu_id, m.menu_name, m.path, list_sort(list(DISTINCT r.role_id)) AS role_ids,
+       bool_or(r.tenant_id = p.tenant_id) AS own_role
+FROM ({TENANT_ADMINISTRATORS_SQL}) p JOIN ({ROLE_MENU_ACCESS_SQL}) a ON a.role_id = p.role_id AND a.reachable
+JOIN tenant_roles r ON r.role_id = p.role_id JOIN menu_nodes m ON m.menu_id = a.menu_id
+GROUP BY p.tenant_id, p.administrator_id, m.menu_id, m.menu_name, m.path
+"""

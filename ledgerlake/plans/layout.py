@@ -26,6 +26,7 @@ from ledgerlake.plans.layout_sql import (  # reference SQL of these jobs, used b
     HIDE_FIELDS_SQL,
     LAYOUT_COUNTS_SQL,
     PATCH_HEADERS_SQL,
+    PREVIEW_LAYOUT_CHANGES_SQL,
     RENAME_FIELDS_SQL,
     REORDER_FIELDS_SQL,
     RESOLVE_REPORT_LAYOUT_SQL,
@@ -37,7 +38,7 @@ from ledgerlake.sources.tables import Tables
 
 __all__ = [
     "APPEND_FIELDS_SQL", "CHECK_LOST_ACCENTS_SQL", "CHECK_PATCH_CONFLICTS_SQL", "CHECK_REQUIRED_FIELDS_SQL",
-    "HARMONIZE_LAYOUT_SQL", "HIDE_FIELDS_SQL", "LAYOUT_COUNTS_SQL", "PATCH_HEADERS_SQL", "RENAME_FIELDS_SQL",
+    "HARMONIZE_LAYOUT_SQL", "HIDE_FIELDS_SQL", "LAYOUT_COUNTS_SQL", "PATCH_HEADERS_SQL", "PREVIEW_LAYOUT_CHANGES_SQL", "RENAME_FIELDS_SQL",
     "REORDER_FIELDS_SQL", "RESOLVE_REPORT_LAYOUT_SQL", "TEXT_LENGTHS_SQL",
 ]
 
@@ -105,6 +106,12 @@ def harmonize_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["layout"])
 
 
+def preview_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layout row that the migration would add, drop or alter, for review; the layout itself stays."""
+    t = Tables(spark, data_dir)
+    return ops.layout_differences(t.report_columns, ops.harmonize_layout(t.report_columns, t.change_requests))
+
+
 def check_lost_accents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout headers where an accented letter of a known word became a question mark."""
     return ops.check_lost_accents(Tables(spark, data_dir).report_columns)

@@ -129,6 +129,12 @@ HIDE_FIELDS_SQL = chain(hide)
 REORDER_FIELDS_SQL = chain(reorder)
 HARMONIZE_LAYOUT_SQL = chain(patch, rename, append, hide, reorder)
 
+PREVIEW_LAYOUT_CHANGES_SQL = f"""
+SELECT {COLS}, count(*) FILTER (WHERE was) AS copies_before, count(*) FILTER (WHERE NOT was) AS copies_after
+FROM (SELECT {COLS}, true AS was FROM report_columns UNION ALL SELECT {COLS}, false FROM ({HARMONIZE_LAYOUT_SQL}))
+GROUP BY {COLS} HAVING count(*) FILTER (WHERE was) <> count(*) FILTER (WHERE NOT was)
+"""
+
 CHECK_LOST_ACCENTS_SQL = """
 SELECT tenant_id, report_id, group_name, field, header,
        CASE WHEN contains(lower(header), lower('N?mero')) THEN 'N?mero'

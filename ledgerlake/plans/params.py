@@ -15,4 +15,7 @@ RECENT_EVENT_ROWS = 10
 ACTING_USER = 900
 BASELINE_SECONDS = 7200
 
+# Minutes without a sign of life after which a load counts as dead.
+STALLED_MINUTES = 1440
+
 AS_OF_SQL = "TIMESTAMP '2026-12-20 18:00:00'"

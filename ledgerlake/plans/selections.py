@@ -24,6 +24,24 @@ def member_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.member_plan_changes(t.selections, t.tenants, t.coverage_periods)
 
 
+def coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each member has held each plan without interruption, which insurers count towards waiting periods."""
+    t = Tables(spark, data_dir)
+    return ops.coverage_runs(t.selections, t.tenants, t.coverage_periods)
+
+
+def premium_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tenant's premium moved from period to period: joiners, leavers, plan changes and new prices."""
+    t = Tables(spark, data_dir)
+    return ops.premium_bridge(t.selections, t.tenants, t.coverage_periods)
+
+
+def unbilled_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active selections that were never billed, each with the reason."""
+    t = Tables(spark, data_dir)
+    return ops.unbilled_selections(t.selections, t.tenants, t.coverage_periods, t.load_headers)
+
+
 def orphan_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selection rows naming an unknown tenant or a period outside the tenant's configuration."""
     t = Tables(spark, data_dir)
@@ -282,3 +300,74 @@ SELECT tenant_id, member_id, period_id, any_value(period_start) AS period_start,
 FROM filed WHERE (tenant_id, member_id) IN (SELECT (tenant_id, member_id) FROM filed WHERE NOT own_period)
 GROUP BY tenant_id, member_id, period_id, own_period
 """
+
+COVERAGE_RUNS_SQL = """
+WITH ord AS (
+  SELECT t.tenant_id, p.period_id, p.period_start, p.period_end,
+         row_number() OVER (PARTITION BY t.tenant_id ORDER BY p.period_start, p.period_id) AS n
+  FROM tenants t JOIN coverage_periods p ON p.config_id = t.config_id AND p.business_type = 1
+),
+held AS (
+  SELECT DISTINCT s.tenant_id, s.member_id, upper(trim(s.plan_code)) AS plan, o.n
+  FROM selections s JOIN ord o ON o.tenant_id = s.tenant_id AND o.period_id = s.period_id
+  WHERE s.status = 1 AND s.plan_code IS NOT NULL
+),
+marked AS (
+  SELECT *, n IS DISTINCT FROM lag(n) OVER (PARTITION BY tenant_id, member_id, plan ORDER BY n) + 1 AS starts FROM held
+),
+runs AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY tenant_id, member_id, plan ORDER BY n) AS run FROM marked
+),
+ends AS (SELECT tenant_id, member_id, plan, run, min(n) AS lo, max(n) AS hi, count(*) AS periods FROM runs GROUP BY ALL)
+SELECT e.tenant_id, e.member_id, e.plan, a.period_id AS first_period_id, b.period_id AS last_period_id, e.periods,
+       a.period_start AS covered_from, b.period_end AS covered_to
+FROM ends e JOIN ord a ON a.tenant_id = e.tenant_id AND a.n = e.lo JOIN ord b ON b.tenant_id = e.tenant_id AND b.n = e.hi
+"""
+
+PREMIUM_BRIDGE_SQL = f"""
+WITH ord AS (
+  SELECT t.tenant_id, p.period_id,
+         lag(p.period_id) OVER (PARTITION BY t.tenant_id ORDER BY p.period_start, p.period_id) AS prev_period_id
+  FROM tenants t JOIN coverage_periods p ON p.config_id = t.config_id AND p.business_type = 1
+),
+plans AS (
+  SELECT tenant_id, period_id, member_id, coalesce(upper(trim(plan_code)), '(none)') AS plan, coalesce(sum(amount), 0) AS amount
+  FROM {DISTINCT_ROWS} WHERE status = 1 GROUP BY ALL
+),
+cur AS (SELECT o.*, p.member_id, p.plan, p.amount FROM ord o JOIN plans p USING (tenant_id, period_id) WHERE prev_period_id IS NOT NULL),
+old AS (SELECT o.*, p.member_id, p.plan, p.amount FROM ord o JOIN plans p ON p.tenant_id = o.tenant_id AND p.period_id = o.prev_period_id),
+both_sides AS (
+  SELECT tenant_id, period_id, prev_period_id, member_id, plan, c.amount AS new, o.amount AS old,
+         EXISTS (SELECT 1 FROM cur x WHERE x.tenant_id = tenant_id_ AND x.period_id = period_id_ AND x.member_id = member_id_)
+           AND EXISTS (SELECT 1 FROM old x WHERE x.tenant_id = tenant_id_ AND x.period_id = period_id_ AND x.member_id = member_id_)
+           AS stays
+  FROM (SELECT *, tenant_id AS tenant_id_, period_id AS period_id_, member_id AS member_id_
+        FROM (SELECT tenant_id, period_id, prev_period_id, member_id, plan FROM cur
+              UNION SELECT tenant_id, period_id, prev_period_id, member_id, plan FROM old)) k
+  LEFT JOIN cur c USING (tenant_id, period_id, prev_period_id, member_id, plan)
+  LEFT JOIN old o USING (tenant_id, period_id, prev_period_id, member_id, plan)
+)
+SELECT tenant_id, period_id, prev_period_id, coalesce(sum(old), 0) AS prev_total,
+       coalesce(sum(new) FILTER (WHERE NOT stays), 0) AS joined, coalesce(sum(old) FILTER (WHERE NOT stays), 0) AS departed,
+       coalesce(sum(new) FILTER (WHERE stays AND old IS NULL), 0) AS added,
+       coalesce(sum(old) FILTER (WHERE stays AND new IS NULL), 0) AS dropped,
+       coalesce(sum(new - old) FILTER (WHERE stays), 0) AS repriced, coalesce(sum(new), 0) AS total
+FROM both_sides GROUP BY tenant_id, period_id, prev_period_id
+"""
+
+UNBILLED_SELECTIONS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM load_headers WHERE is_universe AND state = 'COMPLETE'
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, period_id ORDER BY load_id DESC) = 1
+)
+SELECT s.selection_id, s.tenant_id, s.period_id, s.member_id, s.selected_at, s.amount, h.load_id,
+       CASE WHEN s.tenant_id NOT IN (SELECT tenant_id FROM tenants) THEN 'unknown_tenant'
+            WHEN NOT EXISTS (SELECT 1 FROM tenants t JOIN coverage_periods p ON p.config_id = t.config_id
+                             WHERE t.tenant_id = s.tenant_id AND p.period_id = s.period_id) THEN 'foreign_period'
+            WHEN h.load_id IS NULL THEN 'no_load'
+            WHEN h.window_from IS NULL OR h.window_to IS NULL THEN 'no_window'
+            WHEN s.selected_at < h.window_from THEN 'before_window' ELSE 'after_window' END AS reason
+FROM {DISTINCT_ROWS} s LEFT JOIN cur h ON h.tenant_id = s.tenant_id AND h.period_id = s.period_id
+WHERE s.status = 1
+  AND NOT coalesce(s.selected_at >= h.window_from AND s.selected_at < h.window_to + INTERVAL 1 MINUTE, false)
+"""

@@ -93,16 +93,19 @@ def export_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                header: bool = False) -> DataFrame:
+                header: bool = False, position: str | None = None) -> DataFrame:
     """Read a delimited export with ``schema``; a byte-order mark is ignored.
 
     Times may lack seconds or fractions of them. A value that does not fit its column's type stops the read.
+    ``position`` names a column to add that sorts the rows as they stand in the export, file by file.
     """
     records = export_records(spark, path).where((F.col("place") > 1) if header else F.lit(True))
     record = F.regexp_replace(F.regexp_replace("record", "\r$", ""), f"^{BOM}", "")
     marked = F.regexp_replace(record, _field(sep, '"NULL"'), f'"{MARK}NULL"')
     texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    fields = records.where(record != "").select(F.from_csv(marked, texts.toDDL(), {
+    # The names of one export's files differ in their number alone, and a longer number is a later one.
+    place = F.struct(F.length("file").alias("digits"), "file", "place")
+    fields = records.where(record != "").select(place.alias("position"), F.from_csv(marked, texts.toDDL(), {
         **EXPORT_OPTIONS, "sep": sep, "mode": "FAILFAST", "maxCharsPerColumn": "-1"}).alias("row"))
 
     def typed(field: T.StructField) -> Column:
@@ -113,4 +116,4 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str =
         bad = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)).cast(field.dataType)
         return F.when(value.isNotNull() & cast.isNull(), bad).otherwise(cast).alias(field.name)
 
-    return fields.select(*[typed(f) for f in schema.fields])
+    return fields.select(*[typed(f) for f in schema.fields], *([F.col("position").alias(position)] if position else []))

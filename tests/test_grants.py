@@ -19,6 +19,7 @@ CASES = [
     ("effective_grants", jobs.EFFECTIVE_GRANTS_SQL),
     ("menu_tree_paths", jobs.MENU_TREE_PATHS_SQL),
     ("role_menu_access", jobs.ROLE_MENU_ACCESS_SQL),
+    ("administrator_menu_access", jobs.ADMINISTRATOR_MENU_ACCESS_SQL),
 ]
 
 

@@ -10,6 +10,9 @@ CASES = [
     ("retain_recent_periods", loads.RETAIN_RECENT_PERIODS_SQL),
     ("export_load_headers", loads.EXPORT_LOAD_HEADERS_SQL),
     ("load_audit_stamp", loads.LOAD_AUDIT_STAMP_SQL),
+    ("retry_failed_loads", loads.RETRY_FAILED_LOADS_SQL),
+    ("release_stalled_loads", loads.RELEASE_STALLED_LOADS_SQL),
+    ("diagnose_from_exports", loads.DIAGNOSE_FROM_EXPORTS_SQL),
 ]
 
 

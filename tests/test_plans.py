@@ -21,13 +21,14 @@ JOBS = [
     monitoring.load_concurrency, monitoring.lock_wait_pressure, monitoring.reload_drift,
     layout.patch_headers, layout.rename_fields, layout.append_fields, layout.hide_fields, layout.reorder_fields,
     layout.check_lost_accents, layout.check_patch_conflicts, layout.check_required_fields,
-    layout.resolve_report_layout, layout.layout_counts, layout.text_lengths, layout.render_report,
+    layout.preview_layout_changes, layout.resolve_report_layout, layout.layout_counts, layout.text_lengths, layout.render_report,
     grants.active_admin_roles, grants.resolve_menu, grants.ancestor_closure, grants.plan_grants,
     grants.check_grant_requests, grants.reactivate_grants, grants.effective_grants, grants.insert_missing_grants,
-    grants.check_grant_coverage, grants.menu_tree_paths,
+    grants.check_grant_coverage, grants.menu_tree_paths, grants.administrator_menu_access,
     selections.premium_by_plan, selections.member_plan_changes, selections.orphan_selections,
     selections.duplicate_selections, selections.period_calendar_check, selections.tenant_billing_overview,
     selections.stale_profile_keys, selections.premium_outliers, selections.member_period_spans,
+    selections.coverage_runs, selections.premium_bridge, selections.unbilled_selections,
     selections.pivot_plans, selections.approx_member_counts,
     models.load_duration_model, models.stall_risk_model,
 ]

@@ -21,6 +21,9 @@ CASES = [
     ("premium_outliers", jobs.PREMIUM_OUTLIERS_SQL),
     ("member_period_spans", jobs.MEMBER_PERIOD_SPANS_SQL),
     ("pivot_plans", jobs.PIVOT_PLANS_SQL),
+    ("coverage_runs", jobs.COVERAGE_RUNS_SQL),
+    ("premium_bridge", jobs.PREMIUM_BRIDGE_SQL),
+    ("unbilled_selections", jobs.UNBILLED_SELECTIONS_SQL),
     ("ingest_selections", jobs.INGEST_SELECTIONS_SQL),
 ]
 
