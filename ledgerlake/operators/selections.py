@@ -128,8 +128,10 @@ def premium_bridge(selections: DataFrame, tenants: DataFrame, periods: DataFrame
     rows = selections.where(F.col("status") == 1).select(
         "selection_id", "tenant_id", "period_id", "member_id", plan_of().alias("plan"), "amount")
     plan = ["tenant_id", "period_id", "member_id", "plan"]
-    sums = distinct_selections(rows.join(around, ["tenant_id", "period_id"])).groupBy(
-        *plan, "prev_period_id", "next_period_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+    # Once a member's selections are in one task, all steps up to the totals of a period stay there.
+    once = rows.join(around, ["tenant_id", "period_id"]).groupBy("selection_id", *plan, "prev_period_id", "next_period_id").agg(
+        F.max("amount").alias("amount")).repartition("tenant_id", "member_id")
+    sums = once.groupBy(*plan, "prev_period_id", "next_period_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
     amount, none = F.coalesce("amount", F.lit(0).cast(MONEY)), F.lit(None).cast(MONEY)
     sides = sums.select("tenant_id", "member_id", "plan", F.inline(F.array(
         F.struct(F.when(F.col("prev_period_id").isNotNull(), F.col("period_id")).alias("period_id"), amount.alias("new"), none.alias("old")),
@@ -161,7 +163,7 @@ def unbilled_selections(selections: DataFrame, tenants: DataFrame, periods: Data
         "selection_id", "tenant_id", "period_id", "member_id", "selected_at", "amount").join(
         broadcast_dimension(billing.current_loads(headers)), ["tenant_id", "period_id"], "left").where(
         ~F.coalesce(in_window("selected_at", "window_from", "window_to"), F.lit(False)))
-    placed = rows.join(broadcast_dimension(known.withColumn("known", F.lit(True))), "tenant_id", "left").join(
+    placed = distinct_selections(rows).join(broadcast_dimension(known.withColumn("known", F.lit(True))), "tenant_id", "left").join(
         broadcast_dimension(own), ["period_id", "config_id"], "left")
     reason = (
         F.when(F.col("known").isNull(), "unknown_tenant")
@@ -171,8 +173,8 @@ def unbilled_selections(selections: DataFrame, tenants: DataFrame, periods: Data
         .when(F.col("selected_at") < F.col("window_from"), "before_window")
         .otherwise("after_window")
     )
-    return distinct_selections(placed.select(
-        "selection_id", "tenant_id", "period_id", "member_id", "selected_at", "amount", "load_id", reason.alias("reason")))
+    return placed.select(
+        "selection_id", "tenant_id", "period_id", "member_id", "selected_at", "amount", "load_id", reason.alias("reason"))
 
 
 def orphan_selections(selections: DataFrame, tenants: DataFrame, periods: DataFrame) -> DataFrame:
