@@ -53,5 +53,6 @@ def test_plan_shape(spark, small_dir, job):
     for op in NEVER:
         assert op not in plan, f"{job.__name__} plans {op}"
     if job.__name__ not in SINGLE_PARTITION_OK:
-        assert "SinglePartition" not in plan, f"{job.__name__} moves all rows to one partition"
+        # Spark may filter a join with a Bloom filter of fixed size, merged in one task.
+        assert plan.count("SinglePartition") == plan.count("[partial_bloom_filter_agg"), f"{job.__name__} moves all rows to one partition"
     assert "NestedLoopJoin" not in plan, f"{job.__name__} plans a nested-loop join"
