@@ -122,6 +122,14 @@ def test_traces_equal_a_plain_search_over_short_and_long_loads(spark, tmp_path):
     assert sum(e[2] for e in expected) > 1000
 
 
+def test_loads_without_a_log_and_a_log_without_loads(spark, tmp_path):
+    headers = table(spark, "load_headers", dict(load_id=1, tenant_id=1, period_id=5, state="LOADING", started_at=at(0)))
+    debug = table(spark, "debug_events", dict(debug_id=1, logged_at=at(1), stage="billing_a", detail="tenant_id=1"))
+    silent = loads.diagnose_exports(spark, *loads.write_load_exports(headers, debug.limit(0), str(tmp_path / "silent")))
+    assert found(silent, "load_id", "debug_rows", "last_stage") == [(1, 0, None)]
+    assert loads.diagnose_exports(spark, *loads.write_load_exports(headers.limit(0), debug, str(tmp_path / "none"))).isEmpty()
+
+
 def calendar(spark):
     tenants = table(spark, "tenants", dict(tenant_id=1, config_id=10, status=0))
     periods = table(spark, "coverage_periods", *[dict(period_id=p, config_id=10, business_type=b, period_start=at(s), period_end=e)
