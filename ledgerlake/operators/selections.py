@@ -1,10 +1,10 @@
 """Selection analytics and data-quality reports.
 
 Selections are the fact table: one row per plan option a member chose in a
-period, with re-sent exact copies. Every report here first collapses copies
-by ``selection_id`` (partial aggregation merges copies before the shuffle),
-then groups by its own keys. Dimension tables (tenants, periods, profiles)
-are broadcast.
+period, with re-sent exact copies. Reports that count a selection once gather
+each member's rows in one task, drop the copies there, and group by member
+without another shuffle. Dimension tables (tenants, periods, profiles) are
+broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import upper_trim
 from ledgerlake.functions.timecols import boundary_diff, in_window, ntz
 from ledgerlake.operators import billing
-from ledgerlake.operators.relational import broadcast_dimension
+from ledgerlake.operators.relational import broadcast_dimension, deal_by_key
 from ledgerlake.session import cut_lineage
 
 # Sums of premiums.
@@ -29,8 +29,8 @@ REPORT_PLAN_CODES = ("MED-BASICO", "MED-PLUS", "DENTAL", "VISION", "VIDA-2X", "V
 
 
 def distinct_selections(selections: DataFrame) -> DataFrame:
-    """One row per selection id (re-sent copies are equal in every column)."""
-    return selections.dropDuplicates(["selection_id"])
+    """One row per selection id, all rows of a member in one task (re-sent copies are equal in every column)."""
+    return deal_by_key(selections, "tenant_id", "member_id").dropDuplicates(["tenant_id", "member_id", "selection_id"])
 
 
 def plan_of(c: str = "plan_code") -> Column:
@@ -128,9 +128,8 @@ def premium_bridge(selections: DataFrame, tenants: DataFrame, periods: DataFrame
     rows = selections.where(F.col("status") == 1).select(
         "selection_id", "tenant_id", "period_id", "member_id", plan_of().alias("plan"), "amount")
     plan = ["tenant_id", "period_id", "member_id", "plan"]
-    # Once a member's selections are in one task, all steps up to the totals of a period stay there.
-    once = rows.join(around, ["tenant_id", "period_id"]).groupBy("selection_id", *plan, "prev_period_id", "next_period_id").agg(
-        F.max("amount").alias("amount")).repartition("tenant_id", "member_id")
+    # A member's selections are in one task; all steps up to the totals of a period stay there.
+    once = distinct_selections(rows.join(around, ["tenant_id", "period_id"]))
     sums = once.groupBy(*plan, "prev_period_id", "next_period_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
     amount, none = F.coalesce("amount", F.lit(0).cast(MONEY)), F.lit(None).cast(MONEY)
     sides = sums.select("tenant_id", "member_id", "plan", F.inline(F.array(
@@ -304,7 +303,7 @@ def premium_outliers(selections: DataFrame, min_rows: int = 20, spread: int = 5)
     keys = ["tenant_id", "plan"]
     rows = selections.where(
         (F.col("status") == 1) & F.col("amount").isNotNull() & F.col("plan_code").isNotNull()
-    ).select("selection_id", "tenant_id", plan_of().alias("plan"), "amount")
+    ).select("selection_id", "tenant_id", "member_id", plan_of().alias("plan"), "amount")
     counts = cut_lineage(distinct_selections(rows).groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("n")))
     common = counts.groupBy(*keys).agg(F.sum("n").alias("rows")).where(F.col("rows") >= min_rows).select(*keys)
     counts = counts.join(common, keys)

@@ -1,10 +1,12 @@
 """Selection analytics against their reference SQL, plus sketch accuracy and hand-built cases."""
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import relational
 from ledgerlake.operators import selections as ops
 from ledgerlake.plans import selections as jobs
 from tests.conftest import assert_same_as_sql, duck
@@ -125,3 +127,18 @@ def test_footers_of_many_files_are_read_by_the_executors(spark, small_dir, tmp_p
         tables.read_strict(spark, folder, "tenants")
     assert len(looked_up) == 3
     assert tables.footer_schema("viewfs://store/file.parquet") is None
+
+
+def parts_of_a_large_table(df):
+    """The numbers of parts into which the plan of ``df`` deals rows by member."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r"hashpartitioning\(tenant_id#\d+L, member_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+@pytest.mark.parametrize("job", [jobs.premium_bridge], ids=lambda j: j.__name__)
+def test_larger_tables_are_dealt_in_more_parts(spark, mid_dir, monkeypatch, job):
+    usual = job(spark, mid_dir).collect()
+    monkeypatch.setattr(relational, "PART_BYTES", 20_000)
+    dealt = job(spark, mid_dir)
+    assert [n > spark.sparkContext.defaultParallelism for n in parts_of_a_large_table(dealt)] == [True]
+    assert sorted(dealt.collect(), key=repr) == sorted(usual, key=repr)
