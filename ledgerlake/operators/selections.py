@@ -40,9 +40,12 @@ def plan_of(c: str = "plan_code") -> Column:
 def premium_by_plan(selections: DataFrame) -> DataFrame:
     """Premium, selections and members per tenant, period and normalized plan (NULL plan is its own group)."""
     rows = distinct_selections(selections.where(F.col("status") == 1))
-    return rows.groupBy("tenant_id", "period_id", plan_of().alias("plan")).agg(
-        F.count(F.lit(1)).alias("selections"),
-        F.count_distinct("member_id").alias("members"),
+    # A member's rows are in one task, so each member reaches the totals as one row.
+    members = rows.groupBy("tenant_id", "member_id", "period_id", plan_of().alias("plan")).agg(
+        F.count(F.lit(1)).alias("selections"), F.sum("amount").alias("amount"))
+    return members.groupBy("tenant_id", "period_id", "plan").agg(
+        F.sum("selections").alias("selections"),
+        F.count("member_id").alias("members"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
     )
 

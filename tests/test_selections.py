@@ -135,7 +135,7 @@ def parts_of_a_large_table(df):
     return [int(n) for n in re.findall(r"hashpartitioning\(tenant_id#\d+L, member_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
-@pytest.mark.parametrize("job", [jobs.premium_bridge, jobs.pivot_plans], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.premium_bridge, jobs.pivot_plans, jobs.premium_by_plan], ids=lambda j: j.__name__)
 def test_larger_tables_are_dealt_in_more_parts(spark, mid_dir, monkeypatch, job):
     usual = job(spark, mid_dir).collect()
     monkeypatch.setattr(relational, "PART_BYTES", 20_000)
